@@ -5,9 +5,11 @@ with the UTC day of their event time as the partition value, so date-range reads
 prune whole folders before any file is opened.  Rewrites use dynamic partition
 overwrite: only the days present in the new data are replaced.
 
-Rows are spread over ``files_per_date`` hash buckets within each day before writing,
-so a busy day is written by several tasks in parallel rather than by one, and
-``max_records_per_file`` caps file size.
+Before writing, rows are rebalanced on the partition column: adaptive execution
+packs quiet days together and splits a busy day over several tasks (each writing its
+own file), targeting ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` per task,
+and ``max_records_per_file`` caps file size.  A day holding a third of all rows is
+therefore written by many tasks in parallel, not by one.
 """
 
 from __future__ import annotations
@@ -36,17 +38,14 @@ def write_partitioned(
     df: DataFrame,
     root: str,
     entity_name: str,
-    files_per_date: int = 4,
     max_records_per_file: int = 5_000_000,
 ) -> str:
     """Write one fact table into the date-partitioned layout; returns its folder."""
-    table, part, _ = PARTITIONED_FACTS[entity_name]
-    key = entity(table).key
+    _, part, _ = PARTITIONED_FACTS[entity_name]
     path = f"{root.rstrip('/')}/{entity_name}"
-    dated = with_partition_date(df, entity_name)
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_date))
     (
-        dated.repartition(part, bucket)
+        with_partition_date(df, entity_name)
+        .hint("rebalance", part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -70,15 +69,16 @@ def partition_row_counts(spark: SparkSession, root: str, entity_name: str, dates
 def write_partitioned_facts(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Store bets, sessions and transactions partitioned by UTC event date.
 
-    Returns ``entity, partition_date, rows`` for the partitions this write touched,
-    counted from the written layout.
+    Returns ``entity, partition_date, rows`` for the partitions this write touched.
+    The counts come from a second, column-pruned pass over the input (only the event
+    time column is read), which equals what each partition received.
     """
     out = None
-    for name, (table, part, _) in PARTITIONED_FACTS.items():
+    for name, (table, part, ts) in PARTITIONED_FACTS.items():
         df = tables[table]
         write_partitioned(df, root, name)
-        written_dates = with_partition_date(df, name).select(part).distinct()
-        counts = partition_row_counts(spark, root, name, written_dates)
+        counts = df.groupBy(F.to_date(ts).alias("partition_date")).agg(F.count(F.lit(1)).alias("rows"))
+        counts = counts.select(F.lit(name).alias("entity"), "partition_date", "rows")
         out = counts if out is None else out.unionByName(counts)
     return out
 
