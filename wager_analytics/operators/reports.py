@@ -37,6 +37,17 @@ from wager_analytics.schemas import MONEY, PAYOUT
 TIER_ORDER = ["platinum", "gold", "silver", "basic"]
 
 
+def sql_mean(total: str, count: str) -> str:
+    """SQL for ``total / count`` rounded half up to six places, then to two, in exact
+    integer arithmetic (``total`` has two decimal places)."""
+    c = f"(({total}) * 100)::HUGEINT"
+    n = f"({count})::HUGEINT"
+    micro = f"(sign({c}) * ((abs({c}) * 20000 + {n}) // (2 * {n})))"
+    cents_ = f"(sign({micro}) * ((abs({micro}) * 2 + 10000) // 20000))"
+    return f"(CASE WHEN {n} > 0 THEN ({cents_}::DECIMAL(38,0) / 100) END)::DECIMAL(18,2)"
+
+
+
 def _bet_date(col: str = "bet_timestamp"):
     return F.to_date(F.col(col))
 
@@ -207,10 +218,10 @@ def daily_betting_trends(bets: DataFrame) -> DataFrame:
     )
 
 
-DAILY_BETTING_TRENDS_SQL = """
+DAILY_BETTING_TRENDS_SQL = f"""
 SELECT CAST(timezone('UTC', bet_timestamp) AS DATE) AS bet_date, count(*)::BIGINT AS bets,
        sum(bet_amount)::DECIMAL(18,2) AS wagered,
-       round(round(sum(bet_amount)::DECIMAL(38,2) / count(*), 6), 2)::DECIMAL(18,2) AS avg_bet
+       {sql_mean("sum(bet_amount)", "count(*)")} AS avg_bet
 FROM bets GROUP BY 1 ORDER BY 1
 """
 
@@ -313,10 +324,10 @@ def vip_tier_analysis(players: DataFrame, bets: DataFrame) -> DataFrame:
     )
 
 
-VIP_TIER_ANALYSIS_SQL = """
+VIP_TIER_ANALYSIS_SQL = f"""
 SELECT p.vip_tier, count(DISTINCT p.player_id)::BIGINT AS player_count,
        count(b.bet_id)::BIGINT AS total_bets,
-       round(round(sum(b.bet_amount)::DECIMAL(38,2) / nullif(count(b.bet_amount), 0), 6), 2)::DECIMAL(18,2) AS avg_bet,
+       {sql_mean("sum(b.bet_amount)", "count(b.bet_amount)")} AS avg_bet,
        sum(b.bet_amount)::DECIMAL(18,2) AS total_wagered
 FROM players p LEFT JOIN bets b ON p.player_id = b.player_id
 GROUP BY p.vip_tier
@@ -450,10 +461,10 @@ def device_platform_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-DEVICE_PLATFORM_SESSIONS_SQL = """
+DEVICE_PLATFORM_SESSIONS_SQL = f"""
 SELECT device_type, platform, count(*)::BIGINT AS session_count,
        round(sum(total_bets)::DECIMAL(38,10) / count(*), 2)::DOUBLE AS avg_bets_per_session,
-       round(round(sum(total_wagered)::DECIMAL(38,2) / count(*), 6), 2)::DECIMAL(18,2) AS avg_wagered
+       {sql_mean("sum(total_wagered)", "count(*)")} AS avg_wagered
 FROM game_sessions WHERE session_status = 'ended'
 GROUP BY device_type, platform ORDER BY session_count DESC, device_type, platform
 """

@@ -28,7 +28,7 @@ def load_player_lines(spark: SparkSession, root: str, quarantine_dir: str | None
     """Typed players from the players landing lines; rejected lines go to a quarantine."""
     records, rejected = landing.load_lines(open_tables(spark, root).raw_records, "players")
     rejected.write.mode("overwrite").parquet(quarantine_dir or work_dir(spark, "quarantine/players"))
-    return records
+    return records.select("line_id", *landing.PLAYER_LINE_COLUMNS)
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
