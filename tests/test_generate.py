@@ -1,0 +1,56 @@
+"""Generated tables: repeatable, independent of partitioning, and consistent with the
+integrity checks."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from compare import norm_rows
+from wager_analytics.operators import generate as G
+from wager_analytics.operators import quality as Q
+
+
+def _rows(df):
+    return Counter(norm_rows(df.collect()))
+
+
+def test_dense_index_is_dense(spark):
+    df = spark.range(0, 1000, 1, 7).withColumnRenamed("id", "x")
+    idx = sorted(r._idx for r in G.dense_index(df).collect())
+    assert idx == list(range(1000))
+
+
+def test_generation_is_repeatable_and_partition_independent(spark):
+    players = G.generate_players(spark, 200)
+    games = G.generate_games(spark, 100)
+    sessions = G.generate_sessions(players, 1000)
+    bets = G.generate_bets(sessions, players, games, 5000)
+    again = G.generate_bets(sessions.repartition(5), players.repartition(3), games.repartition(2), 5000)
+    assert _rows(bets) == _rows(again)
+    assert bets.count() == 5000 and sessions.count() == 1000
+    assert _rows(G.generate_players(spark, 200)) == _rows(players.repartition(4))
+    assert _rows(G.generate_transactions(players)) == _rows(G.generate_transactions(players.repartition(6)))
+
+
+def test_generated_tables_pass_the_checks(spark):
+    players = G.generate_players(spark, 200)
+    games = G.generate_games(spark, 100)
+    sessions = G.generate_sessions(players, 1000)
+    bets = G.generate_bets(sessions, players, games, 5000)
+    transactions = G.generate_transactions(players)
+    tables = {
+        "players": players,
+        "games": games,
+        "game_sessions": sessions,
+        "bets": bets,
+        "wallet_transactions": transactions,
+        "activity_events": spark.createDataFrame([], "event_id string, player_id string, session_id string, game_id string, bet_id string, transaction_id string"),
+    }
+    refs = Q.check_references(tables)
+    assert refs.where("entity = 'bets'").count() == 0
+    bad_limits = Q.check_bet_limits(bets, games).join(games.where("max_bet > min_bet").select("game_id"), "game_id")
+    assert bad_limits.count() == 0
+    assert Q.check_payouts(bets).count() == 0
+    assert Q.check_currency(players, bets, transactions).count() == 0
+    shares = {r.bet_status: r["count"] for r in bets.groupBy("bet_status").count().collect()}
+    assert 0.40 < shares["won"] / 5000 < 0.50

@@ -1,0 +1,353 @@
+"""Repeatable generation of related wagering tables of any size, as Spark jobs.
+
+Every random choice is a hash of ``(seed, draw name, row id)`` turned into a uniform
+number in [0, 1), so a table depends only on its size, seed and parents, never on how
+Spark partitions the work.  Parents are picked uniformly through a dense row index
+(``dense_index``), which is built from per-partition counts without moving rows.
+
+The defaults follow the source system's generator: ten countries with US players in
+USD; player status 85/10/5 and tier 60/25/12/3; 70% verified; six game types and
+providers; RTP 94-98.5; stakes from the game's minimum to the lesser of its maximum and
+100; 45% of bets win at 1.2-10x; 0.1% of wins are jackpots of 10,000-100,000; bet types
+85/10/5; bets placed within an hour of their session's start and settled 1-10 s later;
+1-5 deposits per player and a withdrawal for every third player, with a 2% fee.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wager_analytics.operators.derive import settlement_columns
+from wager_analytics.operators.joins import bounded_broadcast
+from wager_analytics.schemas import (
+    BETS,
+    COUNTRIES,
+    CURRENCIES,
+    GAMES,
+    MONEY,
+    PLAYERS,
+    SESSIONS,
+    TRANSACTIONS,
+)
+
+GAME_TYPES = ["slot", "poker", "roulette", "blackjack", "baccarat", "live_dealer"]
+PROVIDERS = ["studio_alpha", "studio_beta", "studio_gamma", "studio_delta", "studio_epsilon", "studio_zeta"]
+TAGS = ["popular", "new", "classic", "jackpot", "live"]
+PAYMENT_METHODS = ["credit_card", "bank_transfer", "ewallet", "crypto", "debit_card"]
+DEVICES = ["desktop", "mobile", "tablet"]
+PLATFORMS = ["web", "ios", "android"]
+
+_SCALE = float(1 << 52)
+
+
+def draw(seed: int, name: str, *keys: Column) -> Column:
+    """A uniform number in [0, 1) determined by the seed, the draw's name and the keys."""
+    h = F.xxhash64(F.lit(seed), F.lit(name), *keys)
+    return F.pmod(h, F.lit(1 << 52)).cast("double") / F.lit(_SCALE)
+
+
+def pick(values: list, u: Column) -> Column:
+    """One of ``values`` with equal probability."""
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (F.floor(u * len(values)) + 1).cast("int"))
+
+
+def weighted(choices: list[tuple[str, float]], u: Column) -> Column:
+    """One of the choices with the given weights (summing to 1)."""
+    out, acc = None, 0.0
+    for value, w in choices[:-1]:
+        acc += w
+        out = (F.when(u < acc, F.lit(value)) if out is None else out.when(u < acc, F.lit(value)))
+    return out.otherwise(F.lit(choices[-1][0]))
+
+
+def money_between(lo, hi, u: Column) -> Column:
+    lo_c = lo if isinstance(lo, Column) else F.lit(float(lo))
+    hi_c = hi if isinstance(hi, Column) else F.lit(float(hi))
+    value = lo_c.cast("double") + u * (hi_c.cast("double") - lo_c.cast("double"))
+    return F.round(value.cast("decimal(20,6)"), 2).cast(MONEY)
+
+
+def dense_index(df: DataFrame, name: str = "_idx", order_by: str | None = None) -> DataFrame:
+    """Add a dense 0-based row index without collecting rows to the driver.
+
+    With ``order_by`` (a unique key) the rows are first range-partitioned and sorted
+    by it, so the index is the key's rank and does not depend on how the input was
+    partitioned.  Each partition's first index is the number of rows in earlier
+    partitions, taken from a per-partition count table (one row per partition, so its
+    size is bounded by the partition count and it is broadcast).
+    """
+    if order_by is not None:
+        df = df.orderBy(order_by)
+    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    offsets = counts.select(
+        "_pid",
+        "_first",
+        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+    )
+    return (
+        tagged.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_mid") - F.col("_first"))
+        .drop("_pid", "_mid", "_off", "_first")
+    )
+
+
+def _now(now) -> dt.datetime:
+    if now is None:
+        return dt.datetime(2026, 7, 1)
+    if isinstance(now, dt.datetime):
+        return now
+    return dt.datetime.fromisoformat(str(now))
+
+
+def _ts_minus_days(now: dt.datetime, days: Column) -> Column:
+    return F.timestamp_seconds(F.lit(int(now.replace(tzinfo=dt.timezone.utc).timestamp())) - (days * 86400).cast("bigint"))
+
+
+def generate_players(spark: SparkSession, n: int, seed: int = 42, now=None) -> DataFrame:
+    """``n`` players: ten countries (US players in USD), status 85/10/5, tier
+    60/25/12/3, 70% verified, registered within the 365 days before ``now``."""
+    now_ = _now(now)
+    rid = F.col("id")
+    def u(name: str) -> Column:
+        return draw(seed, f"players.{name}", rid)
+
+    country = pick(COUNTRIES, u("country"))
+    registered = _ts_minus_days(now_, u("registered") * 365)
+    deposits = money_between(0, 50000, u("deposits"))
+    wagered = money_between(0, 100000, u("wagered"))
+    df = spark.range(n).select(
+        F.format_string("P%09d", rid + 1).alias("player_id"),
+        F.concat(F.lit("player_"), (rid + 1).cast("string")).alias("username"),
+        F.concat(F.lit("player"), (rid + 1).cast("string"), F.lit("@example.com")).alias("email"),
+        registered.alias("registration_date"),
+        country.alias("country"),
+        money_between(0, 10000, u("balance")).alias("balance"),
+        F.when(country == "US", F.lit("USD")).otherwise(pick(CURRENCIES, u("currency"))).alias("currency"),
+        weighted([("active", 0.85), ("suspended", 0.10), ("banned", 0.05)], u("status")).alias("status"),
+        (u("kyc") < 0.7).alias("kyc_verified"),
+        F.timestamp_seconds(
+            F.unix_seconds(registered) + (u("login") * (F.lit(int(now_.replace(tzinfo=dt.timezone.utc).timestamp())) - F.unix_seconds(registered))).cast("bigint")
+        ).alias("last_login"),
+        weighted([("basic", 0.60), ("silver", 0.25), ("gold", 0.12), ("platinum", 0.03)], u("tier")).alias("vip_tier"),
+        deposits.alias("total_deposits"),
+        F.round(deposits * F.lit(Decimal("0.5")) * u("withdrawals").cast("decimal(10,6)"), 2).cast(MONEY).alias("total_withdrawals"),
+        wagered.alias("total_wagered"),
+        F.round(wagered * u("won").cast("decimal(10,6)"), 2).cast(MONEY).alias("total_won"),
+        registered.alias("created_at"),
+        F.lit(now_).cast("timestamp").alias("updated_at"),
+    )
+    return df.select(*[F.col(f.name).cast(f.dtype) for f in PLAYERS.fields])
+
+
+def generate_games(spark: SparkSession, n: int, seed: int = 42, now=None) -> DataFrame:
+    """``n`` catalog games: six types and providers, RTP 94-98.5, minimum stake
+    0.10-5, maximum 50-1,000, 90% active, 30% tagged; only slots have reels and lines."""
+    now_ = _now(now)
+    rid = F.col("id")
+    def u(name: str) -> Column:
+        return draw(seed, f"games.{name}", rid)
+
+    gtype = pick(GAME_TYPES, u("type"))
+    slot = gtype == "slot"
+    tags = F.filter(F.array(*[F.lit(t) for t in TAGS]), lambda t: draw(seed, "games.tag", rid, t) < 0.4)
+    df = spark.range(n).select(
+        F.format_string("G%04d", rid + 1).alias("game_id"),
+        F.concat(F.initcap(gtype), F.lit(" "), (rid + 1).cast("string")).alias("game_name"),
+        gtype.alias("game_type"),
+        pick(PROVIDERS, u("provider")).alias("provider"),
+        money_between(94, Decimal("98.5"), u("rtp")).cast("decimal(5,2)").alias("rtp"),
+        pick(["low", "medium", "high"], u("volatility")).alias("volatility"),
+        money_between(Decimal("0.10"), 5, u("min")).alias("min_bet"),
+        money_between(50, 1000, u("max")).alias("max_bet"),
+        F.lit("USD").alias("currency"),
+        weighted([("active", 0.90), ("inactive", 0.05), ("maintenance", 0.05)], u("status")).alias("status"),
+        F.when(slot, F.to_json(F.struct((u("bonus") < 0.5).alias("bonus_rounds"), (F.floor(u("spins") * 20)).cast("int").alias("free_spins")))).alias("features"),
+        money_between(1000, 100000, u("maxwin")).alias("max_win"),
+        F.when(slot, pick([10, 20, 25, 30, 50], u("lines"))).cast("bigint").alias("lines"),
+        F.when(slot, pick([3, 5], u("reels"))).cast("bigint").alias("reels"),
+        F.when(u("tagged") < 0.3, tags).alias("tags"),
+        _ts_minus_days(now_, u("released") * 1095).alias("release_date"),
+        F.lit(0).cast("bigint").alias("total_plays"),
+        F.lit(0).cast(MONEY).alias("total_wagered"),
+        F.lit(0).cast(MONEY).alias("total_paid"),
+        F.lit(now_).cast("timestamp").alias("created_at"),
+        F.lit(now_).cast("timestamp").alias("updated_at"),
+    )
+    return df.select(*[F.col(f.name).cast(f.dtype) for f in GAMES.fields])
+
+
+def _pick_rows(draws: DataFrame, parents: DataFrame, count: int, u: Column, prefix: str) -> DataFrame:
+    """Join each draw row to a uniformly picked parent row (by the rank of the
+    parent's key, its first column)."""
+    indexed = dense_index(parents, "_pidx", order_by=parents.columns[0])
+    target = F.least(F.floor(u * count), F.lit(count - 1)).cast("bigint")
+    renamed = indexed.select(*[F.col(c).alias(f"{prefix}{c}") for c in parents.columns], "_pidx")
+    return draws.withColumn("_pidx", target).join(renamed, "_pidx").drop("_pidx")
+
+
+def generate_sessions(players: DataFrame, n: int, seed: int = 42, now=None, days: int = 90) -> DataFrame:
+    """``n`` sessions of uniformly picked players in the player's country, spread over
+    the ``days`` before ``now``, 60-7,200 s long, 80% ended (the rest active, with
+    no end, balance or duration and zero totals)."""
+    spark = players.sparkSession
+    now_ = _now(now)
+    rid = F.col("id")
+    def u(name: str) -> Column:
+        return draw(seed, f"sessions.{name}", rid)
+
+    np_ = players.count()
+    draws = spark.range(n)
+    picked = _pick_rows(draws, players.select("player_id", "country"), np_, u("player"), "p_")
+    start = _ts_minus_days(now_, u("start") * days)
+    ended = u("ended") < 0.8
+    duration = (F.lit(60) + F.floor(u("duration") * 7141)).cast("bigint")
+    wagered = money_between(0, 5000, u("wagered"))
+    won = F.round(wagered * u("won").cast("decimal(10,6)") * F.lit(Decimal("1.5")), 2).cast(MONEY)
+    starting = money_between(0, 5000, u("balance"))
+    zero = F.lit(0).cast(MONEY)
+    df = picked.select(
+        F.format_string("S%010d", rid + 1).alias("session_id"),
+        F.col("p_player_id").alias("player_id"),
+        start.alias("session_start"),
+        F.when(ended, F.timestamp_add("SECOND", duration, start)).alias("session_end"),
+        pick(DEVICES, u("device")).alias("device_type"),
+        pick(PLATFORMS, u("platform")).alias("platform"),
+        F.concat_ws(".", *[(F.floor(draw(seed, f"sessions.ip{i}", rid) * 254) + 1).cast("string") for i in range(4)]).alias("ip_address"),
+        F.col("p_country").alias("country"),
+        F.lit(None).cast("string").alias("user_agent"),
+        starting.alias("starting_balance"),
+        F.when(ended, starting + won - wagered).alias("ending_balance"),
+        F.when(ended, F.floor(u("bets") * 100)).otherwise(0).cast("bigint").alias("total_bets"),
+        F.when(ended, wagered).otherwise(zero).alias("total_wagered"),
+        F.when(ended, won).otherwise(zero).alias("total_won"),
+        F.when(ended, wagered - won).otherwise(zero).alias("total_lost"),
+        F.when(ended, F.floor(u("games") * 10)).otherwise(0).cast("bigint").alias("games_played"),
+        F.when(ended, F.lit("ended")).otherwise(F.lit("active")).alias("session_status"),
+        F.when(ended, duration).alias("session_duration_seconds"),
+        start.alias("created_at"),
+        start.alias("updated_at"),
+    )
+    return df.select(*[F.col(f.name).cast(f.dtype) for f in SESSIONS.fields])
+
+
+def generate_bets(
+    sessions: DataFrame, players: DataFrame, games: DataFrame, n: int, seed: int = 42
+) -> DataFrame:
+    """``n`` bets in uniformly picked sessions and games, by the settlement odds above.
+
+    The bet's player is its session's player and its currency that player's, so the
+    output passes the reference, currency and payout checks; stakes stay within the
+    game's limits unless the game's limits are inverted.
+    """
+    spark = sessions.sparkSession
+    rid = F.col("id")
+    def u(name: str) -> Column:
+        return draw(seed, f"bets.{name}", rid)
+
+    ns = sessions.count()
+    ng = games.count()
+    draws = spark.range(n)
+    with_session = _pick_rows(draws, sessions.select("session_id", "player_id", "session_start"), ns, u("session"), "s_")
+    catalog = dense_index(games.select("game_id", "min_bet", "max_bet"), "_gidx", order_by="game_id")
+    with_game = with_session.withColumn("_gidx", F.least(F.floor(u("game") * ng), F.lit(ng - 1)).cast("bigint")).join(
+        bounded_broadcast(catalog), "_gidx"
+    )
+    currency = players.select(F.col("player_id").alias("s_player_id"), F.col("currency").alias("_currency"))
+    joined = with_game.join(currency, "s_player_id", "left")
+    top = F.greatest(F.col("min_bet"), F.least(F.col("max_bet"), F.lit(100).cast(MONEY)))
+    stake = money_between(F.col("min_bet"), top, u("stake"))
+    won = u("win") < 0.45
+    jackpot = won & (u("jackpot") < 0.001)
+    placed = F.timestamp_add("SECOND", F.floor(u("placed") * 3600).cast("int"), F.col("s_session_start"))
+    settled = F.timestamp_add("SECOND", (F.lit(1) + F.floor(u("settle") * 10)).cast("int"), placed)
+    raw = joined.select(
+        F.format_string("B%011d", rid + 1).alias("bet_id"),
+        F.col("s_player_id").alias("player_id"),
+        "game_id",
+        F.col("s_session_id").alias("session_id"),
+        stake.alias("bet_amount"),
+        F.coalesce(F.col("_currency"), F.lit("USD")).alias("currency"),
+        weighted([("standard", 0.85), ("bonus", 0.10), ("free_spin", 0.05)], u("type")).alias("bet_type"),
+        F.when(won, F.lit("won")).otherwise(F.lit("lost")).alias("bet_status"),
+        F.lit(None).cast("decimal(18,4)").alias("payout_amount"),
+        F.when(won, F.round((F.lit(1.2) + u("multiplier") * 8.8).cast("decimal(20,6)"), 2)).alias("win_multiplier"),
+        F.lit(None).cast("string").alias("bet_details"),
+        jackpot.alias("is_jackpot"),
+        F.when(jackpot, money_between(10000, 100000, u("jackpot_amount"))).alias("jackpot_amount"),
+        F.lit(None).cast("string").alias("bonus_used"),
+        placed.alias("bet_timestamp"),
+        settled.alias("settled_timestamp"),
+        F.format_string("R%011d", rid + 1).alias("round_id"),
+        F.lit(None).cast("string").alias("outcome"),
+        placed.alias("created_at"),
+    )
+    typed = raw.select(*[F.col(f.name).cast(f.dtype) for f in BETS.fields])
+    payout, multiplier = settlement_columns()
+    return typed.withColumn("payout_amount", payout).withColumn("win_multiplier", multiplier).select(*BETS.columns)
+
+
+def generate_transactions(players: DataFrame, seed: int = 42, now=None, fee_rate: str = "0.02") -> DataFrame:
+    """1-5 deposits per player (50-2,000, 95% completed) and one withdrawal for every
+    third player (100-5,000, status 80/15/5, a 2% fee and its net amount)."""
+    spark = players.sparkSession
+    now_ = _now(now)
+    per_player = players.select("player_id", "currency").withColumn(
+        "_k", (F.floor(draw(seed, "tx.deposits", F.col("player_id")) * 5) + 1).cast("int")
+    )
+    deposits = per_player.select("player_id", "currency", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_i"))
+    dkey = F.concat(F.col("player_id"), F.lit("-"), F.col("_i").cast("string"))
+    def ud(name: str) -> Column:
+        return draw(seed, f"tx.d.{name}", dkey)
+
+    dep = deposits.select(
+        F.concat(F.lit("TD-"), dkey).alias("transaction_id"),
+        "player_id",
+        F.lit("deposit").alias("transaction_type"),
+        money_between(50, 2000, ud("amount")).alias("amount"),
+        "currency",
+        F.when(ud("status") < 0.95, F.lit("completed")).otherwise(F.lit("failed")).alias("status"),
+        pick(PAYMENT_METHODS, ud("method")).alias("payment_method"),
+        _ts_minus_days(now_, ud("time") * 180).alias("transaction_timestamp"),
+        F.lit(0).cast(MONEY).alias("fee"),
+        F.lit(None).cast(MONEY).alias("net_amount"),
+    )
+    np_ = players.count()
+    wd_draws = spark.range(np_ // 3)
+    wid = F.col("id")
+    def uw(name: str) -> Column:
+        return draw(seed, f"tx.w.{name}", wid)
+
+    picked = _pick_rows(wd_draws, players.select("player_id", "currency"), np_, uw("player"), "p_")
+    amount = money_between(100, 5000, uw("amount"))
+    fee = F.round(amount * F.lit(Decimal(fee_rate)), 2).cast(MONEY)
+    wd = picked.select(
+        F.format_string("TW-%09d", wid + 1).alias("transaction_id"),
+        F.col("p_player_id").alias("player_id"),
+        F.lit("withdrawal").alias("transaction_type"),
+        amount.alias("amount"),
+        F.col("p_currency").alias("currency"),
+        weighted([("completed", 0.80), ("pending", 0.15), ("failed", 0.05)], uw("status")).alias("status"),
+        pick(PAYMENT_METHODS, uw("method")).alias("payment_method"),
+        _ts_minus_days(now_, uw("time") * 180).alias("transaction_timestamp"),
+        fee.alias("fee"),
+        (amount - fee).cast(MONEY).alias("net_amount"),
+    )
+    both = dep.unionByName(wd)
+    full = both.select(
+        *[
+            F.col(f.name).cast(f.dtype) if f.name in both.columns else F.lit(None).cast(f.dtype).alias(f.name)
+            for f in TRANSACTIONS.fields
+            if f.name not in ("balance_before", "balance_after", "created_at", "updated_at")
+        ],
+        F.lit(0).cast(MONEY).alias("balance_before"),
+        F.lit(0).cast(MONEY).alias("balance_after"),
+        F.col("transaction_timestamp").alias("created_at"),
+        F.col("transaction_timestamp").alias("updated_at"),
+    )
+    return full.select(*TRANSACTIONS.columns)

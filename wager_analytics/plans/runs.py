@@ -201,3 +201,12 @@ def player_churn_model(spark: SparkSession, root: str, horizon_days: int = 30, c
         vector_to_array("probability")[1].alias("churn_probability"),
         F.lit(auc).cast("double").alias("holdout_auc"),
     )
+
+
+def generate_bets(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Generate as many bets as the stored bets table holds, over the stored sessions,
+    players and games (see ``operators.generate.generate_bets``)."""
+    from wager_analytics.operators.generate import generate_bets as _generate
+
+    t = open_tables(spark, root)
+    return _generate(t.sessions, t.players, t.games, t.bets.count(), seed)
