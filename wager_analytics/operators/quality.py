@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wager_analytics.functions.money import cents
 from wager_analytics.operators.joins import bounded_broadcast
+from wager_analytics.operators.ordered import previous_value
 from wager_analytics.schemas import DOMAINS, MONEY, PAYOUT, entity
 
 
@@ -301,15 +302,16 @@ def check_ledger(transactions: DataFrame) -> DataFrame:
         F.when(kind.isin(CREDIT_TYPES), F.col("balance_before") + F.col("amount"))
         .when(kind.isin(DEBIT_TYPES), F.col("balance_before") - F.col("amount"))
     )
-    per_player = Window.partitionBy("player_id").orderBy("transaction_timestamp", "transaction_id")
-    checked = completed.select(
+    chained = previous_value(
+        completed, "player_id", ["transaction_timestamp", "transaction_id"], "balance_after", "_prev_after"
+    )
+    checked = chained.select(
         "transaction_id",
         F.when(
             expected.isNotNull() & ~F.col("balance_after").eqNullSafe(expected), F.lit("balance_mismatch")
         ).alias("r1"),
         F.when(
-            F.lag("balance_after").over(per_player).isNotNull()
-            & ~F.col("balance_before").eqNullSafe(F.lag("balance_after").over(per_player)),
+            F.col("_prev_after").isNotNull() & ~F.col("balance_before").eqNullSafe(F.col("_prev_after")),
             F.lit("chain_break"),
         ).alias("r2"),
     )

@@ -18,26 +18,28 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wager_analytics.operators.ordered import DAY_SECONDS, earlier_max, lookback_stats
 from wager_analytics.operators.quality import latest_versions
 from wager_analytics.schemas import MONEY
 
 
 def unusual_bets(
-    bets: DataFrame, lookback: int = 20, factor: float | int | Decimal = 5, min_history: int = 5
+    bets: DataFrame,
+    lookback: int = 20,
+    factor: float | int | Decimal = 5,
+    min_history: int = 5,
+    bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
     """Stakes above ``factor`` times the mean of the player's previous ``lookback``
     stakes (by time, then bet id), given at least ``min_history`` earlier bets.
 
     The comparison is exact: ``stake x history > factor x sum of earlier stakes``.
+    The lookback runs per (player, day) with a carry from earlier days, so a player
+    holding a large share of all bets is spread over many tasks.
     """
     once = bets.select("bet_id", "player_id", "bet_amount", "bet_timestamp").dropDuplicates(["bet_id"])
-    earlier = Window.partitionBy("player_id").orderBy("bet_timestamp", "bet_id").rowsBetween(-lookback, -1)
-    hist = once.select(
-        "bet_id",
-        "player_id",
-        "bet_amount",
-        F.count("bet_amount").over(earlier).alias("history"),
-        F.sum("bet_amount").over(earlier).alias("_sum"),
+    hist = lookback_stats(
+        once, "player_id", ["bet_timestamp", "bet_id"], "bet_amount", lookback, bucket_seconds, "history", "_sum"
     )
     k = F.lit(Decimal(str(factor)))
     unusual = (F.col("history") >= min_history) & (
@@ -168,45 +170,48 @@ def transaction_alerts(transactions: DataFrame, limit="5000.00", hours: int = 24
     deposit whose player's deposits in ``(t - hours, t]`` sum above ``limit``;
     ``quick_withdrawal`` flags a withdrawal whose player's latest deposit at or before
     it lies within ``hours`` before it.
+
+    Windows run per (player, ``hours``-long time bucket).  Every deposit also appears,
+    marked as look-back only, in the next bucket, which is all a row can reach within
+    ``hours``; so a player's rows are spread over their active buckets, and each row
+    still sees every deposit it needs.
     """
     cols = ["transaction_id", "player_id", "transaction_type", "amount", "transaction_timestamp", "updated_at", "status"]
     done = latest_versions(transactions.where(F.col("status") == "completed").select(*cols))
-    micros = F.unix_micros("transaction_timestamp")
     span = hours * 3600 * 1_000_000
-    deposits = done.where(F.col("transaction_type") == "deposit").withColumn("_t", micros)
-    trailing = Window.partitionBy("player_id").orderBy("_t").rangeBetween(-(span - 1), 0)
-    velocity = (
-        deposits.withColumn("window_total", F.sum("amount").over(trailing))
-        .where(F.col("window_total") > F.lit(Decimal(str(limit))))
-        .select(
-            "transaction_id",
-            "player_id",
-            F.lit("deposit_velocity").alias("alert"),
-            "amount",
-            F.col("window_total").cast(MONEY).alias("window_total"),
-        )
-    )
+    t = F.unix_micros("transaction_timestamp")
     moves = done.where(F.col("transaction_type").isin("deposit", "withdrawal")).select(
         "transaction_id",
         "player_id",
         "transaction_type",
         "amount",
-        micros.alias("_t"),
+        t.alias("_t"),
+        F.floor(t / F.lit(span)).cast("bigint").alias("_bk"),
         F.when(F.col("transaction_type") == "deposit", 0).otherwise(1).alias("_kind"),
+        F.lit(True).alias("_own"),
     )
-    upto = Window.partitionBy("player_id").orderBy("_t", "_kind", "transaction_id").rowsBetween(
+    halo = moves.where(F.col("_kind") == 0).withColumn("_bk", F.col("_bk") + 1).withColumn("_own", F.lit(False))
+    rows = moves.unionByName(halo)
+    is_dep = F.col("_kind") == 0
+    trailing = Window.partitionBy("player_id", "_bk", "_kind").orderBy("_t").rangeBetween(-(span - 1), 0)
+    upto = Window.partitionBy("player_id", "_bk").orderBy("_t", "_kind", "transaction_id").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    is_dep = F.col("transaction_type") == "deposit"
-    asof = moves.select(
+    marked = rows.select(
         "*",
+        F.sum("amount").over(trailing).alias("_trailing"),
         F.last(F.when(is_dep, F.col("_t")), ignorenulls=True).over(upto).alias("_dep_t"),
         F.last(F.when(is_dep, F.col("amount")), ignorenulls=True).over(upto).alias("_dep_amount"),
+    ).where(F.col("_own"))
+    velocity = marked.where(is_dep & (F.col("_trailing") > F.lit(Decimal(str(limit))))).select(
+        "transaction_id",
+        "player_id",
+        F.lit("deposit_velocity").alias("alert"),
+        "amount",
+        F.col("_trailing").cast(MONEY).alias("window_total"),
     )
-    quick = asof.where(
-        (F.col("transaction_type") == "withdrawal")
-        & F.col("_dep_t").isNotNull()
-        & (F.col("_t") - F.col("_dep_t") <= span)
+    quick = marked.where(
+        ~is_dep & F.col("_dep_t").isNotNull() & (F.col("_t") - F.col("_dep_t") <= span)
     ).select(
         "transaction_id",
         "player_id",
@@ -242,26 +247,22 @@ FROM w WHERE dep_t IS NOT NULL AND t - dep_t <= INTERVAL 24 HOUR
 """
 
 
-def session_anomalies(sessions: DataFrame, max_seconds: int = 14400) -> DataFrame:
+def session_anomalies(sessions: DataFrame, max_seconds: int = 14400, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Ended sessions that ran longer than ``max_seconds`` or began before an earlier
-    session of the same player had ended."""
+    session of the same player had ended (the latest end among the player's earlier
+    sessions, by start then id, carried across days)."""
     ended = sessions.where((F.col("session_status") == "ended") & F.col("session_end").isNotNull()).select(
         "session_id", "player_id", "session_start", "session_end"
     )
-    seconds = ((F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000)).cast("bigint")
-    earlier = Window.partitionBy("player_id").orderBy("session_start", "session_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    marked = ended.select(
+    with_prev = earlier_max(ended, "player_id", ["session_start", "session_id"], "session_end", "_prev_end", bucket_seconds)
+    span = F.unix_micros("session_end") - F.unix_micros("session_start")
+    marked = with_prev.select(
         "session_id",
         "player_id",
-        seconds.alias("seconds"),
+        (span / F.lit(1_000_000)).cast("bigint").alias("seconds"),
         F.array(
-            F.when(
-                F.unix_micros("session_end") - F.unix_micros("session_start") > F.lit(max_seconds * 1_000_000),
-                F.lit("overlong"),
-            ),
-            F.when(F.col("session_start") < F.max("session_end").over(earlier), F.lit("overlap")),
+            F.when(span > F.lit(max_seconds * 1_000_000), F.lit("overlong")),
+            F.when(F.col("session_start") < F.col("_prev_end"), F.lit("overlap")),
         ).alias("_a"),
     )
     return marked.select("session_id", "player_id", F.explode("_a").alias("anomaly"), "seconds").where(
