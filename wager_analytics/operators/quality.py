@@ -197,6 +197,19 @@ def _offences(df: DataFrame, entity_name: str, id_col: str, rule) -> DataFrame:
     )
 
 
+def _missing_references(child: DataFrame, id_col: str, column: str, parent_keys: DataFrame) -> DataFrame:
+    """Child ids whose non-null ``column`` is absent from ``parent_keys``.
+
+    The child's distinct reference values are found first (a partial aggregate, so a
+    value carried by a third of all rows costs one row per task), anti-joined with the
+    parent keys, and only the few missing values are joined back to the child rows,
+    which adaptive execution turns into a broadcast when they are small.
+    """
+    refs = child.select(id_col, column).where(F.col(column).isNotNull())
+    missing = refs.select(column).distinct().join(parent_keys, column, "left_anti")
+    return refs.join(missing, column, "left_semi")
+
+
 def check_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-null references to missing parents, and bets whose session belongs to a
     different player.  ``tables`` maps table names to DataFrames."""
@@ -216,12 +229,15 @@ def check_references(tables: dict[str, DataFrame]) -> DataFrame:
             keys = tables[parent_table].select(F.col(parent_key).alias(column))
             if parent_table == "games":
                 keys = bounded_broadcast(keys)
-            refs = child.select(ent.key, column).where(F.col(column).isNotNull())
-            missing = refs.join(keys, column, "left_anti")
+            missing = _missing_references(child, ent.key, column, keys)
             parts.append(_offences(missing, table, ent.key, f"{column}_missing"))
     bets = tables["bets"].select("bet_id", "session_id", "player_id")
     owners = tables["game_sessions"].select("session_id", F.col("player_id").alias("_owner"))
-    foreign = bets.join(owners, "session_id").where(~F.col("player_id").eqNullSafe(F.col("_owner")))
+    # Distinct (session, player) pairs meet the sessions first; only foreign pairs are
+    # joined back to the bets.
+    pairs = bets.select("session_id", "player_id").distinct()
+    foreign_pairs = pairs.join(owners, "session_id").where(~F.col("player_id").eqNullSafe(F.col("_owner")))
+    foreign = bets.join(foreign_pairs.select("session_id", "player_id"), ["session_id", "player_id"], "left_semi")
     parts.append(_offences(foreign, "bets", "bet_id", "player_not_session_player"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
@@ -393,14 +409,21 @@ SELECT DISTINCT 'bets' AS entity, id, rule FROM (
 
 
 def check_currency(players: DataFrame, bets: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Bets and transactions in a currency other than their player's (exact text)."""
+    """Bets and transactions in a currency other than their player's (exact text).
+
+    Each fact is reduced to its distinct (player, currency) pairs before meeting the
+    players; only mismatching pairs are joined back to the fact rows.
+    """
     pc = players.select("player_id", F.col("currency").alias("player_currency"))
 
     def side(df: DataFrame, name: str, key: str) -> DataFrame:
-        j = df.select(key, "player_id", F.col("currency").alias("row_currency")).join(pc, "player_id")
-        return j.where(~F.col("row_currency").eqNullSafe(F.col("player_currency"))).select(
-            F.lit(name).alias("entity"), F.col(key).alias("id"), "row_currency", "player_currency"
+        rows = df.select(key, "player_id", F.col("currency").alias("row_currency"))
+        pairs = rows.select("player_id", "row_currency").distinct().join(pc, "player_id")
+        bad = pairs.where(~F.col("row_currency").eqNullSafe(F.col("player_currency"))).select(
+            F.col("player_id").alias("_p"), F.col("row_currency").alias("_c"), "player_currency"
         )
+        flagged = rows.join(bad, (F.col("player_id") == F.col("_p")) & F.col("row_currency").eqNullSafe(F.col("_c")))
+        return flagged.select(F.lit(name).alias("entity"), F.col(key).alias("id"), "row_currency", "player_currency")
 
     return side(bets, "bets", "bet_id").unionByName(
         side(transactions, "wallet_transactions", "transaction_id")
