@@ -324,7 +324,7 @@ def start_bet_ingest(
             if days:
                 stored = spark.read.parquet(table_path).where(F.col("bet_date").isin(days)).select("bet_id", "bet_date")
                 new = bets.join(stored, ["bet_id", "bet_date"], "left_anti")
-        new.write.mode("append").partitionBy("bet_date").parquet(table_path)
+        new.hint("rebalance", "bet_date").write.mode("append").partitionBy("bet_date").parquet(table_path)
         bets.unpersist()
 
     return _writer(messages, checkpoint, available_now, "append").foreachBatch(handle).start()
