@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wager_analytics.functions.money import cents, ratio
-from wager_analytics.operators.joins import bounded_broadcast
+from wager_analytics.operators.joins import bounded_broadcast, copies_once
 from wager_analytics.operators.quality import latest_versions
 from wager_analytics.schemas import MONEY, PAYOUT
 
@@ -29,8 +29,9 @@ def _paid_cents():
     return F.coalesce(cents("payout_amount"), _zero())
 
 
-def _once(bets: DataFrame) -> DataFrame:
-    return bets.dropDuplicates(["bet_id"])
+def _once(bets: DataFrame, *columns: str) -> DataFrame:
+    """Each bet once, projected to ``columns`` (the bet id always included)."""
+    return copies_once(bets, "bet_id", *[c for c in columns if c != "bet_id"])
 
 
 def _as_date(value) -> dt.date:
@@ -50,7 +51,7 @@ def churn_risk(bets: DataFrame, as_of="2026-06-01", idle_days: int = 30) -> Data
     """
     cutoff = _as_date(as_of)
     cutoff_ts = F.lit(dt.datetime.combine(cutoff, dt.time())).cast("timestamp")
-    early = _once(bets.where(F.col("bet_timestamp") < cutoff_ts).select("bet_id", "player_id", "bet_amount", "bet_timestamp"))
+    early = _once(bets.where(F.col("bet_timestamp") < cutoff_ts), "player_id", "bet_amount", "bet_timestamp")
     per_day = early.groupBy("player_id", F.to_date("bet_timestamp").alias("d")).agg(
         F.max("bet_timestamp").alias("_last"), F.sum("bet_amount").alias("_stake")
     )
@@ -84,7 +85,7 @@ FROM b GROUP BY player_id
 
 def geographic_distribution(players: DataFrame, bets: DataFrame) -> DataFrame:
     """Players, bettors, stake and house revenue per country (as stored, null a group)."""
-    per_player = _once(bets).groupBy("player_id").agg(
+    per_player = _once(bets, "player_id", "bet_amount", "payout_amount").groupBy("player_id").agg(
         F.sum("bet_amount").alias("_stake"), F.sum(_paid_cents()).alias("_paid")
     )
     joined = players.select("player_id", "country").join(per_player, "player_id", "left")
@@ -116,7 +117,7 @@ def rtp_validation(
     than ``tolerance`` percentage points away from the advertised figure.
     """
     settled = bets.where(F.col("bet_status").isin("won", "lost") & F.col("payout_amount").isNotNull())
-    per_game = _once(settled).groupBy("game_id").agg(
+    per_game = _once(settled, "game_id", "bet_amount", "payout_amount").groupBy("game_id").agg(
         F.count(F.lit(1)).alias("plays"),
         F.sum("bet_amount").cast(MONEY).alias("wagered"),
         F.sum("payout_amount").cast(PAYOUT).alias("paid"),
@@ -159,7 +160,7 @@ def game_popularity_trends(bets: DataFrame) -> DataFrame:
     """Weekly plays per game id, its dense rank within the week, and the change from
     the game's previous week with play.  Windows run over the (week, game) summary."""
     week = F.to_date(F.date_trunc("week", F.col("bet_timestamp")))
-    weekly = _once(bets.select("bet_id", "game_id", "bet_timestamp")).groupBy(
+    weekly = _once(bets, "game_id", "bet_timestamp").groupBy(
         week.alias("week_start"), "game_id"
     ).agg(F.count(F.lit(1)).alias("plays"))
     in_week = Window.partitionBy("week_start").orderBy(F.desc("plays"))
@@ -193,7 +194,7 @@ def provider_performance(bets: DataFrame, games: DataFrame) -> DataFrame:
     Bets are first reduced to one row per (game, player) so the two distinct counts
     work on that summary rather than on every bet.
     """
-    per_pair = _once(bets).groupBy("game_id", "player_id").agg(
+    per_pair = _once(bets, "game_id", "player_id", "bet_amount", "payout_amount").groupBy("game_id", "player_id").agg(
         F.sum("bet_amount").alias("_stake"), F.sum(_paid_cents()).alias("_paid")
     )
     catalog = bounded_broadcast(games.select("game_id", "provider"))
@@ -236,7 +237,7 @@ def revenue_rollup(bets: DataFrame) -> DataFrame:
     produces the month and total levels from the same numbers.
     """
     revenue = F.col("bet_amount") - _paid_cents()
-    daily = _once(bets).groupBy(F.to_date("bet_timestamp").alias("day")).agg(
+    daily = _once(bets, "bet_amount", "payout_amount", "bet_timestamp").groupBy(F.to_date("bet_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("_bets"), F.sum(revenue).alias("_rev")
     )
     rolled = (
@@ -351,7 +352,7 @@ def stake_quantiles_by_game_type(bets: DataFrame, games: DataFrame, accuracy: in
     type with a third of all bets needs no single-task sort.
     """
     catalog = bounded_broadcast(games.select("game_id", "game_type"))
-    joined = _once(bets.select("bet_id", "game_id", "bet_amount")).join(catalog, "game_id")
+    joined = _once(bets, "game_id", "bet_amount").join(catalog, "game_id")
     q = F.percentile_approx("bet_amount", [0.5, 0.9, 0.99], accuracy)
     return joined.groupBy("game_type").agg(F.count(F.lit(1)).alias("bets"), q.alias("_q")).select(
         "game_type",
@@ -403,7 +404,7 @@ def player_activity_summary(
         F.min("session_start").alias("_s0"),
         F.max("session_start").alias("_s1"),
     )
-    b = _once(bets.select("bet_id", "player_id", "bet_amount", "bet_timestamp")).groupBy("player_id").agg(
+    b = _once(bets, "player_id", "bet_amount", "bet_timestamp").groupBy("player_id").agg(
         F.count(F.lit(1)).alias("bets"),
         F.sum("bet_amount").alias("_wagered"),
         F.min("bet_timestamp").alias("_b0"),
@@ -420,7 +421,7 @@ def player_activity_summary(
     e = (
         events.where(F.col("player_id").isNotNull())
         .select("event_id", "player_id", "event_timestamp")
-        .dropDuplicates(["event_id"])
+        .distinct()
         .groupBy("player_id")
         .agg(
             F.count(F.lit(1)).alias("events"),

@@ -22,6 +22,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = CATALOG_MAX_ROWS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
-def unique_by(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key.  Used where repeated rows of a key are known to be copies."""
-    return df.dropDuplicates(list(keys))
+def copies_once(df: DataFrame, *columns: str) -> DataFrame:
+    """Keep one row of each group of copies, projected to ``columns``.
+
+    The fact tables promise that rows equal in their key are exact copies, so a
+    ``distinct`` over the columns a job needs keeps each key once.  Unlike
+    ``dropDuplicates(key)``, which keeps the first row of each key with a sort-based
+    aggregate, ``distinct`` is a hash aggregate that also drops copies map-side before
+    the shuffle.
+    """
+    return df.select(*columns).distinct()

@@ -57,8 +57,15 @@ def lookback_stats(
 ) -> DataFrame:
     """Add the count and sum of ``value`` over the up to ``lookback`` rows before each
     row of the same ``key``, in ``order`` (the first column a timestamp; the order
-    must be total).  Equivalent to a per-key ``rowsBetween(-lookback, -1)`` window."""
+    must be total).  Equivalent to a per-key ``rowsBetween(-lookback, -1)`` window.
+
+    One window pass over (key, bucket) computes each row's in-bucket history; the
+    bucket tails feed a small carry table, which is joined back on (key, bucket) to
+    complete the first ``lookback`` rows of each bucket.
+    """
     ts = order[0]
+    dtype = df.schema[value].dataType
+    sum_type = _sum_type(dtype)
     d = df.withColumn("_bk", time_bucket(ts, bucket_seconds))
     part = [key, "_bk"]
     w = Window.partitionBy(*part).orderBy(*order)
@@ -82,27 +89,21 @@ def lookback_stats(
         "_bk",
         F.transform(F.slice(prev, F.greatest(F.size(prev) - lookback + 1, F.lit(1)), lookback), lambda e: e["_v"]).alias("_carry"),
     )
-    dtype = df.schema[value].dataType
+    joined = a.join(carry, part, "left")
     need = F.lit(lookback) - (F.col("_rn") - 1)
-    carry_arr = F.coalesce(F.col("_carry"), F.array().cast(T.ArrayType(dtype)))
-    carry_part = F.slice(carry_arr, F.greatest(F.size(carry_arr) - need + 1, F.lit(1)), need)
-    early = a.where(F.col("_rn") <= lookback).join(carry, [key, "_bk"], "left")
-    sum_type = _sum_type(dtype)
+    empty = F.array().cast(T.ArrayType(dtype))
+    carry_arr = F.coalesce(F.col("_carry"), empty)
+    carry_part = F.when(
+        F.col("_rn") <= lookback, F.slice(carry_arr, F.greatest(F.size(carry_arr) - need + 1, F.lit(1)), F.greatest(need, F.lit(1)))
+    ).otherwise(empty)
     zero = F.lit(0).cast(sum_type)
     carry_sum = F.aggregate(carry_part, zero, lambda acc, x: (acc + F.coalesce(x.cast(sum_type), zero)).cast(sum_type))
-    carry_count = F.size(carry_part)
-    early = early.select(
+    n = F.col("_own_n") + F.size(carry_part)
+    return joined.select(
         *df.columns,
-        (F.col("_own_n") + carry_count).alias(count_name),
-        F.when(
-            F.col("_own_n") + carry_count > 0,
-            (F.coalesce(F.col("_own_sum"), zero) + carry_sum).cast(sum_type),
-        ).alias(sum_name),
+        n.alias(count_name),
+        F.when(n > 0, (F.coalesce(F.col("_own_sum"), zero) + carry_sum).cast(sum_type)).alias(sum_name),
     )
-    late = a.where(F.col("_rn") > lookback).select(
-        *df.columns, F.col("_own_n").alias(count_name), F.col("_own_sum").alias(sum_name)
-    )
-    return early.unionByName(late)
 
 
 def previous_value(
@@ -112,14 +113,18 @@ def previous_value(
     ``order`` (null for the key's first row).  Equivalent to a per-key ``lag``."""
     ts = order[0]
     d = df.withColumn("_bk", time_bucket(ts, bucket_seconds))
-    w = Window.partitionBy(key, "_bk").orderBy(*order)
-    a = d.select("*", F.lag(value).over(w).alias("_own_prev"), F.row_number().over(w).alias("_rn"))
-    last = d.groupBy(key, "_bk").agg(F.max_by(F.col(value), F.struct(*order)).alias("_last"))
+    part = [key, "_bk"]
+    w = Window.partitionBy(*part).orderBy(*order)
+    a = d.select(
+        "*",
+        F.lag(value).over(w).alias("_own_prev"),
+        F.row_number().over(w).alias("_rn"),
+        F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("_cnt"),
+    )
+    last = a.where(F.col("_rn") == F.col("_cnt")).select(key, "_bk", F.col(value).alias("_last"))
     carry = last.select(key, "_bk", F.lag("_last").over(Window.partitionBy(key).orderBy("_bk")).alias("_carry"))
-    first = a.where(F.col("_rn") == 1).join(carry, [key, "_bk"], "left")
-    first = first.select(*df.columns, F.col("_carry").alias(name))
-    rest = a.where(F.col("_rn") > 1).select(*df.columns, F.col("_own_prev").alias(name))
-    return first.unionByName(rest)
+    joined = a.join(carry, part, "left")
+    return joined.select(*df.columns, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_own_prev")).alias(name))
 
 
 def earlier_max(
@@ -129,14 +134,19 @@ def earlier_max(
     ``key`` in ``order`` (null when there are none)."""
     ts = order[0]
     d = df.withColumn("_bk", time_bucket(ts, bucket_seconds))
-    w = Window.partitionBy(key, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    a = d.select("*", F.max(value).over(w).alias("_own_max"))
-    per_bucket = d.groupBy(key, "_bk").agg(F.max(value).alias("_bmax"))
+    part = [key, "_bk"]
+    w = Window.partitionBy(*part).orderBy(*order)
+    a = d.select(
+        "*",
+        F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_own_max"),
+        F.max(value).over(Window.partitionBy(*part)).alias("_bmax"),
+        F.row_number().over(w).alias("_rn"),
+    )
+    per_bucket = a.where(F.col("_rn") == 1).select(key, "_bk", "_bmax")
     carry = per_bucket.select(
         key,
         "_bk",
         F.max("_bmax").over(Window.partitionBy(key).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    joined = a.join(carry, [key, "_bk"], "left")
-    both = F.greatest(F.col("_own_max"), F.col("_carry"))
-    return joined.select(*df.columns, both.alias(name))
+    joined = a.join(carry, part, "left")
+    return joined.select(*df.columns, F.greatest(F.col("_own_max"), F.col("_carry")).alias(name))

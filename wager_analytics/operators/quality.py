@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wager_analytics.functions.money import cents
-from wager_analytics.operators.joins import bounded_broadcast
+from wager_analytics.operators.joins import bounded_broadcast, copies_once
 from wager_analytics.operators.ordered import previous_value
 from wager_analytics.schemas import DOMAINS, MONEY, PAYOUT, entity
 
@@ -29,14 +29,10 @@ def _zero():
     return F.lit(0).cast(MONEY)
 
 
-def _one_per_bet(bets: DataFrame) -> DataFrame:
-    return bets.dropDuplicates(["bet_id"])
-
-
 def _bet_totals(bets: DataFrame, key: str) -> DataFrame:
     """Per ``key``: distinct bets, stake, and payouts in cents with nulls as zero."""
     return (
-        _one_per_bet(bets)
+        copies_once(bets, "bet_id", key, "bet_amount", "payout_amount")
         .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -49,16 +45,12 @@ def _bet_totals(bets: DataFrame, key: str) -> DataFrame:
 def latest_versions(transactions: DataFrame) -> DataFrame:
     """One row per transaction id: the version with the greatest ``updated_at``.
 
-    Built as an aggregate (``max_by``) rather than a window so that it combines
-    partially before the shuffle.  Ties between equal ``updated_at`` values are copies.
+    The latest time per id is a hash aggregate; a semi join keeps the rows of that
+    version, and since rows equal in (id, ``updated_at``) are copies, a ``distinct``
+    (already clustered by the join's shuffle) keeps one of them.
     """
-    cols = [c for c in transactions.columns if c != "transaction_id"]
-    latest = F.max_by(F.struct(*cols), F.col("updated_at"))
-    return (
-        transactions.groupBy("transaction_id")
-        .agg(latest.alias("_row"))
-        .select("transaction_id", "_row.*")
-    )
+    latest = transactions.groupBy("transaction_id").agg(F.max("updated_at").alias("updated_at"))
+    return transactions.join(latest, ["transaction_id", "updated_at"], "left_semi").distinct()
 
 
 def _completed_once(transactions: DataFrame) -> DataFrame:
@@ -281,7 +273,7 @@ def check_bet_limits(bets: DataFrame, games: DataFrame) -> DataFrame:
     limits = bounded_broadcast(games.select("game_id", "min_bet", "max_bet"))
     out = bets.select("bet_id", "game_id", "bet_amount").join(limits, "game_id")
     out = out.where((F.col("bet_amount") < F.col("min_bet")) | (F.col("bet_amount") > F.col("max_bet")))
-    return out.select("bet_id", "game_id", "bet_amount", "min_bet", "max_bet").dropDuplicates(["bet_id"])
+    return out.select("bet_id", "game_id", "bet_amount", "min_bet", "max_bet").distinct()
 
 
 CHECK_BET_LIMITS_SQL = """
@@ -303,7 +295,20 @@ def check_ledger(transactions: DataFrame) -> DataFrame:
     completed row's closing balance (per player, by time then id).
     ``net_mismatch``: any row whose net amount is set and differs from amount - fee.
     """
-    versions = transactions.dropDuplicates(["transaction_id", "updated_at"])
+    versions = copies_once(
+        transactions,
+        "transaction_id",
+        "updated_at",
+        "player_id",
+        "transaction_type",
+        "status",
+        "amount",
+        "fee",
+        "net_amount",
+        "balance_before",
+        "balance_after",
+        "transaction_timestamp",
+    )
     completed = versions.where(F.col("status") == "completed").select(
         "transaction_id",
         "player_id",

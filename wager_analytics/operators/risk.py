@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wager_analytics.operators.joins import copies_once
 from wager_analytics.operators.ordered import DAY_SECONDS, earlier_max, lookback_stats
 from wager_analytics.operators.quality import latest_versions
 from wager_analytics.schemas import MONEY
@@ -37,7 +38,7 @@ def unusual_bets(
     The lookback runs per (player, day) with a carry from earlier days, so a player
     holding a large share of all bets is spread over many tasks.
     """
-    once = bets.select("bet_id", "player_id", "bet_amount", "bet_timestamp").dropDuplicates(["bet_id"])
+    once = copies_once(bets, "bet_id", "player_id", "bet_amount", "bet_timestamp")
     hist = lookback_stats(
         once, "player_id", ["bet_timestamp", "bet_id"], "bet_amount", lookback, bucket_seconds, "history", "_sum"
     )

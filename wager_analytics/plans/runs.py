@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wager_analytics.operators import reports
+from wager_analytics.operators.joins import copies_once
 from wager_analytics.sources.catalog import register_views, sample_records, table_summary
 from wager_analytics.sources.tables import open_tables
 
@@ -90,7 +91,10 @@ def churn_features(
     """Per-player behaviour before ``cutoff`` (UTC midnight): betting, sessions and
     payments, each aggregated per player before joining."""
     cut = F.lit(dt.datetime.combine(cutoff, dt.time())).cast("timestamp")
-    b = bets.where(F.col("bet_timestamp") < cut).dropDuplicates(["bet_id"])
+    b = copies_once(
+        bets.where(F.col("bet_timestamp") < cut),
+        "bet_id", "player_id", "game_id", "bet_amount", "payout_amount", "bet_status", "bet_timestamp",
+    )
     per_day = b.groupBy("player_id", F.to_date("bet_timestamp").alias("d")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("bet_amount").alias("w"),
@@ -112,7 +116,10 @@ def churn_features(
         F.count(F.lit(1)).alias("sessions"),
         F.avg(F.col("session_duration_seconds") / 60.0).alias("avg_session_minutes"),
     )
-    tx = transactions.where(F.col("transaction_timestamp") < cut).dropDuplicates(["transaction_id", "updated_at"])
+    tx = copies_once(
+        transactions.where(F.col("transaction_timestamp") < cut),
+        "transaction_id", "updated_at", "player_id", "transaction_type", "status", "amount",
+    )
     pay = tx.groupBy("player_id").agg(
         F.sum(F.when((F.col("transaction_type") == "deposit") & (F.col("status") == "completed"), F.col("amount"))).cast("double").alias("deposits"),
         F.sum(F.when((F.col("transaction_type") == "withdrawal") & (F.col("status") == "completed"), F.col("amount"))).cast("double").alias("withdrawals"),
