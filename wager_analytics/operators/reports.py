@@ -447,6 +447,17 @@ WHERE b.is_jackpot ORDER BY jackpot_won DESC NULLS LAST, b.bet_id
 # ------------------------------------------------------------------------ sessions
 
 
+def _exact_mean_2dp(total, count):
+    """Mean of whole numbers rounded half up (away from zero) to two places, computed in
+    integer arithmetic so no binary fraction decides the rounding: with
+    ``a = |total| x 200 + count`` and ``b = 2 x count``, the rounded mean in hundredths
+    is ``floor(a / b) = (a - a mod b) / b``, an exact quotient."""
+    a = (F.abs(total) * 200 + count).cast("long")
+    b = (F.lit(2) * count).cast("long")
+    hundredths = ((a - F.pmod(a, b)) / b).cast("long")
+    return F.when(count > 0, F.signum(total) * hundredths / 100.0)
+
+
 def device_platform_sessions(sessions: DataFrame) -> DataFrame:
     """Ended sessions per device and platform with mean bets and stake per session."""
     return (
@@ -454,7 +465,7 @@ def device_platform_sessions(sessions: DataFrame) -> DataFrame:
         .groupBy("device_type", "platform")
         .agg(
             F.count(F.lit(1)).alias("session_count"),
-            F.round(F.avg("total_bets"), 2).cast("double").alias("avg_bets_per_session"),
+            _exact_mean_2dp(F.sum("total_bets"), F.count("total_bets")).alias("avg_bets_per_session"),
             mean_money("total_wagered").alias("avg_wagered"),
         )
         .orderBy(F.desc("session_count"), "device_type", "platform")
