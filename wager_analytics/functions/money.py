@@ -67,16 +67,37 @@ def mean_money(c: Column | str) -> Column:
     return F.round(F.avg(col_(c)), 2).cast(MONEY)
 
 
+def exact_round_ratio(num: Column | str, den: Column | str, places: int, num_scale: int = 0, den_scale: int = 0) -> Column:
+    """``num / den`` rounded half up (away from zero) to ``places`` decimals, exactly.
+
+    ``num`` and ``den`` are decimals or integers with at most ``num_scale`` and
+    ``den_scale`` fractional digits.  Both are turned into whole numbers of their
+    smallest unit; with ``a = |N| x 10^k x 2 + |D|`` and ``b = 2|D|`` the rounded
+    result in units of ``10^-places`` is ``floor(a / b) = (a - a mod b) / b``, an exact
+    quotient, so no intermediate rounding can tip a half.  Null when ``den`` is 0.
+    """
+    whole = T.DecimalType(38, 0)
+    n = (col_(num) * F.lit(10**num_scale)).cast(whole)
+    d = (col_(den) * F.lit(10**den_scale)).cast(whole)
+    k = den_scale - num_scale + places
+    if k < 0:
+        raise ValueError("places too small for the operands' scales")
+    a = F.abs(n) * F.lit(10**k * 2).cast(whole) + F.abs(d)
+    b = F.abs(d) * F.lit(2).cast(whole)
+    units = ((a - F.pmod(a, b)) / b).cast(whole)
+    sign = F.signum(n) * F.signum(d)
+    value = (units * sign.cast(whole)).cast(T.DecimalType(38, 0)) / F.lit(10**places).cast(whole)
+    return F.when(d != 0, value.cast(T.DecimalType(38, places)))
+
+
 def percent(part: Column | str, whole: Column | str, places: int = 1) -> Column:
-    """``part x 100 / whole`` rounded half up, exact, null when ``whole`` is zero."""
-    q = F.try_divide(col_(part).cast(T.DecimalType(20, 0)) * F.lit(100), col_(whole).cast(T.DecimalType(20, 0)))
-    return F.round(q, places)
+    """``part x 100 / whole`` for counts, rounded half up exactly; null when ``whole`` is 0."""
+    return exact_round_ratio(col_(part) * F.lit(100), whole, places)
 
 
 def ratio(part: Column | str, whole: Column | str, places: int = 4) -> Column:
-    """``part / whole`` rounded half up, exact, null when ``whole`` is zero."""
-    q = F.try_divide(col_(part).cast(T.DecimalType(38, 4)), col_(whole).cast(T.DecimalType(38, 4)))
-    return F.round(q, places)
+    """``part / whole`` for counts, rounded half up exactly; null when ``whole`` is 0."""
+    return exact_round_ratio(part, whole, places)
 
 
 def with_money_types(df: DataFrame, columns: dict[str, T.DataType]) -> DataFrame:

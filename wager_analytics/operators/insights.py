@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wager_analytics.functions.money import cents, ratio
+from wager_analytics.functions.money import cents, exact_round_ratio, ratio
 from wager_analytics.operators.joins import bounded_broadcast, copies_once
 from wager_analytics.operators.quality import latest_versions
 from wager_analytics.schemas import MONEY, PAYOUT
@@ -124,9 +124,7 @@ def rtp_validation(
     )
     catalog = bounded_broadcast(games.select("game_id", F.col("rtp").alias("advertised_rtp")))
     out = per_game.join(catalog, "game_id")
-    observed = F.round(
-        F.try_divide(F.col("paid").cast("decimal(38,6)") * F.lit(100), F.col("wagered").cast("decimal(38,6)")), 2
-    ).cast(MONEY)
+    observed = exact_round_ratio(F.col("paid") * F.lit(100), F.col("wagered"), 2, num_scale=4, den_scale=2).cast(MONEY)
     deviation = (observed - F.col("advertised_rtp")).cast(MONEY)
     tol = F.lit(Decimal(str(tolerance)))
     return out.select(
@@ -204,9 +202,7 @@ def provider_performance(bets: DataFrame, games: DataFrame) -> DataFrame:
         F.sum("_stake").cast(MONEY).alias("wagered"),
         F.sum("_paid").cast(MONEY).alias("paid"),
     )
-    rtp = F.round(
-        F.try_divide(F.col("paid").cast("decimal(38,6)") * F.lit(100), F.col("wagered").cast("decimal(38,6)")), 2
-    )
+    rtp = exact_round_ratio(F.col("paid") * F.lit(100), F.col("wagered"), 2, num_scale=2, den_scale=2)
     return agg.select(
         "provider",
         "games_played",
