@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wager_analytics.functions.money import exact_round_ratio
 from wager_analytics.operators.joins import copies_once
 from wager_analytics.operators.ordered import DAY_SECONDS, earlier_max, lookback_stats
 from wager_analytics.operators.quality import latest_versions
@@ -46,7 +47,7 @@ def unusual_bets(
     unusual = (F.col("history") >= min_history) & (
         F.col("bet_amount") * F.col("history") > k * F.col("_sum")
     )
-    baseline = F.round(F.col("_sum").cast("decimal(38,8)") / F.col("history").cast("decimal(20,0)"), 2)
+    baseline = exact_round_ratio(F.col("_sum"), F.col("history"), 2, num_scale=2)
     return hist.where(unusual).select(
         "bet_id",
         "player_id",
