@@ -8,6 +8,7 @@ import tempfile
 from collections import Counter
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import norm_rows
@@ -73,8 +74,10 @@ def test_publish_then_read_back_is_unchanged(spark, root):
             got = Counter(_canon(r[0]) for r in back.select(c).collect())
             want = Counter(_canon(r[0]) for r in original.select(c).collect())
             assert got == want
-    # Publishing again replaces the folders rather than adding to them.
-    again = {r.entity: r.rows_written for r in J.publish_dataset(spark, t.entity_tables(), out).collect()}
+    # Publishing again replaces the folders only when asked to.
+    with pytest.raises(Exception):
+        J.publish_dataset(spark, t.entity_tables(), out)
+    again = {r.entity: r.rows_written for r in J.publish_dataset(spark, t.entity_tables(), out, replace=True).collect()}
     assert again == counts
 
 
@@ -123,7 +126,7 @@ def test_partitioned_layout_prunes_and_overwrites_by_date(spark, root):
     assert ranged.count() == want
     # Rewriting one day replaces that day only.
     day = t.bets.where(F.to_date("bet_timestamp") == "2026-03-02")
-    Y.write_partitioned(day.limit(1), base, "bets")
+    Y.write_partitioned(day.limit(1), base, "bets", replace=True)
     stored = spark.read.parquet(os.path.join(base, "bets"))
     assert stored.where("bet_date = '2026-03-02'").count() == min(1, day.count())
     assert stored.where("bet_date = '2026-03-03'").count() == t.bets.where(F.to_date("bet_timestamp") == "2026-03-03").count()

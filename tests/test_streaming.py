@@ -171,7 +171,7 @@ def test_consumer_restart_neither_loses_nor_repeats(spark, small_root, chunks):
     expect = {r.topic: r["count"] for r in msgs.groupBy("topic").count().collect()}
     expect[None] = msgs.count()
     assert counts == expect
-    quarantined = spark.read.parquet(f"{base}/out/quarantine").count()
+    quarantined = Q.consumer_quarantine(spark, f"{base}/out").count()
     assert quarantined == want.where("error IS NOT NULL").count()
 
 

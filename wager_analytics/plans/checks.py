@@ -72,7 +72,7 @@ def data_quality_report(spark: SparkSession, root: str, quality_dir: str | None
     out = quality_dir or work_dir(spark, "quality")
     checks = quality.quality_checks(open_tables(spark, root).entity_tables())
     for name, df in checks.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
     written = reduce(DataFrame.unionByName, [spark.read.parquet(f"{out}/{name}") for name in checks])
     return quality.quality_scorecard(written)
 

@@ -20,14 +20,14 @@ from wager_analytics.sources.tables import open_tables
 def load_bet_lines(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed bets from the bets landing lines; rejected lines go to a quarantine."""
     records, rejected = landing.load_lines(open_tables(spark, root).raw_records, "bets")
-    rejected.write.mode("overwrite").parquet(quarantine_dir or work_dir(spark, "quarantine/bets"))
+    rejected.write.mode("errorifexists").parquet(quarantine_dir or work_dir(spark, "quarantine/bets"))
     return records
 
 
 def load_player_lines(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed players from the players landing lines; rejected lines go to a quarantine."""
     records, rejected = landing.load_lines(open_tables(spark, root).raw_records, "players")
-    rejected.write.mode("overwrite").parquet(quarantine_dir or work_dir(spark, "quarantine/players"))
+    rejected.write.mode("errorifexists").parquet(quarantine_dir or work_dir(spark, "quarantine/players"))
     return records.select("line_id", *landing.PLAYER_LINE_COLUMNS)
 
 
@@ -35,7 +35,7 @@ def quarantine_bad_lines(spark: SparkSession, root: str, quarantine_dir: str | N
     """Write every rejected landing line with its reason to the quarantine folder and
     return the quarantined rows as written."""
     out = quarantine_dir or work_dir(spark, "quarantine/all")
-    landing.quarantine_bad_lines(open_tables(spark, root).raw_records).write.mode("overwrite").parquet(out)
+    landing.quarantine_bad_lines(open_tables(spark, root).raw_records).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -47,7 +47,7 @@ def infer_json_schema(spark: SparkSession, root: str, landing_dir: str | None =
     """
     out = landing_dir or work_dir(spark, "landing/bets")
     raw = open_tables(spark, root).raw_records
-    raw.where(F.col("source_file") == "bets.json").select("line").write.mode("overwrite").text(out)
+    raw.where(F.col("source_file") == "bets.json").select("line").write.mode("errorifexists").text(out)
     return jsonl.read_jsonl_inferred(spark, out)
 
 
@@ -64,7 +64,7 @@ def append_bet_batch(spark: SparkSession, root: str, table_dir: str | None = Non
     base = table_dir or work_dir(spark, "bets_table")
     t = open_tables(spark, root)
     table = f"{base}/bets"
-    t.bets.write.mode("overwrite").parquet(table)
+    t.bets.write.mode("errorifexists").parquet(table)
     batch = landing.load_bet_lines(t.raw_records)
     return jsonl.append_batch(spark, batch, table, f"{base}/staging")
 

@@ -75,7 +75,7 @@ def publish_record_stream(spark: SparkSession, root: str, sink: str | None = Non
     )
     out = sink or work_dir(spark, "topics")
     staged = f"{out}/published"
-    messages.write.mode("overwrite").parquet(staged)
+    messages.write.mode("errorifexists").parquet(staged)
     published = spark.read.parquet(staged)
     write_topics(published, f"{out}/topics")
     return published

@@ -53,21 +53,35 @@ def read_jsonl_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("prefersDecimal", "false").json(path)
 
 
-def write_jsonl(df: DataFrame, path: str, ent: Entity | str, zero_as_null: bool = False) -> None:
-    """Overwrite ``path`` with one wire-form JSON object per line, null keys kept."""
-    df.select(wire_line(df, _ent(ent), zero_as_null).alias("value")).write.mode("overwrite").text(path)
+def write_mode(replace: bool) -> str:
+    """``overwrite`` only when the caller asks to replace what is at the path; by
+    default a write refuses to touch an existing path."""
+    return "overwrite" if replace else "errorifexists"
 
 
-def publish_dataset(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each entity table to ``<root>/<entity>/`` in wire form, replacing what
-    was there; returns ``entity, rows_written`` counted from the written files."""
+def write_jsonl(df: DataFrame, path: str, ent: Entity | str, zero_as_null: bool = False, replace: bool = False) -> None:
+    """Write ``path`` with one wire-form JSON object per line, null keys kept.
+
+    With ``replace`` the folder's earlier contents are replaced; otherwise an existing
+    folder is an error.
+    """
+    df.select(wire_line(df, _ent(ent), zero_as_null).alias("value")).write.mode(write_mode(replace)).text(path)
+
+
+def publish_dataset(spark: SparkSession, tables: dict[str, DataFrame], root: str, replace: bool = False) -> DataFrame:
+    """Write each entity table to ``<root>/<entity>/`` in wire form; returns
+    ``entity, rows_written`` counted from the written files.
+
+    With ``replace`` each folder's earlier contents are replaced (the caller's explicit
+    request to discard them); without it an existing folder is an error.
+    """
     root = root.rstrip("/")
     rows = []
     for table, folder in PUBLISHED_FOLDERS.items():
         if table not in tables:
             continue
         path = f"{root}/{folder}"
-        write_jsonl(tables[table], path, table)
+        write_jsonl(tables[table], path, table, replace=replace)
         rows.append(spark.read.text(path).agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(folder).alias("entity"), "rows_written"
         ))

@@ -2,8 +2,10 @@
 
 Bets, sessions and transactions are stored under ``<root>/<entity>/<date column>=<day>/``
 with the UTC day of their event time as the partition value, so date-range reads
-prune whole folders before any file is opened.  Rewrites use dynamic partition
-overwrite: only the days present in the new data are replaced.
+prune whole folders before any file is opened.  A write into an existing layout
+either adds new days only (the default: a day already stored is an error) or, when
+the caller asks to ``replace``, uses dynamic partition overwrite, so only the days
+present in the new data are replaced and other days are left untouched.
 
 Before writing, rows are rebalanced on the partition column: adaptive execution
 packs quiet days together and splits a busy day over several tasks (each writing its
@@ -39,14 +41,19 @@ def write_partitioned(
     root: str,
     entity_name: str,
     max_records_per_file: int = 5_000_000,
+    replace: bool = False,
 ) -> str:
-    """Write one fact table into the date-partitioned layout; returns its folder."""
+    """Write one fact table into the date-partitioned layout; returns its folder.
+
+    Without ``replace`` the folder must not exist yet.  With it, the days present in
+    ``df`` replace the stored days of the same date (dynamic partition overwrite).
+    """
     _, part, _ = PARTITIONED_FACTS[entity_name]
     path = f"{root.rstrip('/')}/{entity_name}"
     (
         with_partition_date(df, entity_name)
         .hint("rebalance", part)
-        .write.mode("overwrite")
+        .write.mode("overwrite" if replace else "errorifexists")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(part)
@@ -66,7 +73,9 @@ def partition_row_counts(spark: SparkSession, root: str, entity_name: str, dates
     )
 
 
-def write_partitioned_facts(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+def write_partitioned_facts(
+    spark: SparkSession, tables: dict[str, DataFrame], root: str, replace: bool = False
+) -> DataFrame:
     """Store bets, sessions and transactions partitioned by UTC event date.
 
     Returns ``entity, partition_date, rows`` for the partitions this write touched.
@@ -76,7 +85,7 @@ def write_partitioned_facts(spark: SparkSession, tables: dict[str, DataFrame], r
     out = None
     for name, (table, part, ts) in PARTITIONED_FACTS.items():
         df = tables[table]
-        write_partitioned(df, root, name)
+        write_partitioned(df, root, name, replace=replace)
         counts = df.groupBy(F.to_date(ts).alias("partition_date")).agg(F.count(F.lit(1)).alias("rows"))
         counts = counts.select(F.lit(name).alias("entity"), "partition_date", "rows")
         out = counts if out is None else out.unionByName(counts)

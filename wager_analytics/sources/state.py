@@ -60,5 +60,5 @@ def merge_latest_state(spark: SparkSession, incoming: DataFrame, path: str) -> D
         merged = existing.select(*STATE_COLUMNS).unionByName(merged)
     versions = _snapshots(spark, path)
     nxt = (versions[-1] + 1) if versions else 0
-    latest_transaction_state(merged).write.mode("overwrite").parquet(f"{path}/version={nxt}")
+    latest_transaction_state(merged).write.mode("errorifexists").parquet(f"{path}/version={nxt}")
     return spark.read.parquet(f"{path}/version={nxt}")

@@ -8,8 +8,9 @@ in-sync replicas, three retries and one request in flight, or writes them to a
 folder partitioned by topic.
 
 ``ResultTable`` is the sink of the aggregating streams: each micro-batch's output is
-written to its own ``batch_id=<id>`` folder (overwritten if the batch is replayed after
-a failure, so replays are idempotent), and the table is read back as the latest row
+written to its own ``batch_id=<id>`` folder (a replay after a failure adds a new
+attempt and the reader takes one complete attempt per batch, so replays are
+idempotent without deleting anything), and the table is read back as the latest row
 per key.  Offsets and aggregation state live in the query's checkpoint, so the
 result after a stop and restart is the same as after one uninterrupted run.
 """
@@ -171,7 +172,13 @@ def write_topics(
 
 
 class ResultTable:
-    """A folder holding the outputs of a streaming query, one sub-folder per batch."""
+    """A folder holding the outputs of a streaming query, one sub-folder per batch.
+
+    Batch ``n`` is written to ``batch_id=n/attempt=<unique>/``.  A batch replayed after
+    a failure writes a new attempt instead of removing the old one; every complete
+    attempt of a batch holds the same rows (a replay reads the same offsets), and the
+    reader takes one complete attempt per batch, so partial attempts are ignored.
+    """
 
     def __init__(self, path: str, keys: list[str], complete: bool = False):
         self.path = path.rstrip("/")
@@ -179,20 +186,49 @@ class ResultTable:
         self.complete = complete
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.write.mode("overwrite")
-            .parquet(f"{self.path}/batch_id={batch_id}")
-        )
+        import uuid
+
+        batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+    def _attempts(self, spark: SparkSession) -> list[str]:
+        """One complete attempt folder per batch (the first in name order)."""
+        jvm = spark.sparkContext._jvm
+        root, fs = _hadoop_path(spark, self.path)
+        chosen = []
+        for batch in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
+            if not batch.getPath().getName().startswith("batch_id="):
+                continue
+            complete = [
+                a.getPath()
+                for a in fs.listStatus(batch.getPath())
+                if a.getPath().getName().startswith("attempt=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+            ]
+            if complete:
+                chosen.append(sorted(complete, key=lambda q: q.getName())[0].toString())
+        return chosen
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """The table as of the last batch: the latest row per key (or, for a query in
         complete mode, the last batch's rows).  None before the first batch."""
         if not path_exists(spark, self.path):
             return None
-        df = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+        attempts = self._attempts(spark)
+        if not attempts:
+            return None
+        df = spark.read.option("basePath", self.path).parquet(*attempts).drop("attempt")
         df = df.withColumnRenamed("batch_id", "_b")
         if self.complete:
             last = df.agg(F.max("_b").alias("_last"))
             return df.join(last, df._b == last._last, "left_semi").drop("_b")
         latest = Window.partitionBy(*self.keys).orderBy(F.desc("_b"))
         return df.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn", "_b")
+
+    def read_all(self, spark: SparkSession) -> DataFrame | None:
+        """Every batch's rows (one complete attempt per batch), with ``batch_id``."""
+        if not path_exists(spark, self.path):
+            return None
+        attempts = self._attempts(spark)
+        if not attempts:
+            return None
+        return spark.read.option("basePath", self.path).parquet(*attempts).drop("attempt")

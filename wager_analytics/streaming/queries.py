@@ -65,9 +65,10 @@ def start_consumer(
     Each micro-batch writes, under ``out_dir``: the per-message outcome
     (``messages/``), the unusable messages with their raw bytes and error
     (``quarantine/``), and the batch's message count per topic (``counts/``), each in
-    a folder named by batch id.  A replayed batch overwrites its own folders, and the
-    checkpoint commits the batch's offsets only after all three are written, so the
-    running counts (the sum over batches) never lose or repeat a message.
+    a folder named by batch id.  A replayed batch writes a new attempt and readers
+    take one complete attempt per batch; the checkpoint commits the batch's offsets
+    only after all three are written, so the running counts (the sum over batches)
+    never lose or repeat a message.
     """
     outcomes = ResultTable(f"{out_dir}/messages", ["topic", "partition", "offset"])
     quarantine = ResultTable(f"{out_dir}/quarantine", ["topic", "partition", "offset"])
@@ -88,12 +89,18 @@ def start_consumer(
 
 
 def consumer_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/messages").drop("batch_id")
+    """Route, record id and error of every consumed message."""
+    return ResultTable(f"{out_dir}/messages", []).read_all(spark).drop("batch_id")
+
+
+def consumer_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The unusable messages with their raw key, value and error."""
+    return ResultTable(f"{out_dir}/quarantine", []).read_all(spark).drop("batch_id")
 
 
 def consumer_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Messages per topic over all committed batches, plus a total row (null topic)."""
-    per_batch = spark.read.parquet(f"{out_dir}/counts")
+    per_batch = ResultTable(f"{out_dir}/counts", ["topic"]).read_all(spark)
     per_topic = per_batch.groupBy("topic").agg(F.sum("messages").cast("bigint").alias("messages"))
     return per_topic.rollup("topic").agg(F.sum("messages").cast("bigint").alias("messages"))
 
