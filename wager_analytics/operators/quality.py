@@ -485,21 +485,26 @@ def check_fields(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
-    """Non-null values outside their documented domain, compared exactly."""
+    """Non-null values outside their documented domain, compared exactly.
+
+    One pass per table: each row yields an array of (column, value) pairs for its
+    out-of-domain values, exploded into offences.
+    """
     parts = []
     for table, columns in DOMAINS.items():
         df = tables[table]
         key = entity(table).key
-        for column, allowed in columns.items():
-            bad = df.where(F.col(column).isNotNull() & ~F.col(column).isin(allowed))
-            parts.append(
-                bad.select(
-                    F.lit(table).alias("entity"),
-                    F.col(key).alias("id"),
-                    F.lit(column).alias("column"),
-                    F.col(column).cast("string").alias("bad_value"),
+        pairs = F.array(
+            *[
+                F.when(
+                    F.col(column).isNotNull() & ~F.col(column).isin(allowed),
+                    F.struct(F.lit(column).alias("column"), F.col(column).cast("string").alias("bad_value")),
                 )
-            )
+                for column, allowed in columns.items()
+            ]
+        )
+        bad = df.select(F.col(key).alias("id"), F.explode(pairs).alias("_p")).where(F.col("_p").isNotNull())
+        parts.append(bad.select(F.lit(table).alias("entity"), "id", "_p.column", "_p.bad_value"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

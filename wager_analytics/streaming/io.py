@@ -54,23 +54,28 @@ def read_topics(
     bootstrap_servers: str | None = None,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of messages.
 
     With ``bootstrap_servers`` it subscribes to ``topics`` on the broker from the
-    earliest offset; otherwise ``source`` is a folder of stored messages (Parquet with
-    the broker's columns), optionally narrowed by a file-name ``glob``.
+    earliest offset (later runs resume from the checkpoint), reading at most
+    ``max_offsets_per_trigger`` messages per micro-batch when given; otherwise
+    ``source`` is a folder of stored messages (Parquet with the broker's columns),
+    optionally narrowed by a file-name ``glob``.
     """
     topics = topics or WAGERING_TOPICS
     if bootstrap_servers:
-        return (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", ",".join(topics))
             .option("startingOffsets", "earliest")
             .option("failOnDataLoss", "true")
-            .load()
         )
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        return reader.load()
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
