@@ -5,7 +5,7 @@ number in [0, 1), so a table depends only on its size, seed and parents, never o
 Spark partitions the work.  Parents are picked uniformly through a dense row index
 (``dense_index``), which is built from per-partition counts without moving rows.
 
-The defaults follow the source system's generator: ten countries with US players in
+The defaults describe the usual mix of the business: ten countries with US players in
 USD; player status 85/10/5 and tier 60/25/12/3; 70% verified; six game types and
 providers; RTP 94-98.5; stakes from the game's minimum to the lesser of its maximum and
 100; 45% of bets win at 1.2-10x; 0.1% of wins are jackpots of 10,000-100,000; bet types
