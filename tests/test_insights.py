@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from conftest import duck_connect
@@ -124,3 +126,22 @@ def test_risk_profile_counts(spark, root):
     for p, n in ub.items():
         assert rows[p].unusual_bets == n
     assert all(any(v for k, v in r.asDict().items() if k != "player_id") for r in rows.values())
+
+
+def test_state_merge_in_steps_equals_one_merge(spark, root):
+    import tempfile
+
+    from compare import norm_rows
+    from wager_analytics.sources.state import current_state, merge_latest_state
+
+    t = open_tables(spark, root)
+    tx = t.transactions
+    base = tempfile.mkdtemp(prefix="state-")
+    cut = tx.agg(F.expr("percentile_approx(unix_micros(updated_at), 0.5)").alias("m")).first().m
+    merge_latest_state(spark, tx.where(F.unix_micros("updated_at") <= cut), base)
+    stepped = merge_latest_state(spark, tx.where(F.unix_micros("updated_at") > cut), base)
+    once = I.latest_transaction_state(tx)
+    assert Counter(norm_rows(stepped.collect())) == Counter(norm_rows(once.select(*stepped.columns).collect()))
+    assert Counter(norm_rows(current_state(spark, base).collect())) == Counter(norm_rows(stepped.collect()))
+    ids = [r.transaction_id for r in stepped.select("transaction_id").collect()]
+    assert len(ids) == len(set(ids))
