@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import math
 import os
+import shutil
 import tempfile
 from collections import Counter, defaultdict
 from decimal import Decimal as D
@@ -138,8 +139,6 @@ def split_messages(spark, root, parts: int = 4) -> tuple[str, list[str]]:
 def replay(spark, paths, start, stop_after_files: int):
     """Feed files into a fresh source folder; run once on the first files, then
     restart on the same checkpoint after the rest arrive."""
-    import shutil
-
     feed = tempfile.mkdtemp(prefix="feed-")
     for i, p in enumerate(paths[:stop_after_files]):
         for f in os.listdir(p):
@@ -366,3 +365,18 @@ def test_bounded_consumer_takes_exactly_n(spark, small_root):
     out = spark.read.parquet(f"{base}/out")
     assert out.count() == 50
     assert out.select("topic", "partition", "offset").distinct().count() == 50
+
+
+def test_progress_rates_report_each_batch(spark, small_root, chunks):
+    base = tempfile.mkdtemp(prefix="rates-")
+    result = ResultTable(f"{base}/result", ["topic"], complete=True)
+    feed = tempfile.mkdtemp(prefix="feed-")
+    for i, p in enumerate(chunks[1]):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(p, f), os.path.join(feed, f"m{i}.parquet"))
+    stream = read_topics(spark, feed, max_files_per_trigger=1)
+    q = Q.run_until_idle(Q.start_topic_counts(stream, result, f"{base}/cp"))
+    rates = Q.progress_rates(q)
+    assert sum(r["input_rows"] for r in rates) == open_tables(spark, small_root).messages.count()
+    assert len([r for r in rates if r["input_rows"]]) == len(chunks[1])

@@ -54,6 +54,20 @@ def stop_after(query: StreamingQuery, max_rows: int, poll_seconds: float = 1.0)
     return query
 
 
+def progress_rates(query: StreamingQuery) -> list[dict]:
+    """Per micro-batch input and processing rates (rows per second) of a query, from
+    its recent progress reports."""
+    return [
+        {
+            "batch_id": p["batchId"],
+            "input_rows": p.get("numInputRows", 0),
+            "input_rows_per_second": p.get("inputRowsPerSecond", 0.0),
+            "processed_rows_per_second": p.get("processedRowsPerSecond", 0.0),
+        }
+        for p in query.recentProgress
+    ]
+
+
 # ------------------------------------------------------------------ consume and count
 
 
