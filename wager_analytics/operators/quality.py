@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wager_analytics.functions.money import cents
 from wager_analytics.operators.joins import bounded_broadcast, copies_once
 from wager_analytics.operators.ordered import previous_value
-from wager_analytics.schemas import DOMAINS, MONEY, PAYOUT, entity
+from wager_analytics.schemas import DOMAINS, MONEY, entity
 
 
 def _zero():

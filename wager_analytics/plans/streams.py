@@ -9,14 +9,12 @@ decoding, routing and flattening are plain transforms, returned as such.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wager_analytics.schemas import EVENTS
 from wager_analytics.session import work_dir
 from wager_analytics.sources.tables import open_tables
 from wager_analytics.streaming import messages as M
 from wager_analytics.streaming import queries as Q
-from wager_analytics.streaming.enrich import enrich_bet_stream as _enrich
 from wager_analytics.streaming.io import (
     MESSAGE_SCHEMA,
     ResultTable,
