@@ -145,3 +145,23 @@ def test_state_merge_in_steps_equals_one_merge(spark, root):
     assert Counter(norm_rows(current_state(spark, base).collect())) == Counter(norm_rows(stepped.collect()))
     ids = [r.transaction_id for r in stepped.select("transaction_id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_arrival_delays_exact_parts(spark, root):
+    t = open_tables(spark, root)
+    got = {(r.entity, r.event_date): r for r in I.arrival_delays(t.bets, t.events).collect()}
+    con = duck_connect(root)
+    for entity, table, key, ts in (("bets", "bets", "bet_id", "bet_timestamp"), ("activity_events", "activity_events", "event_id", "event_timestamp")):
+        rows = con.execute(
+            f"""SELECT CAST(timezone('UTC', {ts}) AS DATE) AS d, count(*) AS n,
+                       max(epoch(created_at)::BIGINT - epoch({ts})::BIGINT) AS mx,
+                       count(*) FILTER (WHERE epoch(created_at)::BIGINT - epoch({ts})::BIGINT > 86400) AS late
+                FROM (SELECT DISTINCT {key}, {ts}, created_at FROM {table}
+                      WHERE {ts} IS NOT NULL AND created_at IS NOT NULL) GROUP BY 1"""
+        ).fetchall()
+        assert {k[1] for k in got if k[0] == entity} == {r[0] for r in rows}
+        for d, n, mx, late in rows:
+            g = got[(entity, d)]
+            assert (g.records, g.over_one_day) == (n, late)
+            assert abs(g.max_delay_seconds - mx) <= 1
+            assert g.p50_delay_seconds <= g.p99_delay_seconds <= g.max_delay_seconds

@@ -466,3 +466,36 @@ SELECT p.player_id,
        (SELECT max(ts) FROM times WHERE times.player_id = p.player_id) AS last_seen
 FROM players p
 """
+
+
+def arrival_delays(bets: DataFrame, events: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How late rows arrive: per entity and UTC event day, the number of distinct
+    records, the median, 99th percentile and largest delay in seconds between event
+    time and arrival (``created_at``), and how many arrived more than a day late.
+
+    Stream jobs bound their state with a watermark; these figures show which delay
+    keeps which share of late rows.  Quantiles are approximate (a mergeable sketch per
+    day, rank error about 1/``accuracy``); counts and maxima are exact.
+    """
+
+    def per_day(df: DataFrame, name: str, key: str, ts: str) -> DataFrame:
+        rows = copies_once(df, key, ts, "created_at").where(F.col(ts).isNotNull() & F.col("created_at").isNotNull())
+        delay = F.unix_seconds("created_at") - F.unix_seconds(ts)
+        return rows.groupBy(F.to_date(ts).alias("event_date")).agg(
+            F.count(F.lit(1)).alias("records"),
+            F.percentile_approx(delay, [0.5, 0.99], accuracy).alias("_q"),
+            F.max(delay).alias("max_delay_seconds"),
+            F.count_if(delay > 86400).alias("over_one_day"),
+        ).select(
+            F.lit(name).alias("entity"),
+            "event_date",
+            "records",
+            F.col("_q")[0].cast("bigint").alias("p50_delay_seconds"),
+            F.col("_q")[1].cast("bigint").alias("p99_delay_seconds"),
+            F.col("max_delay_seconds").cast("bigint"),
+            "over_one_day",
+        )
+
+    return per_day(bets, "bets", "bet_id", "bet_timestamp").unionByName(
+        per_day(events, "activity_events", "event_id", "event_timestamp")
+    )

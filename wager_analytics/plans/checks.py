@@ -120,6 +120,11 @@ def stake_quantiles_by_game_type(spark: SparkSession, root: str) -> DataFrame:
     return insights.stake_quantiles_by_game_type(t.bets, t.games)
 
 
+def arrival_delays(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return insights.arrival_delays(t.bets, t.events)
+
+
 def player_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     return insights.player_activity_summary(t.players, t.sessions, t.bets, t.transactions, t.events)
