@@ -379,3 +379,37 @@ def test_progress_rates_report_each_batch(spark, small_root, chunks):
     rates = Q.progress_rates(q)
     assert sum(r["input_rows"] for r in rates) == open_tables(spark, small_root).messages.count()
     assert len([r for r in rates if r["input_rows"]]) == len(chunks[1])
+
+
+def _bet_message(offset: int, bet_id: str, ts: dt.datetime, amount: str) -> tuple:
+    # Made-up bet messages for a replay.
+    data = {"bet_id": bet_id, "player_id": "P1", "bet_amount": amount, "bet_status": "lost", "game_id": "G000001", "payout_amount": "0.0000", "bet_timestamp": ts.isoformat()}
+    value = json.dumps({"event_type": "bet", "timestamp": ts.isoformat(), "data": data}).encode()
+    return (bet_id.encode(), value, "gambling-bets", 0, offset, ts, 0)
+
+
+def test_watermark_keeps_late_rows_within_delay(spark):
+    base = tempfile.mkdtemp(prefix="late-")
+    feed = tempfile.mkdtemp(prefix="feed-")
+    source = tempfile.mkdtemp(prefix="source-")
+    t0 = dt.datetime(2026, 3, 10, 12, 30)
+    batches = [
+        [_bet_message(0, "b0", t0, "1.00"), _bet_message(1, "b1", t0 + dt.timedelta(days=3), "2.00")],
+        [_bet_message(2, "within", t0 + dt.timedelta(days=3) - dt.timedelta(hours=2), "4.00"), _bet_message(3, "too_late", t0, "8.00")],
+    ]
+    result = ResultTable(f"{base}/result", ["window_start"])
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, f"b{i}"))
+        for f in os.listdir(os.path.join(feed, f"b{i}")):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(feed, f"b{i}", f), os.path.join(source, f"m{i}.parquet"))
+        stream = read_topics(spark, source, max_files_per_trigger=1)
+        Q.run_until_idle(Q.start_windowed_revenue(stream, result, f"{base}/cp"))
+    got = {r.window_start: (r.bets, r.wagered) for r in result.read(spark).collect()}
+
+    def hour(t):
+        return t.replace(minute=0, second=0, microsecond=0)
+
+    assert got[hour(t0)] == (1, D("1.00"))
+    assert got[hour(t0 + dt.timedelta(days=3))] == (1, D("2.00"))
+    assert got[hour(t0 + dt.timedelta(days=3) - dt.timedelta(hours=2))] == (1, D("4.00"))
