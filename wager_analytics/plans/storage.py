@@ -52,10 +52,12 @@ def infer_json_schema(spark: SparkSession, root: str, landing_dir: str | None =
 
 
 def export_bet_wire_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each bet as its wire-form JSON line."""
     return _export(open_tables(spark, root).bets)
 
 
 def publish_dataset(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the six entity tables as wire-form JSON Lines folders; rows written per entity."""
     return jsonl.publish_dataset(spark, open_tables(spark, root).entity_tables(), target or work_dir(spark, "published"))
 
 
@@ -70,6 +72,7 @@ def append_bet_batch(spark: SparkSession, root: str, table_dir: str | None = Non
 
 
 def write_partitioned_facts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store bets, sessions and transactions partitioned by UTC event date; rows per partition."""
     return layout.write_partitioned_facts(spark, open_tables(spark, root).entity_tables(), target or work_dir(spark, "facts"))
 
 
@@ -107,8 +110,10 @@ def run_sql_over_views(spark: SparkSession, root: str, text: str | None = None)
 
 
 def table_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and first ten column names of each entity table."""
     return catalog.table_summary(open_tables(spark, root).entity_tables())
 
 
 def sample_records(spark: SparkSession, root: str) -> DataFrame:
+    """The first five bets by bet id."""
     return catalog.sample_records(open_tables(spark, root).bets)

@@ -83,12 +83,14 @@ def publish_record_stream(spark: SparkSession, root: str, sink: str | None = Non
 
 
 def consume_wagering_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Consume every stored message as a stream: route, record id and error per message, unusable ones quarantined, running counts per topic."""
     base = work_dir(spark, "consumer")
     Q.run_until_idle(Q.start_consumer(_messages_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
     return Q.consumer_outcomes(spark, f"{base}/out")
 
 
 def topic_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running count of messages per topic and in total (null topic), kept as checkpointed state."""
     base = work_dir(spark, "topic_counts")
     result = ResultTable(f"{base}/result", ["topic"], complete=True)
     Q.run_until_idle(Q.start_topic_counts(_messages_stream(spark, root), result, f"{base}/checkpoint"))
@@ -96,6 +98,7 @@ def topic_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consume_bounded(spark: SparkSession, root: str, max_messages: int | None = 1000) -> DataFrame:
+    """Consume at most ``max_messages`` messages unchanged, then stop."""
     base = work_dir(spark, "bounded")
     Q.run_until_idle(
         Q.start_bounded(_messages_stream(spark, root), f"{base}/out", f"{base}/checkpoint", max_messages)
@@ -104,6 +107,7 @@ def consume_bounded(spark: SparkSession, root: str, max_messages: int | None = 1
 
 
 def windowed_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Bets, stake, payout and house revenue per event-time hour of the bet stream."""
     base = work_dir(spark, "windowed_revenue")
     result = ResultTable(f"{base}/result", ["window_start"])
     Q.run_until_idle(Q.start_windowed_revenue(_messages_stream(spark, root), result, f"{base}/checkpoint"))
@@ -111,6 +115,7 @@ def windowed_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def windowed_distinct_bettors(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct bettors per event-time hour of the bet stream."""
     base = work_dir(spark, "distinct_bettors")
     result = ResultTable(f"{base}/result", ["window_start"])
     Q.run_until_idle(Q.start_distinct_bettors(_messages_stream(spark, root), result, f"{base}/checkpoint"))
@@ -118,6 +123,7 @@ def windowed_distinct_bettors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_player_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per-player running totals of streamed bets, each bet id once, surviving restarts."""
     base = work_dir(spark, "player_totals")
     result = ResultTable(f"{base}/result", ["player_id"])
     Q.run_until_idle(Q.start_player_totals(_messages_stream(spark, root), result, f"{base}/checkpoint"))
@@ -125,6 +131,7 @@ def running_player_totals_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Land streamed bets in the date-partitioned bets layout, one row per bet id."""
     base = work_dir(spark, "ingest")
     table = f"{base}/bets"
     Q.run_until_idle(Q.start_bet_ingest(_messages_stream(spark, root), table, f"{base}/checkpoint"))
@@ -132,6 +139,7 @@ def ingest_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def burst_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Players with at least five failed logins within a sliding five-minute window."""
     base = work_dir(spark, "burst_alerts")
     result = ResultTable(f"{base}/result", ["player_id", "window_start"])
     Q.run_until_idle(Q.start_burst_alerts(_events_stream(spark, root), result, f"{base}/checkpoint"))
@@ -142,6 +150,7 @@ def burst_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sessionize_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of each player's activity separated by idle gaps of 30 minutes or more."""
     base = work_dir(spark, "sessionize")
     result = ResultTable(f"{base}/result", ["player_id", "run_start"], complete=True)
     Q.run_until_idle(Q.start_sessionize(_events_stream(spark, root), result, f"{base}/checkpoint"))
