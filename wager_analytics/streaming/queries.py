@@ -261,6 +261,9 @@ def start_sessionize(
     by ``delay``; complete mode rewrites every run each batch, which is what a
     finite replay needs to see its last runs.
     """
+    # Merge each partition's events into runs before the shuffle, so a player with a
+    # very large share of the events sends runs, not events, to the state store.
+    events.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     active = events.where(F.col("player_id").isNotNull())
     runs = (
         active.withWatermark("event_timestamp", delay)
