@@ -67,14 +67,19 @@ def check_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, root: str, quality_dir: str | None = None) -> DataFrame:
-    """Run every check, write each check's offending rows to ``<quality_dir>/<check>/``,
-    and return the scorecard counted from the written rows."""
+    """Run every check, write the offending rows of all checks in one job to
+    ``<quality_dir>/check=<name>/``, and return the scorecard counted from the written
+    rows."""
+    from pyspark.sql import functions as F
+
     out = quality_dir or work_dir(spark, "quality")
     checks = quality.quality_checks(open_tables(spark, root).entity_tables())
-    for name, df in checks.items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}")
-    written = reduce(DataFrame.unionByName, [spark.read.parquet(f"{out}/{name}") for name in checks])
-    return quality.quality_scorecard(written)
+    offences = reduce(
+        DataFrame.unionByName,
+        [df.select("entity", "id", "rule", F.lit(name).alias("check")) for name, df in checks.items()],
+    )
+    offences.write.mode("errorifexists").partitionBy("check").parquet(out)
+    return quality.quality_scorecard(spark.read.parquet(out))
 
 
 # ---------------------------------------------------------------------- insights

@@ -192,7 +192,7 @@ def player_churn_model(spark: SparkSession, root: str, horizon_days: int = 30, c
         stages=[
             VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="_features", labelCol="lapsed", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="_features", labelCol="lapsed", maxIter=25, regParam=0.01),
         ]
     ).fit(labelled.where(F.col("split") == "train"))
     scored = model.transform(labelled)
