@@ -154,3 +154,19 @@ def test_table_summary_and_samples(spark, root):
     assert sample == sorted(r.bet_id for r in t.bets.select("bet_id").collect())[:5]
     got = C.run_sql(spark, t.entity_tables(), "SELECT count(*) AS n FROM bets").first().n
     assert got == t.bets.count()
+
+
+def test_external_tables_over_partitioned_parquet(spark, small_root):
+    t = open_tables(spark, small_root)
+    base = scratch()
+    tables = t.entity_tables()
+    Y.write_partitioned_facts(spark, tables, base)
+    for table, folder in J.PUBLISHED_FOLDERS.items():
+        if folder not in Y.PARTITIONED_FACTS:
+            tables[table].write.parquet(os.path.join(base, folder))
+    C.create_external_tables(spark, "wager_parquet", base, fmt="parquet", database_location=os.path.join(base, "_db"), partitioned=True)
+    counts = {r.table_name: r.row_count for r in C.table_row_counts(spark, "wager_parquet").collect()}
+    assert counts == {folder: tables[table].count() for table, folder in J.PUBLISHED_FOLDERS.items()}
+    march = spark.table("wager_parquet.bets").where("bet_date BETWEEN '2026-03-01' AND '2026-03-31'")
+    assert "PartitionFilters" in march._jdf.queryExecution().executedPlan().toString()
+    assert march.count() == t.bets.where(F.to_date("bet_timestamp").between("2026-03-01", "2026-03-31")).count()
