@@ -170,3 +170,17 @@ def test_external_tables_over_partitioned_parquet(spark, small_root):
     march = spark.table("wager_parquet.bets").where("bet_date BETWEEN '2026-03-01' AND '2026-03-31'")
     assert "PartitionFilters" in march._jdf.queryExecution().executedPlan().toString()
     assert march.count() == t.bets.where(F.to_date("bet_timestamp").between("2026-03-01", "2026-03-31")).count()
+
+
+def test_every_entity_has_a_wire_form(spark, small_root):
+    from wager_analytics.functions.wire import to_wire
+    from wager_analytics.schemas import entity
+
+    t = open_tables(spark, small_root)
+    for table, df in t.entity_tables().items():
+        ent = entity(table)
+        rows = to_wire(df, table).collect()
+        assert len(rows) == df.count()
+        for r in rows[:50]:
+            obj = json.loads(r.line)
+            assert set(obj) == set(ent.columns) and obj[ent.key] == r[ent.key]

@@ -64,6 +64,12 @@ def wire_line(df: DataFrame, ent: Entity | str, zero_as_null: bool = False) -> C
     return F.to_json(wire_struct(df, ent, zero_as_null), {"ignoreNullFields": "false"})
 
 
+def to_wire(df: DataFrame, ent: Entity | str, zero_as_null: bool = False) -> DataFrame:
+    """Each record of an entity table as its key and wire-form JSON line."""
+    e = entity(ent) if isinstance(ent, str) else ent
+    return df.select(e.key, wire_line(df, e, zero_as_null).alias("line"))
+
+
 def export_bet_wire_lines(bets: DataFrame, zero_as_null: bool = False) -> DataFrame:
     """Each bet (repeated rows included) as its wire-form JSON line."""
-    return bets.select("bet_id", wire_line(bets, "bets", zero_as_null).alias("line"))
+    return to_wire(bets, "bets", zero_as_null)
