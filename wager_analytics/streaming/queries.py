@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wager_analytics.functions.money import cents
 from wager_analytics.schemas import MONEY
 from wager_analytics.streaming.io import ResultTable, path_exists
-from wager_analytics.streaming.messages import bet_payloads, consume_messages
+from wager_analytics.functions.rows import keep_rows
+from wager_analytics.streaming.messages import bet_payloads, consume_messages, with_envelope
 
 
 def run_until_idle(query: StreamingQuery) -> StreamingQuery:
@@ -92,8 +93,10 @@ def start_consumer(
         batch.persist()
         decoded = consume_messages(batch)
         outcomes.write_batch(decoded, batch_id)
-        bad = decoded.where(F.col("error").isNotNull()).join(
-            batch.select("topic", "partition", "offset", "key", "value"), ["topic", "partition", "offset"]
+        bad = keep_rows(
+            with_envelope(batch),
+            F.col("error").isNotNull(),
+            [F.col(c) for c in ("topic", "partition", "offset", "route", "key", "value", "error")],
         )
         quarantine.write_batch(bad, batch_id)
         counts.write_batch(batch.groupBy("topic").agg(F.count(F.lit(1)).alias("messages")), batch_id)
