@@ -413,3 +413,13 @@ def test_watermark_keeps_late_rows_within_delay(spark):
     assert got[hour(t0)] == (1, D("1.00"))
     assert got[hour(t0 + dt.timedelta(days=3))] == (1, D("2.00"))
     assert got[hour(t0 + dt.timedelta(days=3) - dt.timedelta(hours=2))] == (1, D("4.00"))
+
+
+def test_result_table_compaction_keeps_the_answer(spark, small_root, chunks):
+    base = tempfile.mkdtemp(prefix="compact-")
+    result = ResultTable(f"{base}/result", ["player_id"])
+    replay(spark, chunks[1], lambda s: Q.start_player_totals(s, result, f"{base}/cp"), 2)
+    before = Counter(map(tuple, result.read(spark).collect()))
+    result.compact(spark)
+    assert Counter(map(tuple, result.read(spark).collect())) == before
+    assert result._attempts(spark) == []

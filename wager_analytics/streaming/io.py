@@ -183,6 +183,9 @@ class ResultTable:
     a failure writes a new attempt instead of removing the old one; every complete
     attempt of a batch holds the same rows (a replay reads the same offsets), and the
     reader takes one complete attempt per batch, so partial attempts are ignored.
+    ``compact`` writes a snapshot of the current rows, after which reads start from the
+    snapshot, so a long-running query's reads do not grow with its number of batches.
+    The per-batch reading (``read_all``) is for logs whose every batch counts.
     """
 
     def __init__(self, path: str, keys: list[str], complete: bool = False):
@@ -195,34 +198,71 @@ class ResultTable:
 
         batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
-    def _attempts(self, spark: SparkSession) -> list[str]:
-        """One complete attempt folder per batch (the first in name order)."""
+    def _complete_attempts(self, spark: SparkSession, folder) -> list:
         jvm = spark.sparkContext._jvm
+        _, fs = _hadoop_path(spark, self.path)
+        return sorted(
+            (
+                a.getPath()
+                for a in fs.listStatus(folder)
+                if a.getPath().getName().startswith("attempt=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+            ),
+            key=lambda q: q.getName(),
+        )
+
+    def _latest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
+        """The newest complete snapshot: (batch id it covers, its folder)."""
         root, fs = _hadoop_path(spark, self.path)
+        best = None
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("snapshot_batch="):
+                done = self._complete_attempts(spark, st.getPath())
+                batch = int(name.split("=", 1)[1])
+                if done and (best is None or batch > best[0]):
+                    best = (batch, done[0].toString())
+        return best
+
+    def _attempts(self, spark: SparkSession) -> list[str]:
+        """One complete attempt folder per batch after the newest snapshot."""
+        root, fs = _hadoop_path(spark, self.path)
+        snapshot = self._latest_snapshot(spark)
+        after = snapshot[0] if snapshot else -1
         chosen = []
         for batch in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
-            if not batch.getPath().getName().startswith("batch_id="):
+            name = batch.getPath().getName()
+            if not name.startswith("batch_id=") or int(name.split("=", 1)[1]) <= after:
                 continue
-            complete = [
-                a.getPath()
-                for a in fs.listStatus(batch.getPath())
-                if a.getPath().getName().startswith("attempt=")
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-            ]
+            complete = self._complete_attempts(spark, batch.getPath())
             if complete:
-                chosen.append(sorted(complete, key=lambda q: q.getName())[0].toString())
+                chosen.append(complete[0].toString())
         return chosen
 
+    def _frames(self, spark: SparkSession) -> DataFrame | None:
+        snapshot = self._latest_snapshot(spark)
+        attempts = self._attempts(spark)
+        parts = []
+        if snapshot is not None:
+            parts.append(spark.read.parquet(snapshot[1]).withColumn("_b", F.lit(snapshot[0]).cast("int")))
+        if attempts:
+            batches = spark.read.option("basePath", self.path).parquet(*attempts).drop("attempt")
+            parts.append(batches.withColumnRenamed("batch_id", "_b"))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def read(self, spark: SparkSession) -> DataFrame | None:
         """The table as of the last batch: the latest row per key (or, for a query in
         complete mode, the last batch's rows).  None before the first batch."""
         if not path_exists(spark, self.path):
             return None
-        attempts = self._attempts(spark)
-        if not attempts:
+        df = self._frames(spark)
+        if df is None:
             return None
-        df = spark.read.option("basePath", self.path).parquet(*attempts).drop("attempt")
-        df = df.withColumnRenamed("batch_id", "_b")
         if self.complete:
             last = df.agg(F.max("_b").alias("_last"))
             return df.join(last, df._b == last._last, "left_semi").drop("_b")
@@ -237,3 +277,16 @@ class ResultTable:
         if not attempts:
             return None
         return spark.read.option("basePath", self.path).parquet(*attempts).drop("attempt")
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current table as a snapshot covering every batch so far, so later
+        reads start from it instead of replaying each batch.  Nothing is removed; a
+        failed compaction leaves no complete snapshot and readers ignore it."""
+        import uuid
+
+        attempts = self._attempts(spark)
+        if not attempts:
+            return
+        last = max(int(a.split("batch_id=", 1)[1].split("/", 1)[0]) for a in attempts)
+        current = self.read(spark)
+        current.write.mode("errorifexists").parquet(f"{self.path}/snapshot_batch={last}/attempt={uuid.uuid4().hex}")
