@@ -423,3 +423,13 @@ def test_result_table_compaction_keeps_the_answer(spark, small_root, chunks):
     result.compact(spark)
     assert Counter(map(tuple, result.read(spark).collect())) == before
     assert result._attempts(spark) == []
+
+
+def test_result_table_compacts_on_schedule(spark, small_root, chunks):
+    base = tempfile.mkdtemp(prefix="scheduled-")
+    result = ResultTable(f"{base}/result", ["window_start"], compact_every=2)
+    replay(spark, chunks[1], lambda s: Q.start_windowed_revenue(s, result, f"{base}/cp"), 2)
+    assert result._latest_snapshot(spark) is not None
+    plain = ResultTable(f"{base}/plain", ["window_start"], compact_every=None)
+    replay(spark, chunks[1], lambda s: Q.start_windowed_revenue(s, plain, f"{base}/cp2"), 2)
+    assert Counter(map(tuple, result.read(spark).collect())) == Counter(map(tuple, plain.read(spark).collect()))

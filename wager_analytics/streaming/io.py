@@ -188,15 +188,20 @@ class ResultTable:
     The per-batch reading (``read_all``) is for logs whose every batch counts.
     """
 
-    def __init__(self, path: str, keys: list[str], complete: bool = False):
+    def __init__(self, path: str, keys: list[str], complete: bool = False, compact_every: int | None = 100):
         self.path = path.rstrip("/")
         self.keys = keys
         self.complete = complete
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's rows as a new attempt, compacting every
+        ``compact_every`` batches (tables read by key only)."""
         import uuid
 
         batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        if self.compact_every and self.keys and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession)
 
     def _complete_attempts(self, spark: SparkSession, folder) -> list:
         jvm = spark.sparkContext._jvm

@@ -85,9 +85,10 @@ def start_consumer(
     only after all three are written, so the running counts (the sum over batches)
     never lose or repeat a message.
     """
-    outcomes = ResultTable(f"{out_dir}/messages", ["topic", "partition", "offset"])
-    quarantine = ResultTable(f"{out_dir}/quarantine", ["topic", "partition", "offset"])
-    counts = ResultTable(f"{out_dir}/counts", ["topic"])
+    # These three are logs in which every batch counts, so they are never compacted.
+    outcomes = ResultTable(f"{out_dir}/messages", [], compact_every=None)
+    quarantine = ResultTable(f"{out_dir}/quarantine", [], compact_every=None)
+    counts = ResultTable(f"{out_dir}/counts", [], compact_every=None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -107,17 +108,17 @@ def start_consumer(
 
 def consumer_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Route, record id and error of every consumed message."""
-    return ResultTable(f"{out_dir}/messages", []).read_all(spark).drop("batch_id")
+    return ResultTable(f"{out_dir}/messages", [], compact_every=None).read_all(spark).drop("batch_id")
 
 
 def consumer_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The unusable messages with their raw key, value and error."""
-    return ResultTable(f"{out_dir}/quarantine", []).read_all(spark).drop("batch_id")
+    return ResultTable(f"{out_dir}/quarantine", [], compact_every=None).read_all(spark).drop("batch_id")
 
 
 def consumer_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Messages per topic over all committed batches, plus a total row (null topic)."""
-    per_batch = ResultTable(f"{out_dir}/counts", ["topic"]).read_all(spark)
+    per_batch = ResultTable(f"{out_dir}/counts", [], compact_every=None).read_all(spark)
     per_topic = per_batch.groupBy("topic").agg(F.sum("messages").cast("bigint").alias("messages"))
     return per_topic.rollup("topic").agg(F.sum("messages").cast("bigint").alias("messages"))
 
