@@ -189,17 +189,31 @@ def _offences(df: DataFrame, entity_name: str, id_col: str, rule) -> DataFrame:
     )
 
 
-def _missing_references(child: DataFrame, id_col: str, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Child ids whose non-null ``column`` is absent from ``parent_keys``.
-
-    The child's distinct reference values are found first (a partial aggregate, so a
-    value carried by a third of all rows costs one row per task), anti-joined with the
-    parent keys, and only the few missing values are joined back to the child rows,
-    which adaptive execution turns into a broadcast when they are small.
+def _missing_references(child: DataFrame, id_col: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """``(id, column)`` of child rows whose non-null reference in ``column`` is absent
+    from that column's parent keys (``parents`` maps column -> one-column key frame).
+
+    One pass over the child yields its (column, value) pairs; their distinct values (a
+    partial aggregate, so a value carried by a third of all rows costs one row per
+    task) are anti-joined with each parent, and only the few missing values are joined
+    back to the child's pairs, which adaptive execution turns into a broadcast when
+    they are small.
     """
-    refs = child.select(id_col, column).where(F.col(column).isNotNull())
-    missing = refs.select(column).distinct().join(parent_keys, column, "left_anti")
-    return refs.join(missing, column, "left_semi")
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("ref"), F.col(c).cast("string").alias("value")) for c in parents])
+    )
+    refs = child.select(F.col(id_col).alias("id"), pairs.alias("_p")).select("id", "_p.ref", "_p.value").where(
+        F.col("value").isNotNull()
+    )
+    values = refs.select("ref", "value").distinct()
+    missing = reduce(
+        DataFrame.unionByName,
+        [
+            values.where(F.col("ref") == c).join(keys.select(F.col(keys.columns[0]).alias("value")), "value", "left_anti")
+            for c, keys in parents.items()
+        ],
+    )
+    return refs.join(missing, ["ref", "value"], "left_semi").select("id", "ref")
 
 
 def check_references(tables: dict[str, DataFrame]) -> DataFrame:
@@ -215,14 +229,17 @@ def check_references(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table in ("bets", "game_sessions", "wallet_transactions", "activity_events"):
         ent = entity(table)
-        child = tables[table]
+        keys = {}
         for column, parent_entity in ent.references.items():
             parent_table, parent_key = parents[parent_entity]
-            keys = tables[parent_table].select(F.col(parent_key).alias(column))
-            if parent_table == "games":
-                keys = bounded_broadcast(keys)
-            missing = _missing_references(child, ent.key, column, keys)
-            parts.append(_offences(missing, table, ent.key, f"{column}_missing"))
+            k = tables[parent_table].select(F.col(parent_key).alias(column))
+            keys[column] = bounded_broadcast(k) if parent_table == "games" else k
+        missing = _missing_references(tables[table], ent.key, keys)
+        parts.append(
+            missing.select(
+                F.lit(table).alias("entity"), "id", F.concat(F.col("ref"), F.lit("_missing")).alias("rule")
+            )
+        )
     bets = tables["bets"].select("bet_id", "session_id", "player_id")
     owners = tables["game_sessions"].select("session_id", F.col("player_id").alias("_owner"))
     # Distinct (session, player) pairs meet the sessions first; only foreign pairs are
