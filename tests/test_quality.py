@@ -23,6 +23,8 @@ CASES = [
     (lambda t: Q.check_payouts(t.bets), Q.CHECK_PAYOUTS_SQL, "check_payouts"),
     (lambda t: Q.check_currency(t.players, t.bets, t.transactions), Q.CHECK_CURRENCY_SQL, "check_currency"),
     (lambda t: Q.check_timestamps(t.bets, t.sessions), Q.CHECK_TIMESTAMPS_SQL, "check_timestamps"),
+    (lambda t: Q.check_fields(t.entity_tables()), Q.CHECK_FIELDS_SQL, "check_fields"),
+    (lambda t: Q.check_domains(t.entity_tables()), Q.CHECK_DOMAINS_SQL, "check_domains"),
 ]
 
 

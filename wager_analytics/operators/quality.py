@@ -501,6 +501,31 @@ def check_fields(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def _fields_sql() -> str:
+    extra = {
+        "games": [("max_bet <= min_bet", "bad_limits")],
+        "game_sessions": [("games_played > total_bets", "games_over_bets")],
+        "bets": [("bet_amount <= 0", "non_positive_amount")],
+        "wallet_transactions": [("amount <= 0", "non_positive_amount")],
+    }
+    parts = []
+    for table, required in REQUIRED_COLUMNS.items():
+        key = entity(table).key
+        rules = [(f"{c} IS NULL", f"missing_{c}") for c in required] + extra.get(table, [])
+        for cond, rule in rules:
+            parts.append(f"SELECT '{table}' AS entity, {key} AS id, '{rule}' AS rule FROM {table} WHERE {cond}")
+        group = f"{key}, updated_at" if table == "wallet_transactions" else key
+        parts.append(
+            f"SELECT '{table}', {key}, 'duplicate_key' FROM {table} WHERE {key} IS NOT NULL "
+            f"GROUP BY {group} HAVING count(*) > 1"
+        )
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+# The same rules as ``check_fields``, stated in SQL over tables of the same names.
+CHECK_FIELDS_SQL = _fields_sql()
+
+
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-null values outside their documented domain, compared exactly.
 
@@ -525,6 +550,23 @@ def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def _domains_sql() -> str:
+    parts = []
+    for table, columns in DOMAINS.items():
+        key = entity(table).key
+        for column, allowed in columns.items():
+            values = ", ".join(f"'{v}'" for v in allowed)
+            parts.append(
+                f"SELECT '{table}' AS entity, {key} AS id, '{column}' AS \"column\", CAST({column} AS VARCHAR) AS bad_value "
+                f"FROM {table} WHERE {column} IS NOT NULL AND {column} NOT IN ({values})"
+            )
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+# The same domains as ``check_domains``, stated in SQL over tables of the same names.
+CHECK_DOMAINS_SQL = _domains_sql()
+
+
 def check_timestamps(bets: DataFrame, sessions: DataFrame) -> DataFrame:
     """Bets placed outside their session's interval, or settled before placed."""
     spans = sessions.select("session_id", "session_start", "session_end")
