@@ -184,3 +184,15 @@ def test_every_entity_has_a_wire_form(spark, small_root):
         for r in rows[:50]:
             obj = json.loads(r.line)
             assert set(obj) == set(ent.columns) and obj[ent.key] == r[ent.key]
+
+
+def test_samples_and_date_range_match_sql(spark, root):
+    from compare import assert_same
+    from conftest import duck_connect
+
+    t = open_tables(spark, root)
+    con = duck_connect(root)
+    assert_same(C.sample_records(t.bets), con, C.SAMPLE_RECORDS_SQL, ordered=True)
+    base = scratch()
+    Y.write_partitioned(t.bets, base, "bets")
+    assert_same(Y.read_bet_date_range(spark, base), con, Y.READ_BET_DATE_RANGE_SQL)

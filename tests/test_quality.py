@@ -25,6 +25,7 @@ CASES = [
     (lambda t: Q.check_timestamps(t.bets, t.sessions), Q.CHECK_TIMESTAMPS_SQL, "check_timestamps"),
     (lambda t: Q.check_fields(t.entity_tables()), Q.CHECK_FIELDS_SQL, "check_fields"),
     (lambda t: Q.check_domains(t.entity_tables()), Q.CHECK_DOMAINS_SQL, "check_domains"),
+    (lambda t: Q.session_total_mismatches(t.sessions, t.bets), Q.SESSION_TOTAL_MISMATCHES_SQL, "session_total_mismatches"),
 ]
 
 

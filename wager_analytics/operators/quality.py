@@ -178,6 +178,24 @@ def session_total_mismatches(sessions: DataFrame, bets: DataFrame) -> DataFrame:
     )
 
 
+SESSION_TOTAL_MISMATCHES_SQL = """
+WITH b AS (SELECT DISTINCT ON (bet_id) * FROM bets),
+t AS (SELECT session_id, count(*) AS n, sum(bet_amount) AS w,
+             sum(coalesce(round(payout_amount, 2), 0)) AS p FROM b GROUP BY session_id),
+r AS (SELECT s.session_id, s.total_bets::DECIMAL(18,2) AS sb, s.total_wagered AS sw, s.total_won AS sp,
+             coalesce(t.n, 0)::DECIMAL(18,2) AS rb, coalesce(t.w, 0)::DECIMAL(18,2) AS rw,
+             coalesce(t.p, 0)::DECIMAL(18,2) AS rp
+      FROM game_sessions s LEFT JOIN t ON s.session_id = t.session_id
+      WHERE s.session_status IS DISTINCT FROM 'active')
+SELECT session_id, 'total_bets' AS field, sb AS stored, rb AS recomputed, (sb - rb)::DECIMAL(18,2) AS difference
+FROM r WHERE sb IS DISTINCT FROM rb
+UNION ALL
+SELECT session_id, 'total_wagered', sw, rw, (sw - rw)::DECIMAL(18,2) FROM r WHERE sw IS DISTINCT FROM rw
+UNION ALL
+SELECT session_id, 'total_won', sp, rp, (sp - rp)::DECIMAL(18,2) FROM r WHERE sp IS DISTINCT FROM rp
+"""
+
+
 # --------------------------------------------------------------------------- checks
 
 

@@ -107,3 +107,8 @@ def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
 def sample_records(bets: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` bets by bet id; a top-k, so no full sort is needed."""
     return bets.select("bet_id", "player_id", "game_id", "bet_amount", "bet_status").orderBy("bet_id").limit(n)
+
+
+SAMPLE_RECORDS_SQL = """
+SELECT bet_id, player_id, game_id, bet_amount, bet_status FROM bets ORDER BY bet_id LIMIT 5
+"""

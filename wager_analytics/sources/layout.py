@@ -117,3 +117,10 @@ def read_partitioned(spark: SparkSession, root: str, entity_name: str, start=Non
 def read_bet_date_range(spark: SparkSession, root: str, start="2026-03-01", end="2026-03-31") -> DataFrame:
     """Bets of an inclusive date range, reading only the partitions in the range."""
     return read_partitioned(spark, root, "bets", start, end).select("bet_id", "bet_date", "player_id", "bet_amount")
+
+
+READ_BET_DATE_RANGE_SQL = """
+SELECT bet_id, CAST(timezone('UTC', bet_timestamp) AS DATE) AS bet_date, player_id, bet_amount
+FROM bets
+WHERE CAST(timezone('UTC', bet_timestamp) AS DATE) BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'
+"""
