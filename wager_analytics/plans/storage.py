@@ -32,11 +32,12 @@ def load_player_lines(spark: SparkSession, root: str, quarantine_dir: str | None
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Write every rejected landing line with its reason to the quarantine folder and
-    return the quarantined rows as written."""
+    """Write every rejected landing line with its reason and text to the quarantine
+    folder and return the quarantined lines' ids, files and reasons as written."""
     out = quarantine_dir or work_dir(spark, "quarantine/all")
-    landing.quarantine_bad_lines(open_tables(spark, root).raw_records).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    rejected = landing.quarantine_bad_lines(open_tables(spark, root).raw_records, with_line=True)
+    rejected.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select("line_id", "source_file", "reason")
 
 
 def infer_json_schema(spark: SparkSession, root: str, landing_dir: str | None = None) -> DataFrame:
