@@ -3,60 +3,45 @@
 All wagering times are UTC, so calendar dates (``bet_date``, weeks, months) must be
 derived in UTC whatever zone the cluster defaults to.  Jobs that persist state
 (stream checkpoints, quarantine and quality folders, published copies, lineage cuts)
-write under the cluster's shared ``spark.checkpoint.dir``; a machine-local fallback is
-only taken in local mode, where driver and executors share one disk.
+write under the folder in ``spark.checkpoint.dir``, which driver and executors share.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_WORK_DIRS: dict[int, str] = {}
+PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job assumes: UTC session time and adaptive execution."""
+    """Pin the settings every job assumes: UTC session time, adaptive execution, and
+    Python workers that find this package where the driver has it."""
     conf = spark.conf
     if conf.get("spark.sql.session.timeZone", None) != "UTC":
         conf.set("spark.sql.session.timeZone", "UTC")
     if conf.get("spark.sql.adaptive.enabled", "true") != "true":
         conf.set("spark.sql.adaptive.enabled", "true")
+    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_PARENT)
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent and the session runs in local mode, a fresh temporary
-    folder is created and registered once per session; on a cluster the setting is
-    mandatory, because a machine-local folder would not survive an executor loss.
+    Without that setting it is a new folder under the user's home on Hadoop's default file
+    system, which all executors reach.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        # Spark appends a per-application sub folder; keep using it.
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            files = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+            configured = f"{files.getHomeDirectory()}/.wager-analytics/{uuid.uuid4().hex}"
         sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS or object store) so checkpoints and job state survive executor loss"
-        )
-    key = id(sc)
-    if key not in _LOCAL_WORK_DIRS:
-        _LOCAL_WORK_DIRS[key] = tempfile.mkdtemp(prefix="wager-analytics-")
-        sc.setCheckpointDir(os.path.join(_LOCAL_WORK_DIRS[key], "checkpoints"))
+    # Spark adds a folder for each application; everything stays in it.
     return sc.getCheckpointDir()
 
 
