@@ -15,6 +15,7 @@ it needs.
 
 from __future__ import annotations
 
+import string
 import struct
 import uuid
 from collections.abc import Iterator
@@ -38,8 +39,9 @@ ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 FOOTER = struct.Struct("<IBI")
 HEADER = struct.Struct("<II")
 CHECKSUMS = 0x80
-MAX_CACHED_WORDS = 1_500_000
-DOCUMENTS_PER_FILE = 50_000
+MAX_CACHED_WORDS = 800_000
+ROWS_AT_ONCE = 1000
+DOCUMENTS_PER_FILE = 20_000
 
 
 def _checksum(data: bytes) -> int:
@@ -100,9 +102,12 @@ class TokenFileReader:
 
 
 class WordEncoder(dict):
-    """Ids of texts by a tokenizer that treats every word between spaces alone.
+    """Ids of texts by a tokenizer that drops white space and ends every word with a token
+    of its own.
 
-    Words seen before are looked up; new ones are encoded together, each once.
+    Words seen before are looked up.  A new word is taken apart into letters and the marks
+    after them, which the tokenizer also keeps apart; new runs of letters are encoded
+    many at a time and told apart by their last tokens.
     """
 
     def __init__(self, path: str):
@@ -110,16 +115,51 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        known = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.ends_word[[i for token, i in known.items() if token.endswith("</w>")]] = True
         self[""] = b""
 
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_letters(self, stems: list[str]) -> None:
+        ids = np.concatenate(self._encoded([" ".join(stems)]))
+        cuts = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(cuts) != len(stems):  # a letter that the tokenizer takes for something else
+            self.update(zip(stems, (e.tobytes() for e in self._encoded(stems))))
+            return
+        packed, starts = ids.tobytes(), [0, *(4 * cuts).tolist()]
+        self.update((stem, packed[i:j]) for stem, i, j in zip(stems, starts, starts[1:]))
+
+    def _learn(self, words: set[str]) -> None:
+        parts, stems, others = {}, set(), set()
+        for word in words:
+            stem = word.rstrip(string.punctuation)
+            if stem.isalpha():
+                marks = word[len(stem) :]
+                stem = stem.lower() if stem.isascii() else stem
+                parts[word] = stem, marks
+                stems.add(stem)
+                others.add(marks)
+            else:
+                others.add(word)
+        new = [stem for stem in stems if stem not in self]
+        for start in range(0, len(new), 500):
+            self._learn_letters(new[start : start + 500])
+        new = [word for word in others if word not in self]
+        for start in range(0, len(new), 5000):
+            some = new[start : start + 5000]
+            self.update(zip(some, (e.tobytes() for e in self._encoded(some))))
+        for word, (stem, marks) in parts.items():
+            self[word] = self[stem] + self[marks]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self})
-        if len(self) + len(new) > MAX_CACHED_WORDS:
+        if len(self) > MAX_CACHED_WORDS:
             self.clear()
-            new = list({word for words in split for word in words})
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+            self[""] = b""
+        self._learn({word for words in split for word in words if word not in self})
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
@@ -155,7 +195,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(tokenizer_path), struct.pack("<I", end_id)
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             file = np.searchsorted(np.array(bounds, "<i8"), batch.column(0).to_numpy(), side="right")
             ids = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
