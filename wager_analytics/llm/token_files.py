@@ -136,7 +136,7 @@ class WordEncoder(dict):
         parts, stems, others = {}, set(), set()
         for word in words:
             stem = word.rstrip(string.punctuation)
-            if stem.isalpha():
+            if stem.lower().isalpha():  # not so for a letter that becomes a letter and an accent
                 marks = word[len(stem) :]
                 stem = stem.lower() if stem.isascii() else stem
                 parts[word] = stem, marks
