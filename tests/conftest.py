@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, DuckDB views over the same Parquet tables.
+"""Shared fixtures: one local Spark session and the dataset roots.
 
 The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the
 ``TEST_DATA_DIR`` environment variable.
@@ -12,25 +12,11 @@ import time
 
 import pytest
 
+from datasets import data_dir
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-ENTITY_TABLES = [
-    "players",
-    "games",
-    "game_sessions",
-    "bets",
-    "wallet_transactions",
-    "activity_events",
-    "stream_messages",
-    "raw_records",
-]
-
-
-def data_dir(name: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -62,15 +48,3 @@ def root(request):
 @pytest.fixture(scope="session")
 def small_root():
     return data_dir("sf0.001")
-
-
-def duck_connect(root: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in ENTITY_TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import duck_connect
+from datasets import duck_connect
 from wager_analytics.operators import insights as I
 from wager_analytics.operators import risk as K
 from wager_analytics.sources.tables import open_tables

@@ -188,7 +188,7 @@ def test_every_entity_has_a_wire_form(spark, small_root):
 
 def test_samples_and_date_range_match_sql(spark, root):
     from compare import assert_same
-    from conftest import duck_connect
+    from datasets import duck_connect
 
     t = open_tables(spark, root)
     con = duck_connect(root)

@@ -6,7 +6,7 @@ import json
 import re
 from collections import Counter
 
-from conftest import data_dir
+from datasets import data_dir
 from wager_analytics.operators import derive as V
 from wager_analytics.operators import quality as Q
 from wager_analytics.plans import checks, runs

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from compare import assert_same
-from conftest import duck_connect
+from datasets import duck_connect
 from wager_analytics.operators import quality as Q
 from wager_analytics.schemas import BETS, TRANSACTIONS
 from wager_analytics.sources.tables import open_tables

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from conftest import duck_connect
+from datasets import duck_connect
 from wager_analytics.operators import reports as R
 from wager_analytics.sources.tables import open_tables
 
