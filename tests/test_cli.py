@@ -1,4 +1,4 @@
-"""The command line: job listing, a job run written to a folder, SQL, generation."""
+"""The command line: job listing, a job run written to a folder, and SQL."""
 
 from __future__ import annotations
 
@@ -13,13 +13,9 @@ def test_every_job_is_listed():
     assert {"top_games_by_revenue", "check_references", "windowed_revenue", "publish_dataset"} <= names
 
 
-def test_run_sql_and_generate(spark, small_root, capsys):
+def test_run_and_sql(spark, small_root, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
     assert main(["run", "betting_summary", small_root, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert main(["sql", small_root, "SELECT count(*) AS n FROM bets"]) == 0
     assert "n" in capsys.readouterr().out
-    gen = os.path.join(tempfile.mkdtemp(prefix="cli-"), "generated")
-    assert main(["generate", gen, "--players", "50", "--games", "20", "--sessions", "100", "--bets", "500"]) == 0
-    assert spark.read.parquet(os.path.join(gen, "bets.parquet")).count() == 500
-    assert main(["run", "top_players", gen, "--show", "3"]) == 0

@@ -213,7 +213,7 @@ def _dec(v, places):
 
 def test_windowed_revenue_equals_batch(spark, small_root, chunks):
     base = tempfile.mkdtemp(prefix="rev-")
-    result = ResultTable(f"{base}/result", ["window_start"])
+    result = Q.revenue_table(f"{base}/result")
     replay(spark, chunks[1], lambda s: Q.start_windowed_revenue(s, result, f"{base}/cp"), 2)
     want = defaultdict(lambda: [0, D(0), D(0)])
     for _, data, env in _bet_rows(spark, small_root):
@@ -279,7 +279,7 @@ def test_ingest_stores_each_bet_once(spark, small_root, chunks):
 def test_distinct_bettors_within_error(spark, small_root):
     msgs = open_tables(spark, small_root).messages
     base = tempfile.mkdtemp(prefix="hll-")
-    result = ResultTable(f"{base}/result", ["window_start"])
+    result = Q.bettors_table(f"{base}/result")
     stream = read_topics(spark, os.path.dirname(os.path.join(small_root, "x")), glob="stream_messages.parquet")
     Q.run_until_idle(Q.start_distinct_bettors(stream, result, f"{base}/cp"))
     exact = defaultdict(set)
@@ -289,7 +289,7 @@ def test_distinct_bettors_within_error(spark, small_root):
         if t is None or pid is None:
             continue
         exact[t.replace(minute=0, second=0, microsecond=0)].add(pid)
-    got = {r.window_start: r.approx_bettors for r in result.read(spark).collect()}
+    got = {r.window_start: r.approx_bettors for r in Q.distinct_bettors(spark, result).collect()}
     assert set(got) == set(exact)
     for k, players in exact.items():
         n = len(players)
@@ -388,16 +388,16 @@ def _bet_message(offset: int, bet_id: str, ts: dt.datetime, amount: str) -> tupl
     return (bet_id.encode(), value, "gambling-bets", 0, offset, ts, 0)
 
 
-def test_watermark_keeps_late_rows_within_delay(spark):
+def test_late_bets_count_in_their_window(spark):
     base = tempfile.mkdtemp(prefix="late-")
     feed = tempfile.mkdtemp(prefix="feed-")
     source = tempfile.mkdtemp(prefix="source-")
     t0 = dt.datetime(2026, 3, 10, 12, 30)
     batches = [
         [_bet_message(0, "b0", t0, "1.00"), _bet_message(1, "b1", t0 + dt.timedelta(days=3), "2.00")],
-        [_bet_message(2, "within", t0 + dt.timedelta(days=3) - dt.timedelta(hours=2), "4.00"), _bet_message(3, "too_late", t0, "8.00")],
+        [_bet_message(2, "late", t0 + dt.timedelta(days=3) - dt.timedelta(hours=2), "4.00"), _bet_message(3, "days_late", t0, "8.00")],
     ]
-    result = ResultTable(f"{base}/result", ["window_start"])
+    result = Q.revenue_table(f"{base}/result")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, f"b{i}"))
         for f in os.listdir(os.path.join(feed, f"b{i}")):
@@ -410,7 +410,7 @@ def test_watermark_keeps_late_rows_within_delay(spark):
     def hour(t):
         return t.replace(minute=0, second=0, microsecond=0)
 
-    assert got[hour(t0)] == (1, D("1.00"))
+    assert got[hour(t0)] == (2, D("9.00"))
     assert got[hour(t0 + dt.timedelta(days=3))] == (1, D("2.00"))
     assert got[hour(t0 + dt.timedelta(days=3) - dt.timedelta(hours=2))] == (1, D("4.00"))
 
@@ -427,9 +427,9 @@ def test_result_table_compaction_keeps_the_answer(spark, small_root, chunks):
 
 def test_result_table_compacts_on_schedule(spark, small_root, chunks):
     base = tempfile.mkdtemp(prefix="scheduled-")
-    result = ResultTable(f"{base}/result", ["window_start"], compact_every=2)
+    result = Q.revenue_table(f"{base}/result", compact_every=2)
     replay(spark, chunks[1], lambda s: Q.start_windowed_revenue(s, result, f"{base}/cp"), 2)
     assert result._latest_snapshot(spark) is not None
-    plain = ResultTable(f"{base}/plain", ["window_start"], compact_every=None)
+    plain = Q.revenue_table(f"{base}/plain", compact_every=None)
     replay(spark, chunks[1], lambda s: Q.start_windowed_revenue(s, plain, f"{base}/cp2"), 2)
     assert Counter(map(tuple, result.read(spark).collect())) == Counter(map(tuple, plain.read(spark).collect()))

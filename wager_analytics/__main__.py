@@ -5,7 +5,6 @@
     python -m wager_analytics run top_games_by_revenue /data/wagering --show 20
     python -m wager_analytics run check_references /data/wagering --output /out/refs
     python -m wager_analytics sql /data/wagering "SELECT bet_status, count(*) FROM bets GROUP BY 1"
-    python -m wager_analytics generate /data/generated --players 200 --games 100 --sessions 1000 --bets 5000
 
 The Spark session comes from the environment (``spark-submit`` settings, or a local
 session when run directly).  Outputs are written as Parquet (or JSON Lines) to a path
@@ -70,25 +69,6 @@ def _emit(df: DataFrame, show: int, output: str | None, fmt: str) -> None:
         df.show(show, truncate=False)
 
 
-def generate_dataset(spark: SparkSession, root: str, players: int, games: int, sessions: int, bets: int, seed: int) -> None:
-    """Write a related dataset (players, games, sessions, bets, transactions) as
-    ``<root>/<table>.parquet`` folders."""
-    from wager_analytics.operators import generate as G
-
-    p = G.generate_players(spark, players, seed)
-    g = G.generate_games(spark, games, seed)
-    root = root.rstrip("/")
-    p.write.mode("errorifexists").parquet(f"{root}/players.parquet")
-    g.write.mode("errorifexists").parquet(f"{root}/games.parquet")
-    p = spark.read.parquet(f"{root}/players.parquet")
-    g = spark.read.parquet(f"{root}/games.parquet")
-    s = G.generate_sessions(p, sessions, seed)
-    s.write.mode("errorifexists").parquet(f"{root}/game_sessions.parquet")
-    s = spark.read.parquet(f"{root}/game_sessions.parquet")
-    G.generate_bets(s, p, g, bets, seed).write.mode("errorifexists").parquet(f"{root}/bets.parquet")
-    G.generate_transactions(p, seed).write.mode("errorifexists").parquet(f"{root}/wallet_transactions.parquet")
-
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="wager_analytics", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -105,13 +85,6 @@ def main(argv: list[str] | None = None) -> int:
     sql.add_argument("--show", type=int, default=20)
     sql.add_argument("--output")
     sql.add_argument("--format", choices=["parquet", "json"], default="parquet")
-    gen = sub.add_parser("generate", help="generate a related dataset")
-    gen.add_argument("root")
-    gen.add_argument("--players", type=int, default=200)
-    gen.add_argument("--games", type=int, default=100)
-    gen.add_argument("--sessions", type=int, default=1000)
-    gen.add_argument("--bets", type=int, default=5000)
-    gen.add_argument("--seed", type=int, default=42)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -129,11 +102,6 @@ def main(argv: list[str] | None = None) -> int:
         from wager_analytics.plans.storage import run_sql_over_views
 
         _emit(run_sql_over_views(spark, args.root, args.text), args.show, args.output, args.format)
-    elif args.command == "generate":
-        from wager_analytics.session import configure
-
-        configure(spark)
-        generate_dataset(spark, args.root, args.players, args.games, args.sessions, args.bets, args.seed)
     return 0
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wager_analytics.functions.money import cents, exact_round_ratio, ratio
-from wager_analytics.operators.joins import bounded_broadcast, copies_once
+from wager_analytics.operators.joins import copies_once
 from wager_analytics.operators.quality import latest_versions
 from wager_analytics.schemas import MONEY, PAYOUT
 
@@ -50,7 +50,7 @@ def churn_risk(bets: DataFrame, as_of="2026-06-01", idle_days: int = 30) -> Data
     row per active day.
     """
     cutoff = _as_date(as_of)
-    cutoff_ts = F.lit(dt.datetime.combine(cutoff, dt.time())).cast("timestamp")
+    cutoff_ts = F.lit(cutoff).cast("timestamp")
     early = _once(bets.where(F.col("bet_timestamp") < cutoff_ts), "player_id", "bet_amount", "bet_timestamp")
     per_day = early.groupBy("player_id", F.to_date("bet_timestamp").alias("d")).agg(
         F.max("bet_timestamp").alias("_last"), F.sum("bet_amount").alias("_stake")
@@ -122,7 +122,7 @@ def rtp_validation(
         F.sum("bet_amount").cast(MONEY).alias("wagered"),
         F.sum("payout_amount").cast(PAYOUT).alias("paid"),
     )
-    catalog = bounded_broadcast(games.select("game_id", F.col("rtp").alias("advertised_rtp")))
+    catalog = games.select("game_id", F.col("rtp").alias("advertised_rtp"))
     out = per_game.join(catalog, "game_id")
     observed = exact_round_ratio(F.col("paid") * F.lit(100), F.col("wagered"), 2, num_scale=4, den_scale=2).cast(MONEY)
     deviation = (observed - F.col("advertised_rtp")).cast(MONEY)
@@ -195,7 +195,7 @@ def provider_performance(bets: DataFrame, games: DataFrame) -> DataFrame:
     per_pair = _once(bets, "game_id", "player_id", "bet_amount", "payout_amount").groupBy("game_id", "player_id").agg(
         F.sum("bet_amount").alias("_stake"), F.sum(_paid_cents()).alias("_paid")
     )
-    catalog = bounded_broadcast(games.select("game_id", "provider"))
+    catalog = games.select("game_id", "provider")
     agg = per_pair.join(catalog, "game_id").groupBy("provider").agg(
         F.count_distinct("game_id").alias("games_played"),
         F.count_distinct("player_id").alias("players"),
@@ -347,7 +347,7 @@ def stake_quantiles_by_game_type(bets: DataFrame, games: DataFrame, accuracy: in
     1/``accuracy`` of the group size) and merges sketches across partitions, so a game
     type with a third of all bets needs no single-task sort.
     """
-    catalog = bounded_broadcast(games.select("game_id", "game_type"))
+    catalog = games.select("game_id", "game_type")
     joined = _once(bets, "game_id", "bet_amount").join(catalog, "game_id")
     q = F.percentile_approx("bet_amount", [0.5, 0.9, 0.99], accuracy)
     return joined.groupBy("game_type").agg(F.count(F.lit(1)).alias("bets"), q.alias("_q")).select(

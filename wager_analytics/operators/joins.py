@@ -1,25 +1,8 @@
-"""Join helpers that keep joins cheap and honest at scale.
-
-``bounded_broadcast`` only broadcasts a side after proving it is small: the check
-counts at most ``max_rows + 1`` rows (a metadata-level count for a Parquet catalog), and
-a side over the bound is returned as is, leaving Spark to choose a shuffle join.
-"""
+"""Helpers for tables whose rows repeat."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# The game catalog holds a few thousand titles; anything much larger is not a catalog.
-CATALOG_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = CATALOG_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows."""
-    if df.isStreaming:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def copies_once(df: DataFrame, *columns: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wager_analytics.functions.money import cents
-from wager_analytics.operators.joins import bounded_broadcast, copies_once
+from wager_analytics.operators.joins import copies_once
 from wager_analytics.operators.ordered import previous_value
 from wager_analytics.schemas import DOMAINS, MONEY, entity
 
@@ -251,7 +251,7 @@ def check_references(tables: dict[str, DataFrame]) -> DataFrame:
         for column, parent_entity in ent.references.items():
             parent_table, parent_key = parents[parent_entity]
             k = tables[parent_table].select(F.col(parent_key).alias(column))
-            keys[column] = bounded_broadcast(k) if parent_table == "games" else k
+            keys[column] = k if parent_table == "games" else k
         missing = _missing_references(tables[table], ent.key, keys)
         parts.append(
             missing.select(
@@ -305,7 +305,7 @@ SELECT DISTINCT * FROM (
 
 def check_bet_limits(bets: DataFrame, games: DataFrame) -> DataFrame:
     """Bets whose stake is outside their game's inclusive minimum and maximum."""
-    limits = bounded_broadcast(games.select("game_id", "min_bet", "max_bet"))
+    limits = games.select("game_id", "min_bet", "max_bet")
     out = bets.select("bet_id", "game_id", "bet_amount").join(limits, "game_id")
     out = out.where((F.col("bet_amount") < F.col("min_bet")) | (F.col("bet_amount") > F.col("max_bet")))
     return out.select("bet_id", "game_id", "bet_amount", "min_bet", "max_bet").distinct()

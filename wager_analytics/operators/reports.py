@@ -31,7 +31,6 @@ from wager_analytics.functions.money import (
     sum_money,
     to_money,
 )
-from wager_analytics.operators.joins import bounded_broadcast
 from wager_analytics.schemas import MONEY, PAYOUT
 
 TIER_ORDER = ["platinum", "gold", "silver", "basic"]
@@ -339,7 +338,7 @@ ORDER BY CASE p.vip_tier WHEN 'platinum' THEN 1 WHEN 'gold' THEN 2 WHEN 'silver'
 
 
 def _with_game(bets: DataFrame, games: DataFrame, *cols: str) -> DataFrame:
-    catalog = bounded_broadcast(games.select("game_id", *cols))
+    catalog = games.select("game_id", *cols)
     return bets.join(catalog, "game_id")
 
 
@@ -421,7 +420,7 @@ def jackpot_wins(bets: DataFrame, players: DataFrame, games: DataFrame) -> DataF
     jackpots = bets.where(F.col("is_jackpot")).select(
         "bet_id", "player_id", "game_id", "bet_amount", "jackpot_amount", "bet_timestamp"
     )
-    with_game = jackpots.join(bounded_broadcast(games.select("game_id", "game_name")), "game_id")
+    with_game = jackpots.join(games.select("game_id", "game_name"), "game_id")
     return (
         with_game.join(players.select("player_id", "username"), "player_id")
         .select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wager_analytics.operators import reports
 from wager_analytics.operators.joins import copies_once
 from wager_analytics.sources.catalog import register_views, sample_records, table_summary
+from wager_analytics.session import work_dir
 from wager_analytics.sources.tables import open_tables
 
 
@@ -90,7 +91,7 @@ def churn_features(
 ) -> DataFrame:
     """Per-player behaviour before ``cutoff`` (UTC midnight): betting, sessions and
     payments, each aggregated per player before joining."""
-    cut = F.lit(dt.datetime.combine(cutoff, dt.time())).cast("timestamp")
+    cut = F.lit(cutoff).cast("timestamp")
     b = copies_once(
         bets.where(F.col("bet_timestamp") < cut),
         "bet_id", "player_id", "game_id", "bet_amount", "payout_amount", "bet_status", "bet_timestamp",
@@ -117,7 +118,7 @@ def churn_features(
         F.avg(F.col("session_duration_seconds") / 60.0).alias("avg_session_minutes"),
     )
     tx = copies_once(
-        transactions.where(F.col("transaction_timestamp") < cut),
+        transactions.where((F.col("transaction_timestamp") < cut) & (F.col("updated_at") < cut)),
         "transaction_id", "updated_at", "player_id", "transaction_type", "status", "amount",
     )
     pay = tx.groupBy("player_id").agg(
@@ -174,20 +175,24 @@ def player_churn_model(spark: SparkSession, root: str, horizon_days: int = 30, c
         cutoff = last_day - dt.timedelta(days=horizon_days)
     elif not isinstance(cutoff, dt.date):
         cutoff = dt.date.fromisoformat(str(cutoff)[:10])
-    start = dt.datetime.combine(cutoff, dt.time())
-    end = start + dt.timedelta(days=horizon_days)
+    start = F.lit(cutoff).cast("timestamp")
+    end = F.lit(cutoff + dt.timedelta(days=horizon_days)).cast("timestamp")
     later = (
-        t.bets.where((F.col("bet_timestamp") >= F.lit(start)) & (F.col("bet_timestamp") < F.lit(end)))
+        t.bets.where((F.col("bet_timestamp") >= start) & (F.col("bet_timestamp") < end))
         .select("player_id")
         .distinct()
         .withColumn("_active", F.lit(1))
     )
     feats = churn_features(t.players, t.bets, t.sessions, t.transactions, cutoff)
+    table = f"{work_dir(spark, 'churn')}/labelled"
     labelled = feats.join(later, "player_id", "left").select(
         "*",
         F.when(F.col("_active").isNull(), 1.0).otherwise(0.0).alias("lapsed"),
         F.when(F.pmod(F.xxhash64("player_id"), F.lit(10)) < 8, "train").otherwise("test").alias("split"),
     ).drop("_active")
+    # Fitting, evaluation and scoring all read this table, which is one row per player.
+    labelled.write.parquet(table)
+    labelled = spark.read.parquet(table)
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw"),
@@ -208,12 +213,3 @@ def player_churn_model(spark: SparkSession, root: str, horizon_days: int = 30, c
         vector_to_array("probability")[1].alias("churn_probability"),
         F.lit(auc).cast("double").alias("holdout_auc"),
     )
-
-
-def generate_bets(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Generate as many bets as the stored bets table holds, over the stored sessions,
-    players and games (see ``operators.generate.generate_bets``)."""
-    from wager_analytics.operators.generate import generate_bets as _generate
-
-    t = open_tables(spark, root)
-    return _generate(t.sessions, t.players, t.games, t.bets.count(), seed)

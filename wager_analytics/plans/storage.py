@@ -15,6 +15,7 @@ from wager_analytics.operators.reports import daily_partition_totals as _daily_p
 from wager_analytics.session import work_dir
 from wager_analytics.sources import catalog, jsonl, landing, layout
 from wager_analytics.sources.tables import open_tables
+from wager_analytics.streaming.io import path_exists
 
 
 def load_bet_lines(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -77,17 +78,25 @@ def write_partitioned_facts(spark: SparkSession, root: str, target: str | None =
     return layout.write_partitioned_facts(spark, open_tables(spark, root).entity_tables(), target or work_dir(spark, "facts"))
 
 
-def read_bet_date_range(spark: SparkSession, root: str, start="2026-03-01", end="2026-03-31", target: str | None = None) -> DataFrame:
-    """Store bets in the date-partitioned layout, then read one date range back."""
+def _stored_bets(spark: SparkSession, root: str, target: str | None) -> str:
     base = target or work_dir(spark, "facts")
-    layout.write_partitioned(open_tables(spark, root).bets, base, "bets")
+    tables = open_tables(spark, root)
+    if not path_exists(spark, f"{base.rstrip('/')}/bets"):
+        layout.write_partitioned(tables.bets, base, "bets")
+    return base
+
+
+def read_bet_date_range(spark: SparkSession, root: str, start="2026-03-01", end="2026-03-31", target: str | None = None) -> DataFrame:
+    """Bets of a date range from the date-partitioned layout in ``target``; where it has
+    no bets yet, they are stored first."""
+    base = _stored_bets(spark, root, target)
     return layout.read_bet_date_range(spark, base, start, end)
 
 
 def daily_partition_totals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Store bets in the date-partitioned layout and total each partition."""
-    base = target or work_dir(spark, "facts")
-    layout.write_partitioned(open_tables(spark, root).bets, base, "bets")
+    """Totals of each partition of the date-partitioned layout in ``target``; where it has
+    no bets yet, they are stored first."""
+    base = _stored_bets(spark, root, target)
     return _daily_partition_totals(layout.read_partitioned(spark, base, "bets"))
 
 

@@ -109,7 +109,7 @@ def consume_bounded(spark: SparkSession, root: str, max_messages: int | None = 1
 def windowed_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Bets, stake, payout and house revenue per event-time hour of the bet stream."""
     base = work_dir(spark, "windowed_revenue")
-    result = ResultTable(f"{base}/result", ["window_start"])
+    result = Q.revenue_table(f"{base}/result")
     Q.run_until_idle(Q.start_windowed_revenue(_messages_stream(spark, root), result, f"{base}/checkpoint"))
     return result.read(spark)
 
@@ -117,9 +117,9 @@ def windowed_revenue(spark: SparkSession, root: str) -> DataFrame:
 def windowed_distinct_bettors(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct bettors per event-time hour of the bet stream."""
     base = work_dir(spark, "distinct_bettors")
-    result = ResultTable(f"{base}/result", ["window_start"])
+    result = Q.bettors_table(f"{base}/result")
     Q.run_until_idle(Q.start_distinct_bettors(_messages_stream(spark, root), result, f"{base}/checkpoint"))
-    return result.read(spark)
+    return Q.distinct_bettors(spark, result)
 
 
 def running_player_totals_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wager_analytics.operators.joins import bounded_broadcast
 
 
 def catalog_game_id(game: Column) -> Column:
@@ -39,7 +38,7 @@ def enrich_bet_stream(projected: DataFrame, players: DataFrame, games: DataFrame
         catalog_game_id(F.col("game")).alias("game_id"),
     )
     p = players.select("player_id", "vip_tier", "country")
-    g = bounded_broadcast(games.select("game_id", "game_name", "game_type", "provider"))
+    g = games.select("game_id", "game_name", "game_type", "provider")
     return bets.join(p, "player_id", "left").join(g, "game_id", "left").select(
         "topic",
         "partition",

@@ -17,7 +17,7 @@ result after a stop and restart is the same as after one uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -186,9 +186,19 @@ class ResultTable:
     ``compact`` writes a snapshot of the current rows, after which reads start from the
     snapshot, so a long-running query's reads do not grow with its number of batches.
     The per-batch reading (``read_all``) is for logs whose every batch counts.
+    With ``merge``, aggregates by column name, batches hold partial results: a key's rows
+    from all batches are combined, so the answer doesn't depend on how many there were.
     """
 
-    def __init__(self, path: str, keys: list[str], complete: bool = False, compact_every: int | None = 100):
+    def __init__(
+        self,
+        path: str,
+        keys: list[str],
+        complete: bool = False,
+        compact_every: int | None = 100,
+        merge: dict[str, Column] | None = None,
+    ):
+        self.merge = merge
         self.path = path.rstrip("/")
         self.keys = keys
         self.complete = complete
@@ -271,6 +281,8 @@ class ResultTable:
         if self.complete:
             last = df.agg(F.max("_b").alias("_last"))
             return df.join(last, df._b == last._last, "left_semi").drop("_b")
+        if self.merge:
+            return df.groupBy(*self.keys).agg(*(total.alias(name) for name, total in self.merge.items()))
         latest = Window.partitionBy(*self.keys).orderBy(F.desc("_b"))
         return df.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn", "_b")
 

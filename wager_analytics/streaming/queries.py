@@ -157,60 +157,79 @@ def start_bounded(
 # ------------------------------------------------------------------- event-time views
 
 
+def revenue_table(path: str, compact_every: int | None = 100) -> ResultTable:
+    """The result of ``start_windowed_revenue``: sums per window that add up over batches."""
+    sums = {c: F.sum(c).cast(MONEY) for c in ("wagered", "paid_out", "revenue")}
+    merge = {"window_end": F.max("window_end"), "bets": F.sum("bets").cast("long"), **sums}
+    return ResultTable(path, ["window_start"], compact_every=compact_every, merge=merge)
+
+
 def start_windowed_revenue(
-    messages: DataFrame,
-    result: ResultTable,
-    checkpoint: str,
-    size: str = "1 hour",
-    delay: str = "1 day",
-    available_now: bool = True,
+    messages: DataFrame, result: ResultTable, checkpoint: str, size: str = "1 hour", available_now: bool = True
 ) -> StreamingQuery:
     """Bets, stake, payout and house revenue per tumbling event-time window.
 
-    The watermark (``delay`` behind the latest event time seen) bounds the state:
-    windows it has passed are final and dropped from state; bets later than the
-    delay are ignored.
+    Each micro-batch adds its own sums to ``result`` (a ``revenue_table``).  Nothing stays
+    in memory between batches, and a bet counts in its window however late it comes.
     """
-    bets = bet_payloads(messages).where(F.col("event_time").isNotNull())
-    agg = (
-        bets.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", size))
-        .agg(
-            F.count(F.lit(1)).alias("bets"),
-            F.sum("bet_amount").cast(MONEY).alias("wagered"),
-            F.sum(cents("payout_amount")).cast(MONEY).alias("paid_out"),
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sums = (
+            bet_payloads(batch)
+            .where(F.col("event_time").isNotNull())
+            .groupBy(F.window("event_time", size))
+            .agg(
+                F.count(F.lit(1)).alias("bets"),
+                F.coalesce(F.sum("bet_amount"), F.lit(0)).cast(MONEY).alias("wagered"),
+                F.coalesce(F.sum(cents("payout_amount")), F.lit(0)).cast(MONEY).alias("paid_out"),
+            )
         )
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "bets",
-            "wagered",
-            "paid_out",
-            (F.col("wagered") - F.col("paid_out")).cast(MONEY).alias("revenue"),
+        result.write_batch(
+            sums.select(
+                F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"),
+                "bets",
+                "wagered",
+                "paid_out",
+                (F.col("wagered") - F.col("paid_out")).cast(MONEY).alias("revenue"),
+            ),
+            batch_id,
         )
-    )
-    return _writer(agg, checkpoint, available_now).foreachBatch(result.write_batch).start()
+
+    return _writer(messages, checkpoint, available_now, "append").foreachBatch(handle).start()
+
+
+def bettors_table(path: str) -> ResultTable:
+    """The result of ``start_distinct_bettors``: a sketch per window that merges over
+    batches; ``distinct_bettors`` turns the sketches into numbers."""
+    merge = {"window_end": F.max("window_end"), "bettors": F.hll_union_agg("bettors")}
+    return ResultTable(path, ["window_start"], merge=merge)
 
 
 def start_distinct_bettors(
-    messages: DataFrame,
-    result: ResultTable,
-    checkpoint: str,
-    size: str = "1 hour",
-    delay: str = "1 day",
-    relative_error: float = 0.01,
-    available_now: bool = True,
+    messages: DataFrame, result: ResultTable, checkpoint: str, size: str = "1 hour", available_now: bool = True
 ) -> StreamingQuery:
-    """Approximate distinct players per tumbling window (HyperLogLog++ sketches of a
-    fixed size per window, merged across partitions)."""
-    bets = bet_payloads(messages).where(F.col("event_time").isNotNull() & F.col("player_id").isNotNull())
-    agg = (
-        bets.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", size))
-        .agg(F.approx_count_distinct("player_id", relative_error).cast("double").alias("approx_bettors"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "approx_bettors")
+    """Distinct players per tumbling window, as sketches of a bounded size (about 1%
+    error).  Every bet counts, however late it comes."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        bets = bet_payloads(batch).where(F.col("event_time").isNotNull() & F.col("player_id").isNotNull())
+        sketches = bets.groupBy(F.window("event_time", size)).agg(F.hll_sketch_agg("player_id", 14).alias("bettors"))
+        result.write_batch(
+            sketches.select(
+                F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "bettors"
+            ),
+            batch_id,
+        )
+
+    return _writer(messages, checkpoint, available_now, "append").foreachBatch(handle).start()
+
+
+def distinct_bettors(spark: SparkSession, result: ResultTable) -> DataFrame:
+    """Approximate number of distinct players per window over all batches."""
+    return result.read(spark).select(
+        "window_start", "window_end", F.hll_sketch_estimate("bettors").cast("double").alias("approx_bettors")
     )
-    return _writer(agg, checkpoint, available_now).foreachBatch(result.write_batch).start()
 
 
 def start_burst_alerts(
@@ -221,18 +240,16 @@ def start_burst_alerts(
     size: str = "5 minutes",
     slide: str = "1 minute",
     threshold: int = 5,
-    delay: str = "30 days",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Players with at least ``threshold`` events of one type in a sliding window.
 
-    Only matching events enter the state; repeated event ids are dropped within the
-    watermark, so each event counts once.
+    Only matching events enter the state.  It keeps their ids and window counts for good,
+    so each event counts once and however late it comes.
     """
     matching = events.where((F.col("event_type") == event_type) & F.col("player_id").isNotNull())
     counts = (
-        matching.withWatermark("event_timestamp", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
+        matching.dropDuplicates(["event_id"])
         .groupBy("player_id", F.window("event_timestamp", size, slide))
         .agg(F.count(F.lit(1)).alias("events"))
         .select(
@@ -265,9 +282,6 @@ def start_sessionize(
     by ``delay``; complete mode rewrites every run each batch, which is what a
     finite replay needs to see its last runs.
     """
-    # Merge each partition's events into runs before the shuffle, so a player with a
-    # very large share of the events sends runs, not events, to the state store.
-    events.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     active = events.where(F.col("player_id").isNotNull())
     runs = (
         active.withWatermark("event_timestamp", delay)
@@ -287,18 +301,17 @@ def start_player_totals(
     messages: DataFrame,
     result: ResultTable,
     checkpoint: str,
-    delay: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Per-player running totals of streamed bets, each bet id once.
 
-    Redelivered bets are dropped against the ids seen within ``delay`` of broker time;
-    the per-player totals are aggregation state kept in the checkpoint.
+    The ids seen so far and the per-player totals are state kept in the checkpoint.  Ids
+    stay for good, since a bet can be delivered again at any time; they spread evenly over
+    the state's partitions.
     """
     bets = bet_payloads(messages).where(F.col("bet_id").isNotNull())
     totals = (
-        bets.withWatermark("timestamp", delay)
-        .dropDuplicatesWithinWatermark(["bet_id"])
+        bets.dropDuplicates(["bet_id"])
         .where(F.col("player_id").isNotNull())
         .groupBy("player_id")
         .agg(
@@ -330,22 +343,14 @@ def start_bet_ingest(
 ) -> StreamingQuery:
     """Land streamed bets in the date-partitioned bets layout, one row per bet id.
 
-    Each micro-batch keeps one message per bet id, then drops ids already stored in
-    the same ``bet_date`` partitions (a redelivery carries the same bet time, so it
-    lands in the same day) and appends the rest.  Only the partitions the batch
-    touches are read, and a replayed batch finds its own rows already stored, so a
-    restart neither loses nor repeats bets.
+    Ids seen before are state kept in the checkpoint, so a bet that comes again is dropped
+    whenever that is and whatever its day.  A batch that runs again after a failure finds
+    its own rows in the partitions that it touches, and adds only what is missing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        bets = (
-            bet_payloads(batch)
-            .where(F.col("bet_timestamp").isNotNull() & F.col("bet_id").isNotNull())
-            .withColumn("bet_date", F.to_date("bet_timestamp"))
-            .dropDuplicates(["bet_id"])
-            .select(*INGEST_COLUMNS)
-        ).persist()
+        bets = batch.persist()
         new = bets
         if path_exists(spark, table_path):
             days = [r.bet_date for r in bets.select("bet_date").distinct().collect()]
@@ -355,7 +360,14 @@ def start_bet_ingest(
         new.hint("rebalance", "bet_date").write.mode("append").partitionBy("bet_date").parquet(table_path)
         bets.unpersist()
 
-    return _writer(messages, checkpoint, available_now, "append").foreachBatch(handle).start()
+    bets = (
+        bet_payloads(messages)
+        .where(F.col("bet_timestamp").isNotNull() & F.col("bet_id").isNotNull())
+        .withColumn("bet_date", F.to_date("bet_timestamp"))
+        .select(*INGEST_COLUMNS)
+        .dropDuplicates(["bet_id"])
+    )
+    return _writer(bets, checkpoint, available_now, "append").foreachBatch(handle).start()
 
 
 def start_enrich_bets(
