@@ -8,6 +8,7 @@ probable ones, where all rows are compared exactly.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -177,11 +178,19 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, probe_share: float = 0.65
     )
     asking = rows.where(F.col("asks")).select(F.col("vec_id").alias("query_id"), "key")
 
-    # The sample is bounded, and so is the router: both may pass through the driver.
     total = distinct.count()
     parts = int(min(MAX_PARTS, max(1, total // ROWS_PER_PART)))
-    sample = distinct.orderBy("key.a", "key.b").limit(MAX_SAMPLE).select("embedding").toArrow()
-    router = spark.sparkContext.broadcast(train_router(_matrix(sample.column(0)), parts))
+
+    # One task learns from the bounded sample; only the small router passes the driver.
+    def learn(batches):
+        held = [_matrix(batch.column(0)) for batch in batches if batch.num_rows]
+        if held:
+            found = train_router(np.concatenate(held), parts)
+            yield pa.RecordBatch.from_pydict({"router": [pickle.dumps(found)]})
+
+    sample = distinct.orderBy("key.a", "key.b").limit(MAX_SAMPLE).select("embedding")
+    fitted = sample.repartition(1).mapInArrow(learn, "router binary").first()
+    router = spark.sparkContext.broadcast(pickle.loads(fitted["router"]))
     probes = int(np.ceil(parts * probe_share))
 
     def route(count: int):
