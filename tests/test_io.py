@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from compare import norm_rows
 from wager_analytics.functions.wire import export_bet_wire_lines
+from wager_analytics.plans import storage
 from wager_analytics.schemas import BETS
 from wager_analytics.sources import catalog as C
 from wager_analytics.sources import jsonl as J
@@ -156,16 +157,33 @@ def test_table_summary_and_samples(spark, root):
     assert got == t.bets.count()
 
 
+def test_appending_again_to_a_stored_table_adds_nothing(spark, small_root):
+    base = scratch()
+    assert storage.append_bet_batch(spark, small_root, base).count() > 0
+    stored = spark.read.parquet(os.path.join(base, "bets")).count()
+    assert storage.append_bet_batch(spark, small_root, base).count() == 0
+    assert spark.read.parquet(os.path.join(base, "bets")).count() == stored
+
+
+def test_publishing_an_empty_table_counts_no_rows(spark, small_root):
+    empty = open_tables(spark, small_root).bets.limit(0)
+    assert [tuple(r) for r in J.publish_dataset(spark, {"bets": empty}, scratch()).collect()] == [("bets", 0)]
+
+
+def test_inferred_scan_covers_every_landing_file(spark, root):
+    raw = open_tables(spark, root).raw_records
+    found = storage.infer_json_schema(spark, root)
+    lines = raw.where(F.trim("line") != "").groupBy("source_file").count()
+    assert {tuple(r) for r in found.groupBy("source_file").count().collect()} == {tuple(r) for r in lines.collect()}
+    types = dict(found.dtypes)
+    assert {"bet_id", "player_id", "bet_amount"} <= set(types) and types["bet_amount"] == "string"
+
+
 def test_external_tables_over_partitioned_parquet(spark, small_root):
     t = open_tables(spark, small_root)
-    base = scratch()
     tables = t.entity_tables()
-    Y.write_partitioned_facts(spark, tables, base)
-    for table, folder in J.PUBLISHED_FOLDERS.items():
-        if folder not in Y.PARTITIONED_FACTS:
-            tables[table].write.parquet(os.path.join(base, folder))
-    C.create_external_tables(spark, "wager_parquet", base, fmt="parquet", database_location=os.path.join(base, "_db"), partitioned=True)
-    counts = {r.table_name: r.row_count for r in C.table_row_counts(spark, "wager_parquet").collect()}
+    found = storage.register_partitioned_tables(spark, small_root, scratch(), "wager_parquet")
+    counts = {r.table_name: r.row_count for r in found.collect()}
     assert counts == {folder: tables[table].count() for table, folder in J.PUBLISHED_FOLDERS.items()}
     march = spark.table("wager_parquet.bets").where("bet_date BETWEEN '2026-03-01' AND '2026-03-31'")
     assert "PartitionFilters" in march._jdf.queryExecution().executedPlan().toString()

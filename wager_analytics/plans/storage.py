@@ -8,7 +8,6 @@ and nothing is written next to the input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wager_analytics.functions.wire import export_bet_wire_lines as _export
 from wager_analytics.operators.reports import daily_partition_totals as _daily_partition_totals
@@ -42,14 +41,15 @@ def quarantine_bad_lines(spark: SparkSession, root: str, quarantine_dir: str | N
 
 
 def infer_json_schema(spark: SparkSession, root: str, landing_dir: str | None = None) -> DataFrame:
-    """Land the bets lines as a JSON Lines file and scan it with an inferred schema.
+    """Land every file's lines as JSON Lines and scan them with one inferred schema, which
+    has the fields of all files and the ``source_file`` of each line.
 
     Blank and malformed lines come back in the ``_corrupt_record`` column, as Spark's
     permissive JSON reader reports them.
     """
-    out = landing_dir or work_dir(spark, "landing/bets")
-    raw = open_tables(spark, root).raw_records
-    raw.where(F.col("source_file") == "bets.json").select("line").write.mode("errorifexists").text(out)
+    out = landing_dir or work_dir(spark, "landing/all")
+    lines = open_tables(spark, root).raw_records.select("line", "source_file")
+    lines.write.mode("errorifexists").partitionBy("source_file").text(out)
     return jsonl.read_jsonl_inferred(spark, out)
 
 
@@ -64,13 +64,13 @@ def publish_dataset(spark: SparkSession, root: str, target: str | None = None) -
 
 
 def append_bet_batch(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    """Store the bets table, then append the accepted bets landing lines to it."""
-    base = table_dir or work_dir(spark, "bets_table")
+    """Append the accepted bets landing lines to the bets table in ``table_dir``; where it
+    has no bets yet, they are stored first."""
+    table = f"{(table_dir or work_dir(spark, 'bets_table')).rstrip('/')}/bets"
     t = open_tables(spark, root)
-    table = f"{base}/bets"
-    t.bets.write.mode("errorifexists").parquet(table)
-    batch = landing.load_bet_lines(t.raw_records)
-    return jsonl.append_batch(spark, batch, table, f"{base}/staging")
+    if not path_exists(spark, table):
+        t.bets.write.mode("errorifexists").parquet(table)
+    return jsonl.append_batch(spark, landing.load_bet_lines(t.raw_records), table, work_dir(spark, "staging/bets"))
 
 
 def write_partitioned_facts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -109,6 +109,21 @@ def register_external_tables(spark: SparkSession, root: str, target: str | None
     return catalog.table_row_counts(spark, database)
 
 
+def register_partitioned_tables(spark: SparkSession, root: str, target: str | None = None, database: str = "wagering_by_day") -> DataFrame:
+    """Store bets, sessions and transactions by date and the other tables whole, declare
+    catalog tables over the folders so that a query on dates reads only their partitions,
+    and list the tables with their row counts."""
+    base = (target or work_dir(spark, "catalog_by_day")).rstrip("/")
+    tables = open_tables(spark, root).entity_tables()
+    for table, folder in jsonl.PUBLISHED_FOLDERS.items():
+        if folder in layout.PARTITIONED_FACTS:
+            layout.write_partitioned(tables[table], base, folder)
+        else:
+            tables[table].write.mode("errorifexists").parquet(f"{base}/{folder}")
+    catalog.create_external_tables(spark, database, base, "parquet", f"{base}/database", partitioned=True)
+    return catalog.table_row_counts(spark, database)
+
+
 def run_sql_over_views(spark: SparkSession, root: str, text: str | None = None) -> DataFrame:
     """Register the six tables as views and run SQL over them (by default, bets and
     stake per game type and status)."""

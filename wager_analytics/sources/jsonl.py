@@ -7,7 +7,7 @@ failed task's attempt is discarded by the output committer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wager_analytics.functions.wire import wire_line
@@ -59,18 +59,21 @@ def write_mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
 
 
-def write_jsonl(df: DataFrame, path: str, ent: Entity | str, zero_as_null: bool = False, replace: bool = False) -> None:
+def write_jsonl(df: DataFrame, path: str, ent: Entity | str, zero_as_null: bool = False, replace: bool = False) -> int:
     """Write ``path`` with one wire-form JSON object per line, null keys kept.
 
     With ``replace`` the folder's earlier contents are replaced; otherwise an existing
-    folder is an error.
+    folder is an error.  Returns the number of lines, counted while they are written.
     """
-    df.select(wire_line(df, _ent(ent), zero_as_null).alias("value")).write.mode(write_mode(replace)).text(path)
+    written = Observation()
+    lines = df.select(wire_line(df, _ent(ent), zero_as_null).alias("value"))
+    lines.observe(written, F.count(F.lit(1)).alias("lines")).write.mode(write_mode(replace)).text(path)
+    return written.get["lines"]
 
 
 def publish_dataset(spark: SparkSession, tables: dict[str, DataFrame], root: str, replace: bool = False) -> DataFrame:
     """Write each entity table to ``<root>/<entity>/`` in wire form; returns
-    ``entity, rows_written`` counted from the written files.
+    ``entity, rows_written``.
 
     With ``replace`` each folder's earlier contents are replaced (the caller's explicit
     request to discard them); without it an existing folder is an error.
@@ -80,15 +83,8 @@ def publish_dataset(spark: SparkSession, tables: dict[str, DataFrame], root: str
     for table, folder in PUBLISHED_FOLDERS.items():
         if table not in tables:
             continue
-        path = f"{root}/{folder}"
-        write_jsonl(tables[table], path, table, replace=replace)
-        rows.append(spark.read.text(path).agg(F.count(F.lit(1)).alias("rows_written")).select(
-            F.lit(folder).alias("entity"), "rows_written"
-        ))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        rows.append((folder, write_jsonl(tables[table], f"{root}/{folder}", table, replace=replace)))
+    return spark.createDataFrame(rows, "entity string, rows_written long")
 
 
 def append_batch(
@@ -101,13 +97,19 @@ def append_batch(
     are first written to ``staging_path`` (a fresh folder per run), then appended from
     there; the returned ``line_id, bet_id`` frame reads the staging copy, so it stays
     what this run appended even after the table has grown.
+
+    The batch is stored before it meets the table, so that Spark knows its size: the ids of
+    a small batch then go to the stored ids, which needn't be shuffled.
     """
     ent = entity("bets")
-    existing = spark.read.parquet(table_path).select("bet_id").distinct()
+    staging_path = staging_path.rstrip("/")
     first_lines = batch.groupBy("bet_id").agg(F.min("line_id").alias("line_id"))
-    earliest = batch.join(first_lines, ["bet_id", "line_id"])
-    new = earliest.join(existing, "bet_id", "left_anti")
-    new.select("line_id", *ent.columns).write.mode("errorifexists").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    earliest = batch.join(first_lines, ["bet_id", "line_id"]).select("line_id", *ent.columns)
+    earliest.write.mode("errorifexists").parquet(f"{staging_path}/batch")
+    earliest = spark.read.parquet(f"{staging_path}/batch")
+    known = spark.read.parquet(table_path).select("bet_id").join(earliest.select("bet_id"), "bet_id", "left_semi")
+    new = earliest.join(known.distinct(), "bet_id", "left_anti")
+    new.select("line_id", *ent.columns).write.mode("errorifexists").parquet(f"{staging_path}/appended")
+    staged = spark.read.parquet(f"{staging_path}/appended")
     staged.select(*ent.columns).write.mode("append").parquet(table_path)
     return staged.select("line_id", "bet_id")
