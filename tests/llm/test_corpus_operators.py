@@ -89,7 +89,7 @@ def test_line_rules_remove_menus_and_notices(spark):
     assert not judged[2].kept and judged[3].base_failed
 
 
-@pytest.mark.parametrize("min_words", [6, 13])
+@pytest.mark.parametrize("min_words", [line_dedup.MIN_WORDS, 6, 13])
 def test_repeated_runs_match_all_runs(spark, min_words):
     lines = ["a b c\n", "d e\n", "f\n", "g h i j\n", "k l m n o p q r\n", " s t\n", "\n", "u\n"]
     rows = texts(3, 70, lines, 12)
@@ -109,6 +109,13 @@ def test_repeated_runs_match_all_runs(spark, min_words):
         assert got[doc] == "\n".join(line for i, line in enumerate(split) if i not in gone)
 
 
+def test_later_copies_of_short_lines_go(spark):
+    rows = [(1, "one\nshared line\ntwo"), (2, "three\n shared line\nfour"), (3, "shared line"), (4, "five\nfive")]
+    done = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r.text for r in done.select("row.doc_id", "deduplicated.text").collect()}
+    assert got == {1: rows[0][1], 2: "three\nfour", 3: "", 4: "five"}
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_bpe_equals_merges(spark):
     import tiktoken
