@@ -19,6 +19,7 @@ from wager_analytics.llm import (
     line_rules,
     mixing,
     neighbours,
+    passages,
     quality_model,
     simhash,
     token_files,
@@ -116,6 +117,30 @@ def test_later_copies_of_short_lines_go(spark):
     assert got == {1: rows[0][1], 2: "three\nfour", 3: "", 4: "five"}
 
 
+def test_passages_inside_lines_match_all_passages(spark):
+    rng, size = random.Random(8), passages.PASSAGE_WORDS
+    source = [f"w{rng.randint(0, 400)}é" for _ in range(600)] + ["la"] * 80
+    rows = []
+    for doc in range(60):
+        start = rng.randint(0, 600)
+        words = [f"x{doc}", *source[start : start + rng.randint(size - 3, size + 40)], f"y{doc}"]
+        rows.append((doc, "".join(word + rng.choice(["\n", *"    " * 8]) for word in words)))
+    done = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r.text.split() for r in done.select("row.doc_id", "deduplicated.text").collect()}
+    first: dict[tuple, tuple] = {}
+    for doc, text in rows:
+        words, gone, at = text.split(), set(), 0
+        for i in range(len(words) - size + 1):
+            if first.setdefault(tuple(words[i : i + size]), (doc, i)) != (doc, i):
+                gone.update(range(i, i + size))
+        for line in filter(str.strip, text.split("\n")):
+            n = len(line.split())
+            if first.setdefault((line.strip(),), (doc, at)) != (doc, at):
+                gone.update(range(at, at + n))
+            at += n
+        assert got[doc] == [word for i, word in enumerate(words) if i not in gone]
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_bpe_equals_merges(spark):
     import tiktoken
