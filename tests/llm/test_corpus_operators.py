@@ -247,6 +247,14 @@ def test_templates_block_what_looks_like_blocked_urls(spark):
     assert verdicts[("ads", "block")] > 0 and verdicts[("news", "block")] == 0
 
 
+def test_few_blocked_urls_leave_other_sections_alone(spark):
+    sections = {"es": 3, "fr": 2, "de": 4, "it": 1}
+    paths = [f"{section}/{i}" for section, n in sections.items() for i in range(n)]
+    pages = spark.createDataFrame([(i, f"http://h.net/{path}") for i, path in enumerate(paths)], "page_id long, url string")
+    got = url_filter.judge_urls(pages, [("block", "net/es/"), ("block", "net/fr/")]).collect()
+    assert {(r.path.split("/")[1], r.verdict) for r in got} == {("es", "block"), ("fr", "block"), ("de", "allow"), ("it", "allow")}
+
+
 def test_quality_model_separates_held_out_texts(spark):
     rng = random.Random(6)
     good = lambda: " ".join(rng.choice(["river", "stone", "green", "walks", "over", "hill"]) for _ in range(30)) + "."

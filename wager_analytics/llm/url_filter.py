@@ -3,7 +3,8 @@
 Rules that name a host and a path prefix come first.  The urls that they judge are the
 labels of a template tree, which judges the rest: below each host, level by level, path
 segments with many rare values become the wildcard ``*``, and so do branches that don't
-differ statistically from their siblings.  A template is rejected when enough of its
+differ statistically from their siblings.  Where a parent has too few urls to tell, and some
+of them are bad, every branch stays on its own.  A template is rejected when enough of its
 labelled urls are bad.
 """
 
@@ -18,6 +19,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DEPTH = 3  # levels of the tree; a template covers everything below it
 LITERAL_SHARE = 20  # a segment keeps its own branch if it has 1/20 of its parent's urls
 MIN_URLS = 5
+ENOUGH_URLS = LITERAL_SHARE * MIN_URLS  # of a parent, to show that its branches are alike
 PRIOR_URLS = 2  # smoothing: so many labelled urls in addition, half of them bad
 REJECT_PURITY = 0.8
 
@@ -97,7 +99,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
         )
         parents = branches.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in counts))
         own = branches.join(parents, ["host", "template"]).where(
-            (F.col("urls") >= MIN_URLS)
+            (F.col("all_bad") > 0) & (F.col("all_urls") < ENOUGH_URLS)
+            | (F.col("urls") >= MIN_URLS)
             & (LITERAL_SHARE * F.col("urls") >= F.col("all_urls"))
             & (_differs("bad") | _differs("good") | _differs("deeper") | _differs("numeric"))
         )
