@@ -280,3 +280,17 @@ def test_warc_records_are_linked(spark):
         assert (r.refers_to, r.target_uri, r.record_date) == ("<urn:uuid:1>", "http://a.b/c", "2026-01-01T00:00:00Z")
         assert r.source_payload_digest == warc.digest(page) and r.block_digest == warc.digest(r.block.encode())
     assert "outlink: http://a.b/x" in found[1].block and "Hi you" in found[0].block and "x" not in found[0].block.split()
+
+
+def test_warc_metadata_keeps_all_source_headers():
+    record = (
+        b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Block-Digest: sha1:SOURCE\r\n"
+        b"WARC-Truncated: length\r\n\r\nHTTP/1.1 200 OK\r\nLast-Modified: today\r\nVia: a\r\nVia: b\r\n\r\n<p>Hi"
+    )
+    metadata, conversion = warc.derive(record)
+    for found in (metadata, conversion):
+        assert found["headers"]["WARC-Source-Block-Digest"] == "sha1:SOURCE"
+        assert found["headers"]["WARC-Block-Digest"] == warc.digest(found["block"].encode())
+    lines = metadata["block"].splitlines()
+    for line in ("WARC-Block-Digest: sha1:SOURCE", "WARC-Truncated: length", "http-Last-Modified: today", "http-Via: a", "http-Via: b"):
+        assert f"source-{line}" in lines

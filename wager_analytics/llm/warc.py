@@ -3,7 +3,8 @@
 Each response record gives two new ones.  The ``metadata`` record describes the capture
 (status, type, title, outgoing links, sizes); the ``conversion`` record holds the page's
 text.  Both name the response they come from, keep its target, date and digests, and carry
-digests of their own.
+digests of their own.  The metadata record also lists all WARC and HTTP headers of the
+response, as ``source-<name>`` and ``source-http-<name>``.
 """
 
 from __future__ import annotations
@@ -42,11 +43,11 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def _fields(head: bytes) -> tuple[str, dict[str, str]]:
+def _fields(head: bytes) -> tuple[str, list[tuple[str, str]]]:
     """First line and named fields of a header block; continued lines are joined."""
-    lines = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace")).splitlines()
+    lines = re.split(r"\r\n?|\n", re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace")))
     pairs = (line.partition(":") for line in lines[1:] if ":" in line)
-    return (lines[0] if lines else ""), {name.strip(): value.strip() for name, _, value in pairs}
+    return lines[0], [(name.strip(), value.strip()) for name, _, value in pairs]
 
 
 def _split(data: bytes) -> tuple[bytes, bytes]:
@@ -68,13 +69,13 @@ def derive(record: bytes | None) -> list[dict]:
     """
     head, block = _split(record or b"")
     version, warc = _fields(head)
-    named = {name.lower(): value for name, value in warc.items()}
+    named = {name.lower(): value for name, value in warc}
     source = named.get("warc-record-id")
     if not version.startswith("WARC/") or named.get("warc-type") != "response" or not source:
         return []
     http_head, body = _split(block)
     status, http = _fields(http_head)
-    kind = next((v for k, v in http.items() if k.lower() == "content-type"), "")
+    kind = next((v for k, v in http if k.lower() == "content-type"), "")
     charset = _CHARSET.search(kind) or _CHARSET.search(body[:1024].decode("ascii", "replace"))
     try:
         page = body.decode(charset[1] if charset else "utf-8", "replace")
@@ -88,6 +89,8 @@ def derive(record: bytes | None) -> list[dict]:
         ("http-content-type", kind),
         ("payload-length", str(len(body))),
         ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
+        *((f"source-{name}", value) for name, value in warc),
+        *((f"source-http-{name}", value) for name, value in http),
     ]
     for link in dict.fromkeys(html.unescape(next(filter(None, m), "")) for m in _LINK.findall(page)):
         try:
@@ -106,6 +109,7 @@ def derive(record: bytes | None) -> list[dict]:
             "WARC-Refers-To": source,
             **{name: named[name.lower()] for name in KEPT if name.lower() in named},
             "WARC-Source-Payload-Digest": payload,
+            **({"WARC-Source-Block-Digest": named["warc-block-digest"]} if "warc-block-digest" in named else {}),
             "WARC-Block-Digest": digest(data),
             "Content-Type": content_type,
             "Content-Length": str(len(data)),
