@@ -14,6 +14,7 @@ from wager_analytics.schemas import EVENTS
 from wager_analytics.session import work_dir
 from wager_analytics.sources.tables import open_tables
 from wager_analytics.streaming import messages as M
+from wager_analytics.streaming import play_check
 from wager_analytics.streaming import queries as Q
 from wager_analytics.streaming.io import (
     MESSAGE_SCHEMA,
@@ -165,3 +166,11 @@ def enrich_bet_stream(spark: SparkSession, root: str) -> DataFrame:
     projected = M.project_bet_events(_messages_stream(spark, root))
     Q.run_until_idle(Q.start_enrich_bets(projected, t.players, t.games, f"{base}/out", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/out")
+
+
+def withdrawal_play_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each streamed withdrawal with what its player had deposited and wagered by then,
+    marking withdrawals of money not yet played."""
+    base = work_dir(spark, "withdrawal_play")
+    Q.run_until_idle(play_check.start_play_check(_messages_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
+    return play_check.withdrawal_play(spark, f"{base}/out")
