@@ -89,7 +89,7 @@ def nodes_of_all(turns):
             hashlib.sha256(",".join(str(c) for c in sorted(members) if len(turns[c]) == len(node)).encode()).hexdigest(),
         )
         for node, members in nodes.items()
-    }
+    }
 
 
 @pytest.mark.parametrize("partitions", [1, 7, 60])

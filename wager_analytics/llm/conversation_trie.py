@@ -166,7 +166,7 @@ def _forest_rows(keys: list[str], chars: list[np.ndarray], counts: list[int], co
             forest.conv[node], forest.depth[node], forest.conv[parent] if closed_parent else None, forest.count[node],
             children[node], leaves[node], saved[node], ended.get(node), forest.last_chars(node), names.get(node),
             names.get(parent), None,
-        )
+        )
         for column, value in zip(rows.values(), row):
             column.append(value)
     return rows
