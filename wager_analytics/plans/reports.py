@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wager_analytics.operators import derive, reports
+from wager_analytics.operators import audit, dashboard, derive, reports
 from wager_analytics.sources.tables import open_tables
 
 
@@ -150,3 +150,27 @@ def assign_vip_tier(spark: SparkSession, root: str) -> DataFrame:
 def derive_event_log(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     return derive.derive_event_log(t.sessions, t.bets, t.transactions)
+
+
+def dashboard_revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Bets, players and revenue by month, game type, country and device, with every subtotal."""
+    t = open_tables(spark, root)
+    return dashboard.dashboard_revenue_cube(t.bets, t.games, t.players, t.sessions)
+
+
+def event_log_caps(spark: SparkSession, root: str) -> DataFrame:
+    """The audit log as numbered event records: every login, bet and money movement."""
+    t = open_tables(spark, root)
+    return audit.numbered_event_log(t.sessions, t.bets, t.transactions)
+
+
+def bet_audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A random sample of bets from each game type that can be drawn again."""
+    t = open_tables(spark, root)
+    return audit.bet_audit_sample(t.bets, t.games)
+
+
+def reconcile_bet_payments(spark: SparkSession, root: str) -> DataFrame:
+    """What the wallet debited and credited for each bet against its stake and payout."""
+    t = open_tables(spark, root)
+    return audit.reconcile_bet_payments(t.transactions, t.bets)
