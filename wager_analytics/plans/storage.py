@@ -7,12 +7,15 @@ and nothing is written next to the input.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wager_analytics.functions.wire import export_bet_wire_lines as _export
 from wager_analytics.operators.reports import daily_partition_totals as _daily_partition_totals
+from wager_analytics.schemas import entity
 from wager_analytics.session import work_dir
-from wager_analytics.sources import catalog, jsonl, landing, layout
+from wager_analytics.sources import catalog, jsonl, landing, landing_load, layout, restate
 from wager_analytics.sources.tables import open_tables
 from wager_analytics.streaming.io import path_exists
 
@@ -142,3 +145,33 @@ def table_summary(spark: SparkSession, root: str) -> DataFrame:
 def sample_records(spark: SparkSession, root: str) -> DataFrame:
     """The first five bets by bet id."""
     return catalog.sample_records(open_tables(spark, root).bets)
+
+
+def landing_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields found in every landing file, their JSON types, and which are declared."""
+    return landing.field_profile(open_tables(spark, root).raw_records)
+
+
+def load_landing_dataset(spark: SparkSession, root: str, tables_dir: str | None = None) -> DataFrame:
+    """Load all landing files into the tables in ``tables_dir`` and account for every line;
+    tables missing there are stored first."""
+    base = (tables_dir or work_dir(spark, "tables")).rstrip("/")
+    t = open_tables(spark, root)
+    tables = {name: f"{base}/{name}" for name in landing.LANDING_FILES.values()}
+    for name, path in tables.items():
+        if not path_exists(spark, path):
+            t[entity(name).table].write.mode("errorifexists").parquet(path)
+    return landing_load.load_landing_dataset(
+        spark, t.raw_records, tables, work_dir(spark, "staging/landing"), work_dir(spark, "quarantine/landing")
+    )
+
+
+def restate_late_days(spark: SparkSession, root: str, since: str = "2026-06-15", target: str | None = None) -> DataFrame:
+    """Add the bets that arrived from ``since`` on to the date-partitioned bets in ``target``
+    and restate the days they change; where no bets are stored yet, earlier ones are first."""
+    base = (target or work_dir(spark, "facts")).rstrip("/")
+    bets = open_tables(spark, root).bets
+    start = dt.datetime.fromisoformat(since).replace(tzinfo=dt.timezone.utc)
+    if not path_exists(spark, f"{base}/bets"):
+        layout.write_partitioned(bets.where(restate.arrived_before(start)), base, "bets")
+    return restate.restate_late_days(spark, bets, f"{base}/bets", start)

@@ -17,13 +17,15 @@ PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job assumes: UTC session time, adaptive execution, and
-    Python workers that find this package where the driver has it."""
+    """Pin the settings every job assumes: UTC session time, adaptive execution, JSON
+    objects that may repeat a key (the last value counts), and Python workers that find
+    this package where the driver has it."""
     conf = spark.conf
     if conf.get("spark.sql.session.timeZone", None) != "UTC":
         conf.set("spark.sql.session.timeZone", "UTC")
     if conf.get("spark.sql.adaptive.enabled", "true") != "true":
         conf.set("spark.sql.adaptive.enabled", "true")
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_PARENT)
     return spark
 
