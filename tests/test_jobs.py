@@ -9,7 +9,7 @@ from collections import Counter
 from datasets import data_dir
 from wager_analytics.operators import derive as V
 from wager_analytics.operators import quality as Q
-from wager_analytics.plans import checks, runs
+from wager_analytics.plans import checks, runs, storage
 from wager_analytics.sources.tables import open_tables
 from wager_analytics.streaming import messages as M
 from wager_analytics.streaming.enrich import enrich_bet_stream
@@ -86,6 +86,7 @@ def test_scorecard_counts_every_check(spark, small_root):
 
 
 def test_churn_model_beats_chance_on_held_out_players(spark):
+    storage.publish_dataset(spark, data_dir("sf0.001"))  # counts lines in this session
     scored = runs.player_churn_model(spark, data_dir("sf0.01"))
     rows = scored.select("split", "holdout_auc", "churn_probability").collect()
     assert {r.split for r in rows} == {"train", "test"}

@@ -18,8 +18,9 @@ from wager_analytics.schemas import EVENTS
 from wager_analytics.sources.tables import open_tables
 from wager_analytics.streaming import messages as M
 from wager_analytics.streaming import queries as Q
+from wager_analytics.streaming.batch_log import BatchLog
 from wager_analytics.streaming.enrich import catalog_game_id
-from wager_analytics.streaming.io import MESSAGE_SCHEMA, ResultTable, encode_envelopes, read_topics
+from wager_analytics.streaming.io import MESSAGE_SCHEMA, encode_envelopes, read_topics
 
 
 def route_py(topic):
@@ -175,12 +176,11 @@ def test_consumer_restart_neither_loses_nor_repeats(spark, small_root, chunks):
 
 def test_topic_counts_continue_after_restart(spark, small_root, chunks):
     base = tempfile.mkdtemp(prefix="counts-")
-    result = ResultTable(f"{base}/result", ["topic"], complete=True)
-    replay(spark, chunks[1], lambda s: Q.start_topic_counts(s, result, f"{base}/cp"), 1)
+    replay(spark, chunks[1], lambda s: Q.start_topic_counts(s, f"{base}/out", f"{base}/cp"), 1)
     msgs = open_tables(spark, small_root).messages
     expect = {r.topic: r["count"] for r in msgs.groupBy("topic").count().collect()}
     expect[None] = msgs.count()
-    assert {r.topic: r.messages for r in result.read(spark).collect()} == expect
+    assert {r.topic: r.messages for r in Q.topic_counts(spark, f"{base}/out").collect()} == expect
 
 
 def _bet_rows(spark, root):
@@ -213,8 +213,7 @@ def _dec(v, places):
 
 def test_windowed_revenue_equals_batch(spark, small_root, chunks):
     base = tempfile.mkdtemp(prefix="rev-")
-    result = Q.revenue_table(f"{base}/result")
-    replay(spark, chunks[1], lambda s: Q.start_windowed_revenue(s, result, f"{base}/cp"), 2)
+    replay(spark, chunks[1], lambda s: Q.start_windowed_revenue(s, f"{base}/out", f"{base}/cp"), 2)
     want = defaultdict(lambda: [0, D(0), D(0)])
     for _, data, env in _bet_rows(spark, small_root):
         t = _ts(data.get("bet_timestamp")) or _ts(env.get("timestamp"))
@@ -226,7 +225,7 @@ def test_windowed_revenue_equals_batch(spark, small_root, chunks):
         p = _dec(data.get("payout_amount"), 4) if _decimal_text(data.get("payout_amount")) else None
         w[1] += a or 0
         w[2] += (p.quantize(D("0.01"), rounding="ROUND_HALF_UP") if p is not None else 0)
-    got = {r.window_start: (r.bets, r.wagered, r.paid_out) for r in result.read(spark).collect()}
+    got = {r.window_start: (r.bets, r.wagered, r.paid_out) for r in Q.windowed_revenue(spark, f"{base}/out", ended=True).collect()}
     assert set(got) == set(want)
     for k, (n, w, p) in want.items():
         assert got[k][0] == n and got[k][1] == w and got[k][2] == p
@@ -244,8 +243,7 @@ def _decimal_text(v):
 
 def test_player_totals_dedup_and_restart(spark, small_root, chunks):
     base = tempfile.mkdtemp(prefix="totals-")
-    result = ResultTable(f"{base}/result", ["player_id"])
-    replay(spark, chunks[1], lambda s: Q.start_player_totals(s, result, f"{base}/cp"), 2)
+    replay(spark, chunks[1], lambda s: Q.start_player_totals(s, f"{base}/out", f"{base}/cp"), 2)
     seen = set()
     want = defaultdict(lambda: [0, D(0)])
     for _, data, _ in sorted(_bet_rows(spark, small_root), key=lambda x: x[0].timestamp):
@@ -259,7 +257,7 @@ def test_player_totals_dedup_and_restart(spark, small_root, chunks):
         want[pid][0] += 1
         if _decimal_text(data.get("bet_amount")):
             want[pid][1] += _dec(data.get("bet_amount"), 2)
-    got = {r.player_id: [r.bets, r.wagered] for r in result.read(spark).collect()}
+    got = {r.player_id: [r.bets, r.wagered] for r in Q.player_totals(spark, f"{base}/out").collect()}
     assert got == {k: v for k, v in want.items()}
 
 
@@ -279,9 +277,8 @@ def test_ingest_stores_each_bet_once(spark, small_root, chunks):
 def test_distinct_bettors_within_error(spark, small_root):
     msgs = open_tables(spark, small_root).messages
     base = tempfile.mkdtemp(prefix="hll-")
-    result = Q.bettors_table(f"{base}/result")
     stream = read_topics(spark, os.path.dirname(os.path.join(small_root, "x")), glob="stream_messages.parquet")
-    Q.run_until_idle(Q.start_distinct_bettors(stream, result, f"{base}/cp"))
+    Q.run_until_idle(Q.start_distinct_bettors(stream, f"{base}/out", f"{base}/cp"))
     exact = defaultdict(set)
     for _, data, env in _bet_rows(spark, small_root):
         t = _ts(data.get("bet_timestamp")) or _ts(env.get("timestamp"))
@@ -289,7 +286,7 @@ def test_distinct_bettors_within_error(spark, small_root):
         if t is None or pid is None:
             continue
         exact[t.replace(minute=0, second=0, microsecond=0)].add(pid)
-    got = {r.window_start: r.approx_bettors for r in Q.distinct_bettors(spark, result).collect()}
+    got = {r.window_start: r.approx_bettors for r in Q.distinct_bettors(spark, f"{base}/out").collect()}
     assert set(got) == set(exact)
     for k, players in exact.items():
         n = len(players)
@@ -310,8 +307,7 @@ def _event_stream(spark, root):
 
 def test_burst_alerts_brute_force(spark, small_root):
     base = tempfile.mkdtemp(prefix="burst-")
-    result = ResultTable(f"{base}/result", ["player_id", "window_start"])
-    Q.run_until_idle(Q.start_burst_alerts(_event_stream(spark, small_root), result, f"{base}/cp"))
+    Q.run_until_idle(Q.start_burst_counts(_event_stream(spark, small_root), f"{base}/out", f"{base}/cp"))
     times = defaultdict(list)
     for e in _events(spark, small_root):
         if e.event_type == "failed_login" and e.player_id is not None:
@@ -327,17 +323,22 @@ def test_burst_alerts_brute_force(spark, small_root):
             n = sum(1 for t in ts if s <= t < s + dt.timedelta(minutes=5))
             if n >= 5:
                 want[(p, s)] = n
-    out = result.read(spark)
-    got = {} if out is None else {(r.player_id, r.window_start): r.events for r in out.collect()}
+    out = Q.burst_alerts(spark, f"{base}/out")
+    got = {(r.player_id, r.window_start): r.events for r in out.collect()}
     assert got == want
 
 
-def test_sessionize_brute_force(spark, small_root):
-    base = tempfile.mkdtemp(prefix="runs-")
-    result = ResultTable(f"{base}/result", ["player_id", "run_start"], complete=True)
-    Q.run_until_idle(Q.start_sessionize(_event_stream(spark, small_root), result, f"{base}/cp"))
+@pytest.mark.parametrize("batches", [1, 6])
+def test_runs_dont_depend_on_batches(spark, root, batches, tmp_path):
+    feed = str(tmp_path / "feed")
+    shuffled = open_tables(spark, root).events.repartition(batches, F.rand(3))
+    half = F.spark_partition_id() < batches // 2
+    for part in (shuffled.where(half), shuffled.where(~half)):  # the query stops in between
+        part.write.mode("append").parquet(feed)
+        stream = spark.readStream.schema(EVENTS.schema).option("maxFilesPerTrigger", 1).parquet(feed)
+        Q.run_until_idle(Q.start_sessionize(stream, str(tmp_path / "out"), str(tmp_path / "cp")))
     times = defaultdict(list)
-    for e in _events(spark, small_root):
+    for e in _events(spark, root):
         if e.player_id is not None:
             times[e.player_id].append(e.event_timestamp)
     want = set()
@@ -353,7 +354,7 @@ def test_sessionize_brute_force(spark, small_root):
             prev = t
             n += 1
         want.add((p, start, prev, n))
-    got = {(r.player_id, r.run_start, r.run_end, r.events) for r in result.read(spark).collect()}
+    got = {tuple(r) for r in Q.activity_runs(spark, str(tmp_path / "out")).collect()}
     assert got == want
 
 
@@ -368,14 +369,13 @@ def test_bounded_consumer_takes_exactly_n(spark, small_root):
 
 def test_progress_rates_report_each_batch(spark, small_root, chunks):
     base = tempfile.mkdtemp(prefix="rates-")
-    result = ResultTable(f"{base}/result", ["topic"], complete=True)
     feed = tempfile.mkdtemp(prefix="feed-")
     for i, p in enumerate(chunks[1]):
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(p, f), os.path.join(feed, f"m{i}.parquet"))
     stream = read_topics(spark, feed, max_files_per_trigger=1)
-    q = Q.run_until_idle(Q.start_topic_counts(stream, result, f"{base}/cp"))
+    q = Q.run_until_idle(Q.start_topic_counts(stream, f"{base}/out", f"{base}/cp"))
     rates = Q.progress_rates(q)
     assert sum(r["input_rows"] for r in rates) == open_tables(spark, small_root).messages.count()
     assert len([r for r in rates if r["input_rows"]]) == len(chunks[1])
@@ -388,7 +388,11 @@ def _bet_message(offset: int, bet_id: str, ts: dt.datetime, amount: str) -> tupl
     return (bet_id.encode(), value, "gambling-bets", 0, offset, ts, 0)
 
 
-def test_late_bets_count_in_their_window(spark):
+def hour(t):
+    return t.replace(minute=0, second=0, microsecond=0)
+
+
+def test_windows_are_held_back_and_corrected(spark):
     base = tempfile.mkdtemp(prefix="late-")
     feed = tempfile.mkdtemp(prefix="feed-")
     source = tempfile.mkdtemp(prefix="source-")
@@ -397,39 +401,24 @@ def test_late_bets_count_in_their_window(spark):
         [_bet_message(0, "b0", t0, "1.00"), _bet_message(1, "b1", t0 + dt.timedelta(days=3), "2.00")],
         [_bet_message(2, "late", t0 + dt.timedelta(days=3) - dt.timedelta(hours=2), "4.00"), _bet_message(3, "days_late", t0, "8.00")],
     ]
-    result = Q.revenue_table(f"{base}/result")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, f"b{i}"))
         for f in os.listdir(os.path.join(feed, f"b{i}")):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(feed, f"b{i}", f), os.path.join(source, f"m{i}.parquet"))
         stream = read_topics(spark, source, max_files_per_trigger=1)
-        Q.run_until_idle(Q.start_windowed_revenue(stream, result, f"{base}/cp"))
-    got = {r.window_start: (r.bets, r.wagered) for r in result.read(spark).collect()}
-
-    def hour(t):
-        return t.replace(minute=0, second=0, microsecond=0)
-
+        Q.run_until_idle(Q.start_windowed_revenue(stream, f"{base}/out", f"{base}/cp"))
+        due = {r.window_start for r in Q.windowed_revenue(spark, f"{base}/out").collect()}
+        assert due == {hour(t0)}  # the others are still open
+    got = {r.window_start: (r.bets, r.wagered) for r in Q.windowed_revenue(spark, f"{base}/out", ended=True).collect()}
     assert got[hour(t0)] == (2, D("9.00"))
     assert got[hour(t0 + dt.timedelta(days=3))] == (1, D("2.00"))
     assert got[hour(t0 + dt.timedelta(days=3) - dt.timedelta(hours=2))] == (1, D("4.00"))
 
 
-def test_result_table_compaction_keeps_the_answer(spark, small_root, chunks):
-    base = tempfile.mkdtemp(prefix="compact-")
-    result = ResultTable(f"{base}/result", ["player_id"])
-    replay(spark, chunks[1], lambda s: Q.start_player_totals(s, result, f"{base}/cp"), 2)
-    before = Counter(map(tuple, result.read(spark).collect()))
-    result.compact(spark)
-    assert Counter(map(tuple, result.read(spark).collect())) == before
-    assert result._attempts(spark) == []
-
-
-def test_result_table_compacts_on_schedule(spark, small_root, chunks):
-    base = tempfile.mkdtemp(prefix="scheduled-")
-    result = Q.revenue_table(f"{base}/result", compact_every=2)
-    replay(spark, chunks[1], lambda s: Q.start_windowed_revenue(s, result, f"{base}/cp"), 2)
-    assert result._latest_snapshot(spark) is not None
-    plain = Q.revenue_table(f"{base}/plain", compact_every=None)
-    replay(spark, chunks[1], lambda s: Q.start_windowed_revenue(s, plain, f"{base}/cp2"), 2)
-    assert Counter(map(tuple, result.read(spark).collect())) == Counter(map(tuple, plain.read(spark).collect()))
+def test_a_batch_that_runs_again_counts_once(spark, tmp_path):
+    log = BatchLog(str(tmp_path / "log"), "n long")
+    assert log.read(spark).count() == 0
+    for batch_id, rows in ((0, 3), (1, 5), (1, 4)):
+        log.write(spark.range(rows).toDF("n"), batch_id)
+    assert {r.batch_id: r["count"] for r in log.read(spark).groupBy("batch_id").count().collect()} == {0: 3, 1: 4}

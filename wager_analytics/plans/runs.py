@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wager_analytics.operators import reports
+from wager_analytics.operators import recommend, reports
 from wager_analytics.operators.joins import copies_once
 from wager_analytics.sources.catalog import register_views, sample_records, table_summary
 from wager_analytics.session import work_dir
@@ -163,7 +163,7 @@ def player_churn_model(spark: SparkSession, root: str, horizon_days: int = 30, c
     label), ``split``, ``churn_probability`` and ``holdout_auc`` (area under the ROC
     curve on the held-out players).
     """
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -200,7 +200,10 @@ def player_churn_model(spark: SparkSession, root: str, horizon_days: int = 30, c
             LogisticRegression(featuresCol="_features", labelCol="lapsed", maxIter=25, regParam=0.01),
         ]
     ).fit(labelled.where(F.col("split") == "train"))
-    scored = model.transform(labelled)
+    # A stored model has no training summary, which would tie its tasks to this session.
+    fitted = f"{work_dir(spark, 'churn')}/model"
+    model.write().save(fitted)
+    scored = PipelineModel.load(fitted).transform(labelled)
     test = scored.where(F.col("split") == "test")
     auc = None
     if test.select("lapsed").distinct().count() == 2:
@@ -213,3 +216,10 @@ def player_churn_model(spark: SparkSession, root: str, horizon_days: int = 30, c
         vector_to_array("probability")[1].alias("churn_probability"),
         F.lit(auc).cast("double").alias("holdout_auc"),
     )
+
+
+def game_recommendations(spark: SparkSession, root: str, cutoff: str = "2026-06-01", n: int = 10) -> DataFrame:
+    """Ten new games for every player, from what all players bet on before the cutoff."""
+    t = open_tables(spark, root)
+    start = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
+    return recommend.game_recommendations(t.bets, t.games, start, n)

@@ -61,9 +61,14 @@ def export_bet_wire_lines(spark: SparkSession, root: str) -> DataFrame:
     return _export(open_tables(spark, root).bets)
 
 
-def publish_dataset(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write the six entity tables as wire-form JSON Lines folders; rows written per entity."""
-    return jsonl.publish_dataset(spark, open_tables(spark, root).entity_tables(), target or work_dir(spark, "published"))
+def publish_dataset(spark: SparkSession, root: str, target: str | None = None, replace: bool = False) -> DataFrame:
+    """Write the six entity tables as wire-form JSON Lines folders; rows written per entity.
+
+    With ``replace``, what the folders in ``target`` held before is replaced.
+    """
+    return jsonl.publish_dataset(
+        spark, open_tables(spark, root).entity_tables(), target or work_dir(spark, "published"), replace
+    )
 
 
 def append_bet_batch(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
@@ -76,9 +81,15 @@ def append_bet_batch(spark: SparkSession, root: str, table_dir: str | None = Non
     return jsonl.append_batch(spark, landing.load_bet_lines(t.raw_records), table, work_dir(spark, "staging/bets"))
 
 
-def write_partitioned_facts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Store bets, sessions and transactions partitioned by UTC event date; rows per partition."""
-    return layout.write_partitioned_facts(spark, open_tables(spark, root).entity_tables(), target or work_dir(spark, "facts"))
+def write_partitioned_facts(spark: SparkSession, root: str, target: str | None = None, replace: bool = False) -> DataFrame:
+    """Store bets, sessions and transactions partitioned by UTC event date; rows per partition.
+
+    With ``replace``, the dates in the new data replace those that ``target`` held before,
+    and its other dates stay.
+    """
+    return layout.write_partitioned_facts(
+        spark, open_tables(spark, root).entity_tables(), target or work_dir(spark, "facts"), replace
+    )
 
 
 def _stored_bets(spark: SparkSession, root: str, target: str | None) -> str:
@@ -175,3 +186,20 @@ def restate_late_days(spark: SparkSession, root: str, since: str = "2026-06-15",
     if not path_exists(spark, f"{base}/bets"):
         layout.write_partitioned(bets.where(restate.arrived_before(start)), base, "bets")
     return restate.restate_late_days(spark, bets, f"{base}/bets", start)
+
+
+def register_partitioned_warehouse(spark: SparkSession, root: str, target: str | None = None, database: str = "warehouse") -> DataFrame:
+    """Declare the warehouse's tables over the Parquet folders in ``target``, facts by date,
+    and count what each table and partition holds.  Folders that exist are declared as they
+    are; missing ones are stored first."""
+    base = (target or work_dir(spark, "warehouse")).rstrip("/")
+    tables = open_tables(spark, root).entity_tables()
+    for table, folder in catalog.WAREHOUSE.items():
+        if path_exists(spark, f"{base}/{folder}"):
+            continue
+        if folder in layout.PARTITIONED_FACTS:
+            layout.write_partitioned(tables[table], base, folder)
+        else:
+            tables[table].write.mode("errorifexists").parquet(f"{base}/{folder}")
+    catalog.declare_warehouse(spark, database, base, f"{base}/database")
+    return catalog.partition_counts(spark, database)

@@ -9,6 +9,7 @@ decoding, routing and flattening are plain transforms, returned as such.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wager_analytics.schemas import EVENTS
 from wager_analytics.session import work_dir
@@ -18,7 +19,6 @@ from wager_analytics.streaming import play_check
 from wager_analytics.streaming import queries as Q
 from wager_analytics.streaming.io import (
     MESSAGE_SCHEMA,
-    ResultTable,
     encode_envelopes,
     read_stored_table,
     write_topics,
@@ -73,11 +73,9 @@ def publish_record_stream(spark: SparkSession, root: str, sink: str | None = Non
         .unionByName(encode_envelopes(t.events, "events"))
     )
     out = sink or work_dir(spark, "topics")
-    staged = f"{out}/published"
-    messages.write.mode("errorifexists").parquet(staged)
-    published = spark.read.parquet(staged)
-    write_topics(published, f"{out}/topics")
-    return published
+    write_topics(messages, out)
+    published = spark.read.parquet(out)
+    return published.select("topic", "key", F.col("key").cast("string").alias("record_id"), "value")
 
 
 # --------------------------------------------------------------------- stream jobs
@@ -93,9 +91,8 @@ def consume_wagering_stream(spark: SparkSession, root: str) -> DataFrame:
 def topic_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running count of messages per topic and in total (null topic), kept as checkpointed state."""
     base = work_dir(spark, "topic_counts")
-    result = ResultTable(f"{base}/result", ["topic"], complete=True)
-    Q.run_until_idle(Q.start_topic_counts(_messages_stream(spark, root), result, f"{base}/checkpoint"))
-    return result.read(spark)
+    Q.run_until_idle(Q.start_topic_counts(_messages_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
+    return Q.topic_counts(spark, f"{base}/out")
 
 
 def consume_bounded(spark: SparkSession, root: str, max_messages: int | None = 1000) -> DataFrame:
@@ -110,25 +107,22 @@ def consume_bounded(spark: SparkSession, root: str, max_messages: int | None = 1
 def windowed_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Bets, stake, payout and house revenue per event-time hour of the bet stream."""
     base = work_dir(spark, "windowed_revenue")
-    result = Q.revenue_table(f"{base}/result")
-    Q.run_until_idle(Q.start_windowed_revenue(_messages_stream(spark, root), result, f"{base}/checkpoint"))
-    return result.read(spark)
+    Q.run_until_idle(Q.start_windowed_revenue(_messages_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
+    return Q.windowed_revenue(spark, f"{base}/out", ended=True)
 
 
 def windowed_distinct_bettors(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct bettors per event-time hour of the bet stream."""
     base = work_dir(spark, "distinct_bettors")
-    result = Q.bettors_table(f"{base}/result")
-    Q.run_until_idle(Q.start_distinct_bettors(_messages_stream(spark, root), result, f"{base}/checkpoint"))
-    return Q.distinct_bettors(spark, result)
+    Q.run_until_idle(Q.start_distinct_bettors(_messages_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
+    return Q.distinct_bettors(spark, f"{base}/out")
 
 
 def running_player_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-player running totals of streamed bets, each bet id once, surviving restarts."""
     base = work_dir(spark, "player_totals")
-    result = ResultTable(f"{base}/result", ["player_id"])
-    Q.run_until_idle(Q.start_player_totals(_messages_stream(spark, root), result, f"{base}/checkpoint"))
-    return result.read(spark)
+    Q.run_until_idle(Q.start_player_totals(_messages_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
+    return Q.player_totals(spark, f"{base}/out")
 
 
 def ingest_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -142,20 +136,15 @@ def ingest_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
 def burst_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Players with at least five failed logins within a sliding five-minute window."""
     base = work_dir(spark, "burst_alerts")
-    result = ResultTable(f"{base}/result", ["player_id", "window_start"])
-    Q.run_until_idle(Q.start_burst_alerts(_events_stream(spark, root), result, f"{base}/checkpoint"))
-    out = result.read(spark)
-    if out is None:
-        return spark.createDataFrame([], "player_id string, window_start timestamp, window_end timestamp, events bigint")
-    return out
+    Q.run_until_idle(Q.start_burst_counts(_events_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
+    return Q.burst_alerts(spark, f"{base}/out")
 
 
 def sessionize_activity(spark: SparkSession, root: str) -> DataFrame:
     """Runs of each player's activity separated by idle gaps of 30 minutes or more."""
     base = work_dir(spark, "sessionize")
-    result = ResultTable(f"{base}/result", ["player_id", "run_start"], complete=True)
-    Q.run_until_idle(Q.start_sessionize(_events_stream(spark, root), result, f"{base}/checkpoint"))
-    return result.read(spark)
+    Q.run_until_idle(Q.start_sessionize(_events_stream(spark, root), f"{base}/out", f"{base}/checkpoint"))
+    return Q.activity_runs(spark, f"{base}/out")
 
 
 def enrich_bet_stream(spark: SparkSession, root: str) -> DataFrame:

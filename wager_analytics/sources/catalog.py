@@ -76,6 +76,40 @@ def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
     return out
 
 
+# Tables of the warehouse and their folders: the published ones without the event log.
+WAREHOUSE = {table: folder for table, folder in PUBLISHED_FOLDERS.items() if folder in ("players", "games", "sessions", "bets", "transactions")}
+
+
+def declare_warehouse(spark: SparkSession, database: str, root: str, database_location: str | None = None) -> None:
+    """Create ``database`` if absent and declare its tables anew over ``<root>/<folder>/``.
+
+    Dates are text, and every partition folder is made visible, whoever wrote it.  Tables
+    are external: declaring them again keeps all files.
+    """
+    location = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
+    for table, folder in WAREHOUSE.items():
+        name, part = f"`{database}`.`{folder}`", PARTITION_COLUMNS.get(folder)
+        columns = _ddl_columns(entity(table).schema) + (f", `{part}` string" if part else "")
+        by_date = f" PARTITIONED BY (`{part}`)" if part else ""
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{by_date} LOCATION '{root.rstrip('/')}/{folder}'")
+        if part:
+            spark.catalog.recoverPartitions(f"{database}.{folder}")
+
+
+def partition_counts(spark: SparkSession, database: str) -> DataFrame:
+    """``table_name, partition_date, row_count`` of the warehouse's tables, counted by
+    querying them; tables without partitions have a null date."""
+    out = None
+    for folder in WAREHOUSE.values():
+        day = F.col(PARTITION_COLUMNS[folder]) if folder in PARTITION_COLUMNS else F.lit(None).cast("string")
+        rows = spark.table(f"`{database}`.`{folder}`").groupBy(day.alias("partition_date")).agg(F.count(F.lit(1)).alias("row_count"))
+        rows = rows.select(F.lit(folder).alias("table_name"), "partition_date", "row_count")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def register_views(tables: dict[str, DataFrame]) -> None:
     """Register each table as a temporary view under its own name."""
     for name, df in tables.items():

@@ -1,23 +1,15 @@
-"""Stream sources and sinks: broker topics, stored-message replays, and result tables
-that survive restarts.
+"""Stream sources and sinks: broker topics and stored-message replays.
 
 ``read_topics`` subscribes to broker topics from the earliest offset (resuming from
 the checkpoint on restart), or replays stored messages with the same columns from a
 folder.  ``write_topics`` publishes keyed messages with acknowledgement from all
 in-sync replicas, three retries and one request in flight, or writes them to a
 folder partitioned by topic.
-
-``ResultTable`` is the sink of the aggregating streams: each micro-batch's output is
-written to its own ``batch_id=<id>`` folder (a replay after a failure adds a new
-attempt and the reader takes one complete attempt per batch, so replays are
-idempotent without deleting anything), and the table is read back as the latest row
-per key.  Offsets and aggregation state live in the query's checkpoint, so the
-result after a stop and restart is the same as after one uninterrupted run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,136 +166,3 @@ def write_topics(
         )
     out.write.mode("append").partitionBy("topic").parquet(sink)
     return None
-
-
-class ResultTable:
-    """A folder holding the outputs of a streaming query, one sub-folder per batch.
-
-    Batch ``n`` is written to ``batch_id=n/attempt=<unique>/``.  A batch replayed after
-    a failure writes a new attempt instead of removing the old one; every complete
-    attempt of a batch holds the same rows (a replay reads the same offsets), and the
-    reader takes one complete attempt per batch, so partial attempts are ignored.
-    ``compact`` writes a snapshot of the current rows, after which reads start from the
-    snapshot, so a long-running query's reads do not grow with its number of batches.
-    The per-batch reading (``read_all``) is for logs whose every batch counts.
-    With ``merge``, aggregates by column name, batches hold partial results: a key's rows
-    from all batches are combined, so the answer doesn't depend on how many there were.
-    """
-
-    def __init__(
-        self,
-        path: str,
-        keys: list[str],
-        complete: bool = False,
-        compact_every: int | None = 100,
-        merge: dict[str, Column] | None = None,
-    ):
-        self.merge = merge
-        self.path = path.rstrip("/")
-        self.keys = keys
-        self.complete = complete
-        self.compact_every = compact_every
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's rows as a new attempt, compacting every
-        ``compact_every`` batches (tables read by key only)."""
-        import uuid
-
-        batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
-        if self.compact_every and self.keys and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(batch.sparkSession)
-
-    def _complete_attempts(self, spark: SparkSession, folder) -> list:
-        jvm = spark.sparkContext._jvm
-        _, fs = _hadoop_path(spark, self.path)
-        return sorted(
-            (
-                a.getPath()
-                for a in fs.listStatus(folder)
-                if a.getPath().getName().startswith("attempt=")
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-            ),
-            key=lambda q: q.getName(),
-        )
-
-    def _latest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
-        """The newest complete snapshot: (batch id it covers, its folder)."""
-        root, fs = _hadoop_path(spark, self.path)
-        best = None
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("snapshot_batch="):
-                done = self._complete_attempts(spark, st.getPath())
-                batch = int(name.split("=", 1)[1])
-                if done and (best is None or batch > best[0]):
-                    best = (batch, done[0].toString())
-        return best
-
-    def _attempts(self, spark: SparkSession) -> list[str]:
-        """One complete attempt folder per batch after the newest snapshot."""
-        root, fs = _hadoop_path(spark, self.path)
-        snapshot = self._latest_snapshot(spark)
-        after = snapshot[0] if snapshot else -1
-        chosen = []
-        for batch in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
-            name = batch.getPath().getName()
-            if not name.startswith("batch_id=") or int(name.split("=", 1)[1]) <= after:
-                continue
-            complete = self._complete_attempts(spark, batch.getPath())
-            if complete:
-                chosen.append(complete[0].toString())
-        return chosen
-
-    def _frames(self, spark: SparkSession) -> DataFrame | None:
-        snapshot = self._latest_snapshot(spark)
-        attempts = self._attempts(spark)
-        parts = []
-        if snapshot is not None:
-            parts.append(spark.read.parquet(snapshot[1]).withColumn("_b", F.lit(snapshot[0]).cast("int")))
-        if attempts:
-            batches = spark.read.option("basePath", self.path).parquet(*attempts).drop("attempt")
-            parts.append(batches.withColumnRenamed("batch_id", "_b"))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The table as of the last batch: the latest row per key (or, for a query in
-        complete mode, the last batch's rows).  None before the first batch."""
-        if not path_exists(spark, self.path):
-            return None
-        df = self._frames(spark)
-        if df is None:
-            return None
-        if self.complete:
-            last = df.agg(F.max("_b").alias("_last"))
-            return df.join(last, df._b == last._last, "left_semi").drop("_b")
-        if self.merge:
-            return df.groupBy(*self.keys).agg(*(total.alias(name) for name, total in self.merge.items()))
-        latest = Window.partitionBy(*self.keys).orderBy(F.desc("_b"))
-        return df.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn", "_b")
-
-    def read_all(self, spark: SparkSession) -> DataFrame | None:
-        """Every batch's rows (one complete attempt per batch), with ``batch_id``."""
-        if not path_exists(spark, self.path):
-            return None
-        attempts = self._attempts(spark)
-        if not attempts:
-            return None
-        return spark.read.option("basePath", self.path).parquet(*attempts).drop("attempt")
-
-    def compact(self, spark: SparkSession) -> None:
-        """Write the current table as a snapshot covering every batch so far, so later
-        reads start from it instead of replaying each batch.  Nothing is removed; a
-        failed compaction leaves no complete snapshot and readers ignore it."""
-        import uuid
-
-        attempts = self._attempts(spark)
-        if not attempts:
-            return
-        last = max(int(a.split("batch_id=", 1)[1].split("/", 1)[0]) for a in attempts)
-        current = self.read(spark)
-        current.write.mode("errorifexists").parquet(f"{self.path}/snapshot_batch={last}/attempt={uuid.uuid4().hex}")

@@ -6,10 +6,9 @@ available now.  Offsets and state live in the query's checkpoint folder, so stop
 a query and starting it again with the same checkpoint neither loses nor repeats
 input.
 
-Aggregating queries bound their state with a watermark on event time and write
-each micro-batch's updated rows to a ``ResultTable``; the latest row per key is the
-result.  Where a query's output is the full result each time (complete mode), the
-table keeps the last batch.
+Aggregating queries write what each micro-batch adds to a ``BatchLog`` under ``out_dir``;
+the function named after the result reads it, at any time, with a ``groupBy``.  No message
+is dropped for coming late.
 """
 
 from __future__ import annotations
@@ -19,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wager_analytics.functions.money import cents
+from wager_analytics.operators.ordered import earlier_max
 from wager_analytics.schemas import MONEY
-from wager_analytics.streaming.io import ResultTable, path_exists
-from wager_analytics.functions.rows import keep_rows
-from wager_analytics.streaming.messages import bet_payloads, consume_messages, with_envelope
+from wager_analytics.streaming.batch_log import BatchLog
+from wager_analytics.streaming.io import path_exists
+from wager_analytics.streaming.messages import bet_payloads, consume_messages
 
 
 def run_until_idle(query: StreamingQuery) -> StreamingQuery:
@@ -72,68 +72,62 @@ def progress_rates(query: StreamingQuery) -> list[dict]:
 # ------------------------------------------------------------------ consume and count
 
 
+def _consumed(out_dir: str) -> BatchLog:
+    columns = "topic string, partition int, offset long, route string, record_id string, error string, key binary, value binary"
+    return BatchLog(f"{out_dir}/messages", columns)
+
+
+def _message_counts(out_dir: str) -> BatchLog:
+    return BatchLog(f"{out_dir}/counts", "topic string, messages long")
+
+
 def start_consumer(
     messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Consume, decode and route every message.
-
-    Each micro-batch writes, under ``out_dir``: the per-message outcome
-    (``messages/``), the unusable messages with their raw bytes and error
-    (``quarantine/``), and the batch's message count per topic (``counts/``), each in
-    a folder named by batch id.  A replayed batch writes a new attempt and readers
-    take one complete attempt per batch; the checkpoint commits the batch's offsets
-    only after all three are written, so the running counts (the sum over batches)
-    never lose or repeat a message.
+    """Consume, decode and route every message, parsing each once.
+
+    Each micro-batch writes the outcome of its messages, unusable ones with their raw key
+    and value, and their number per topic.  The checkpoint commits the batch's offsets only
+    then, and a batch that runs again replaces what it wrote, so nothing is lost or repeated.
     """
-    # These three are logs in which every batch counts, so they are never compacted.
-    outcomes = ResultTable(f"{out_dir}/messages", [], compact_every=None)
-    quarantine = ResultTable(f"{out_dir}/quarantine", [], compact_every=None)
-    counts = ResultTable(f"{out_dir}/counts", [], compact_every=None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        decoded = consume_messages(batch)
-        outcomes.write_batch(decoded, batch_id)
-        bad = keep_rows(
-            with_envelope(batch),
-            F.col("error").isNotNull(),
-            [F.col(c) for c in ("topic", "partition", "offset", "route", "key", "value", "error")],
-        )
-        quarantine.write_batch(bad, batch_id)
-        counts.write_batch(batch.groupBy("topic").agg(F.count(F.lit(1)).alias("messages")), batch_id)
-        batch.unpersist()
+        log = _consumed(out_dir)
+        log.write(batch, batch_id)
+        own = log.read(batch.sparkSession).where(F.col("batch_id") == batch_id)
+        _message_counts(out_dir).write(own.groupBy("topic").agg(F.count(F.lit(1)).alias("messages")), batch_id)
 
-    return _writer(messages, checkpoint, available_now, "append").foreachBatch(handle).start()
+    decoded = consume_messages(messages, keep_unusable=True)
+    return _writer(decoded, checkpoint, available_now, "append").foreachBatch(handle).start()
 
 
 def consumer_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Route, record id and error of every consumed message."""
-    return ResultTable(f"{out_dir}/messages", [], compact_every=None).read_all(spark).drop("batch_id")
+    return _consumed(out_dir).read(spark).drop("batch_id", "key", "value")
 
 
 def consumer_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The unusable messages with their raw key, value and error."""
-    return ResultTable(f"{out_dir}/quarantine", [], compact_every=None).read_all(spark).drop("batch_id")
+    unusable = _consumed(out_dir).read(spark).where(F.col("error").isNotNull())
+    return unusable.select("topic", "partition", "offset", "route", "key", "value", "error")
 
 
 def consumer_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Messages per topic over all committed batches, plus a total row (null topic)."""
-    per_batch = ResultTable(f"{out_dir}/counts", [], compact_every=None).read_all(spark)
-    per_topic = per_batch.groupBy("topic").agg(F.sum("messages").cast("bigint").alias("messages"))
-    return per_topic.rollup("topic").agg(F.sum("messages").cast("bigint").alias("messages"))
+    return _message_counts(out_dir).read(spark).rollup("topic").agg(F.sum("messages").cast("bigint").alias("messages"))
 
 
-def start_topic_counts(messages: DataFrame, result: ResultTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running count of messages per topic, taken before any parsing, held as
-    aggregation state in the checkpoint; each batch writes the full table plus a
-    total row with a null topic."""
+def start_topic_counts(messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Running count of messages per topic, taken before any parsing and held as state in
+    the checkpoint."""
     counts = messages.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
+    return _writer(counts, checkpoint, available_now).foreachBatch(_message_counts(out_dir).write).start()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        total = batch.agg(F.sum("messages").alias("messages")).select(F.lit(None).cast("string").alias("topic"), F.col("messages").cast("bigint"))
-        result.write_batch(batch.select("topic", F.col("messages").cast("bigint")).unionByName(total), batch_id)
 
-    return _writer(counts, checkpoint, available_now, "complete").foreachBatch(handle).start()
+def topic_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest count of every topic, which is its greatest, and their total (null topic)."""
+    latest = _message_counts(out_dir).read(spark).groupBy("topic").agg(F.max("messages").alias("messages"))
+    return latest.rollup("topic").agg(F.sum("messages").cast("bigint").alias("messages"))
 
 
 def start_bounded(
@@ -157,20 +151,18 @@ def start_bounded(
 # ------------------------------------------------------------------- event-time views
 
 
-def revenue_table(path: str, compact_every: int | None = 100) -> ResultTable:
-    """The result of ``start_windowed_revenue``: sums per window that add up over batches."""
-    sums = {c: F.sum(c).cast(MONEY) for c in ("wagered", "paid_out", "revenue")}
-    merge = {"window_end": F.max("window_end"), "bets": F.sum("bets").cast("long"), **sums}
-    return ResultTable(path, ["window_start"], compact_every=compact_every, merge=merge)
+def _revenue_parts(out_dir: str) -> BatchLog:
+    columns = "window_start timestamp, window_end timestamp, bets long, wagered decimal(18,2), paid_out decimal(18,2), latest timestamp"
+    return BatchLog(f"{out_dir}/revenue", columns)
 
 
 def start_windowed_revenue(
-    messages: DataFrame, result: ResultTable, checkpoint: str, size: str = "1 hour", available_now: bool = True
+    messages: DataFrame, out_dir: str, checkpoint: str, size: str = "1 hour", available_now: bool = True
 ) -> StreamingQuery:
-    """Bets, stake, payout and house revenue per tumbling event-time window.
+    """Bets, stake and payout per tumbling event-time window.
 
-    Each micro-batch adds its own sums to ``result`` (a ``revenue_table``).  Nothing stays
-    in memory between batches, and a bet counts in its window however late it comes.
+    Each micro-batch writes its own sums and the latest event time that it saw.  Nothing
+    stays in memory between batches, and a bet counts in its window however late it comes.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -182,124 +174,149 @@ def start_windowed_revenue(
                 F.count(F.lit(1)).alias("bets"),
                 F.coalesce(F.sum("bet_amount"), F.lit(0)).cast(MONEY).alias("wagered"),
                 F.coalesce(F.sum(cents("payout_amount")), F.lit(0)).cast(MONEY).alias("paid_out"),
+                F.max("event_time").alias("latest"),
             )
         )
-        result.write_batch(
-            sums.select(
-                F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"),
-                "bets",
-                "wagered",
-                "paid_out",
-                (F.col("wagered") - F.col("paid_out")).cast(MONEY).alias("revenue"),
-            ),
-            batch_id,
-        )
+        window = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+        _revenue_parts(out_dir).write(sums.select(*window, "bets", "wagered", "paid_out", "latest"), batch_id)
 
     return _writer(messages, checkpoint, available_now, "append").foreachBatch(handle).start()
 
 
-def bettors_table(path: str) -> ResultTable:
-    """The result of ``start_distinct_bettors``: a sketch per window that merges over
-    batches; ``distinct_bettors`` turns the sketches into numbers."""
-    merge = {"window_end": F.max("window_end"), "bettors": F.hll_union_agg("bettors")}
-    return ResultTable(path, ["window_start"], merge=merge)
+def windowed_revenue(spark: SparkSession, out_dir: str, delay: str = "1 day", ended: bool = False) -> DataFrame:
+    """Bets, stake, payout and house revenue of the windows that are due.
+
+    A window is held back until an event ``delay`` past its end has been seen; bets that
+    come later correct it.  Once the stream has ``ended``, the open windows are due too.
+    """
+    parts = _revenue_parts(out_dir).read(spark)
+    windows = parts.groupBy("window_start").agg(
+        F.max("window_end").alias("window_end"),
+        F.sum("bets").cast("long").alias("bets"),
+        F.sum("wagered").cast(MONEY).alias("wagered"),
+        F.sum("paid_out").cast(MONEY).alias("paid_out"),
+    )
+    if not ended:
+        latest = parts.agg(F.max("latest").alias("latest")).first()["latest"]
+        windows = windows.where(F.col("window_end") + F.expr(f"INTERVAL {delay}") <= F.lit(latest))
+    return windows.withColumn("revenue", (F.col("wagered") - F.col("paid_out")).cast(MONEY))
+
+
+def _bettor_sketches(out_dir: str) -> BatchLog:
+    return BatchLog(f"{out_dir}/bettors", "window_start timestamp, window_end timestamp, bettors binary")
 
 
 def start_distinct_bettors(
-    messages: DataFrame, result: ResultTable, checkpoint: str, size: str = "1 hour", available_now: bool = True
+    messages: DataFrame, out_dir: str, checkpoint: str, size: str = "1 hour", available_now: bool = True
 ) -> StreamingQuery:
     """Distinct players per tumbling window, as sketches of a bounded size (about 1%
-    error).  Every bet counts, however late it comes."""
+    error) that merge over batches.  Every bet counts, however late it comes."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bets = bet_payloads(batch).where(F.col("event_time").isNotNull() & F.col("player_id").isNotNull())
         sketches = bets.groupBy(F.window("event_time", size)).agg(F.hll_sketch_agg("player_id", 14).alias("bettors"))
-        result.write_batch(
-            sketches.select(
-                F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "bettors"
-            ),
-            batch_id,
-        )
+        window = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+        _bettor_sketches(out_dir).write(sketches.select(*window, "bettors"), batch_id)
 
     return _writer(messages, checkpoint, available_now, "append").foreachBatch(handle).start()
 
 
-def distinct_bettors(spark: SparkSession, result: ResultTable) -> DataFrame:
+def distinct_bettors(spark: SparkSession, out_dir: str) -> DataFrame:
     """Approximate number of distinct players per window over all batches."""
-    return result.read(spark).select(
-        "window_start", "window_end", F.hll_sketch_estimate("bettors").cast("double").alias("approx_bettors")
-    )
+    merged = _bettor_sketches(out_dir).read(spark).groupBy("window_start", "window_end").agg(F.hll_union_agg("bettors").alias("bettors"))
+    return merged.select("window_start", "window_end", F.hll_sketch_estimate("bettors").cast("double").alias("approx_bettors"))
+
+
+def _burst_parts(out_dir: str) -> BatchLog:
+    return BatchLog(f"{out_dir}/bursts", "player_id string, window_start timestamp, window_end timestamp, events long")
 
 
-def start_burst_alerts(
+def start_burst_counts(
     events: DataFrame,
-    result: ResultTable,
+    out_dir: str,
     checkpoint: str,
     event_type: str = "failed_login",
     size: str = "5 minutes",
     slide: str = "1 minute",
-    threshold: int = 5,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Players with at least ``threshold`` events of one type in a sliding window.
+    """Each player's events of one type per sliding window.
 
-    Only matching events enter the state.  It keeps their ids and window counts for good,
-    so each event counts once and however late it comes.
+    Only matching events enter the state, which keeps their ids for good, so each event
+    counts once and however late it comes.
     """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("player_id", F.window("event_timestamp", size, slide)).agg(F.count(F.lit(1)).alias("events"))
+        window = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+        _burst_parts(out_dir).write(counts.select("player_id", *window, "events"), batch_id)
+
     matching = events.where((F.col("event_type") == event_type) & F.col("player_id").isNotNull())
-    counts = (
-        matching.dropDuplicates(["event_id"])
-        .groupBy("player_id", F.window("event_timestamp", size, slide))
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(
-            "player_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "events",
-        )
+    once = matching.select("event_id", "player_id", "event_timestamp").dropDuplicates(["event_id"])
+    return _writer(once, checkpoint, available_now, "append").foreachBatch(handle).start()
+
+
+def burst_alerts(spark: SparkSession, out_dir: str, threshold: int = 5) -> DataFrame:
+    """Players and windows with at least ``threshold`` events so far."""
+    counts = _burst_parts(out_dir).read(spark).groupBy("player_id", "window_start", "window_end")
+    return counts.agg(F.sum("events").cast("long").alias("events")).where(F.col("events") >= threshold)
+
+
+def merge_runs(runs: DataFrame, gap: str) -> DataFrame:
+    """Runs of activity (``player_id, run_start, run_end, events``) joined where less than
+    ``gap`` lies between them.
+
+    Runs may overlap and come in any order, so those found in different batches merge into
+    what one batch would have found.  A busy player's runs are spread over tasks by day.
+    """
+    order = ["run_start", "run_end"]
+    reached = earlier_max(runs, "player_id", order, "run_end", "reached")
+    apart = F.col("reached").isNull() | (F.col("run_start") >= F.col("reached") + F.expr(f"INTERVAL {gap}"))
+    opened = reached.withColumn("opens", F.when(apart, F.col("run_start")))
+    placed = earlier_max(opened, "player_id", order, "opens", "opened")
+    return (
+        placed.groupBy("player_id", F.coalesce("opens", "opened").alias("run_start"))
+        .agg(F.max("run_end").alias("run_end"), F.sum("events").cast("long").alias("events"))
+        .select("player_id", "run_start", "run_end", "events")
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        result.write_batch(batch.where(F.col("events") >= threshold), batch_id)
 
-    return _writer(counts, checkpoint, available_now).foreachBatch(handle).start()
+def _run_parts(out_dir: str) -> BatchLog:
+    return BatchLog(f"{out_dir}/runs", "player_id string, run_start timestamp, run_end timestamp, events long")
 
 
 def start_sessionize(
-    events: DataFrame,
-    result: ResultTable,
-    checkpoint: str,
-    gap: str = "30 minutes",
-    delay: str = "30 days",
-    output_mode: str = "complete",
-    available_now: bool = True,
+    events: DataFrame, out_dir: str, checkpoint: str, gap: str = "30 minutes", available_now: bool = True
 ) -> StreamingQuery:
     """Runs of each player's activity separated by idle gaps of at least ``gap``.
 
-    ``session_window`` merges events closer than ``gap`` into one run.  In append
-    mode a run is written once the watermark passes its end, and state stays bounded
-    by ``delay``; complete mode rewrites every run each batch, which is what a
-    finite replay needs to see its last runs.
+    Each micro-batch writes the runs of its own events, each event id once; late events can
+    extend or join runs of other batches whenever the result is read.
     """
-    active = events.where(F.col("player_id").isNotNull())
-    runs = (
-        active.withWatermark("event_timestamp", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy("player_id", F.session_window("event_timestamp", gap))
-        .agg(
-            F.min("event_timestamp").alias("run_start"),
-            F.max("event_timestamp").alias("run_end"),
-            F.count(F.lit(1)).alias("events"),
-        )
-        .select("player_id", "run_start", "run_end", "events")
-    )
-    return _writer(runs, checkpoint, available_now, output_mode).foreachBatch(result.write_batch).start()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        moments = batch.groupBy("player_id", F.col("event_timestamp").alias("run_start")).agg(F.count(F.lit(1)).alias("events"))
+        runs = merge_runs(moments.select("player_id", "run_start", F.col("run_start").alias("run_end"), "events"), gap)
+        _run_parts(out_dir).write(runs, batch_id)
+
+    active = events.where(F.col("player_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    once = active.select("event_id", "player_id", "event_timestamp").dropDuplicates(["event_id"])
+    return _writer(once, checkpoint, available_now, "append").foreachBatch(handle).start()
+
+
+def activity_runs(spark: SparkSession, out_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """The runs of all events so far."""
+    return merge_runs(_run_parts(out_dir).read(spark).drop("batch_id"), gap)
+
+
+def _player_parts(out_dir: str) -> BatchLog:
+    columns = "player_id string, bets long, wagered decimal(18,2), paid_out decimal(18,2), net_result decimal(18,2), last_bet_at timestamp"
+    return BatchLog(f"{out_dir}/players", columns)
 
 
 def start_player_totals(
     messages: DataFrame,
-    result: ResultTable,
+    out_dir: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -329,7 +346,15 @@ def start_player_totals(
             "last_bet_at",
         )
     )
-    return _writer(totals, checkpoint, available_now).foreachBatch(result.write_batch).start()
+    return _writer(totals, checkpoint, available_now).foreachBatch(_player_parts(out_dir).write).start()
+
+
+def player_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest totals of every player."""
+    totals = _player_parts(out_dir).read(spark)
+    values = [c for c in totals.columns if c not in ("player_id", "batch_id")]
+    latest = totals.groupBy("player_id").agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select("player_id", "latest.*")
 
 
 # ------------------------------------------------------------------------- landing
