@@ -45,7 +45,7 @@ def describe(name: str, fn: Callable) -> str:
 
     doc = inspect.getdoc(fn)
     if not doc:
-        for module in ("reports", "derive", "quality", "insights", "risk"):
+        for module in ("reports", "derive", "quality", "insights", "risk", "audit", "dashboard"):
             op = getattr(importlib.import_module(f"wager_analytics.operators.{module}"), name, None)
             if op is not None and inspect.getdoc(op):
                 doc = inspect.getdoc(op)

@@ -8,8 +8,8 @@ Scale notes: where a fact holds copies of a row ("each bet_id once") it is
 de-duplicated by key with a hash shuffle on that near-unique key, which spreads evenly
 however hot a player or game is; roll-ups then aggregate partially before their
 shuffle.  Reference checks are anti joins planned by Spark (adaptive execution turns a
-small parent into a broadcast and splits a skewed key); the fixed-size game catalog is
-broadcast after a size check.
+small parent into a broadcast and splits a skewed key); so is the small game
+catalog.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ Each report is a pure function from DataFrames to a DataFrame.  Conventions:
 * Top-k reports break ties by the group key, ascending, so results are stable.
 
 Plans: bets are aggregated before they meet ``players`` (one row per player instead of
-one per bet), and the fixed-size game catalog is broadcast after a size check, so the
+one per bet), and Spark broadcasts the fixed-size game catalog, so the
 only shuffle of the fact table is the partial aggregate's.
 
 Each ``*_SQL`` constant states the same report in plain SQL over tables of the same

@@ -3,7 +3,8 @@
 Streamed game ids carry six digits (``G000007``) where the catalog uses four
 (``G0007``); ids are normalized before the join.  The player side is a plain
 (non-broadcast) stream-static join because the player table grows with the
-business; the game catalog is broadcast after a size check.
+business; the broadcast of the small
+game catalog is Spark's choice.
 """
 
 from __future__ import annotations
