@@ -7,6 +7,7 @@ import io
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -282,6 +283,22 @@ def test_warc_records_are_linked(spark):
     assert "outlink: http://a.b/x" in found[1].block and "Hi you" in found[0].block and "x" not in found[0].block.split()
 
 
+@pytest.mark.parametrize("tag", ["<script>", "<head>", "<title>", "<a ", "<", "<!--", "<p "])
+def test_pages_of_unclosed_tags_take_linear_time(tag):
+    page = f"<p>seen</p>{tag * 100_000}"
+    started = time.process_time()
+    assert warc.page_text(page).startswith("seen")
+    warc.derive(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\n\r\nHTTP/1.1 200 OK\r\n\r\n" + page.encode())
+    assert time.process_time() - started < 5
+
+
+def test_learning_ignores_columns_with_its_own_names(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 2} " * 9, i, "x") for i in range(20)], "doc_id long, text string, _id long, _quality string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality_model.score_documents(docs, quality_model.learn(docs, labels)).collect()}
+    assert len(scores) == 20 and scores[1] > scores[0]
+
+
 def test_warc_metadata_keeps_all_source_headers():
     record = (
         b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Block-Digest: sha1:SOURCE\r\n"

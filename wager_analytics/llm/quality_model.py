@@ -106,8 +106,8 @@ def learn(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_FIT_DOCUM
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  The documents are those
     whose ids have the smallest hashes, so the choice doesn't depend on partitioning.
-    Labels without a document or a quality are ignored.  Without any label every text
-    scores one half.
+    Labels without a document or a quality are ignored, and so are other columns.  Without
+    any label, also in empty tables, every text scores one half.
     """
     chosen = (
         labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
@@ -117,7 +117,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_FIT_DOCUM
         .limit(max_documents)
     )
     # The limit above bounds this side: some hundred kilobytes.
-    texts = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_id"]).select("_id", "_quality", docs["text"])
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("_id", "_quality", "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -30,11 +30,15 @@ COLUMNS = (
     "content_type string, source_payload_digest string, block_digest string, headers map<string,string>, block string"
 )
 
-_HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>")
+# Where the closing tag is missing, scripts and comments go on to the end of the page.
+_HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)")
+_HEAD = re.compile(r"(?is)<head\b.*?</head\s*>")
+_HEAD_ENDS = re.compile(r"(?i)</head\s*>")
 _BREAK = re.compile(r"(?i)</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|blockquote|pre)\b[^>]*>")
 _TAG = re.compile(r"<[^>]*>")
 _TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title\s*>")
-_LINK = re.compile(r"""(?i)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+_TITLE_ENDS = re.compile(r"(?i)</title\s*>")
+_LINK = re.compile(r"""(?i)<a\b[^<>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w-]+)")
 
 
@@ -55,9 +59,22 @@ def _split(data: bytes) -> tuple[bytes, bytes]:
     return (data[: found.start()], data[found.end() :]) if found else (data, b"")
 
 
+def _until_last(ends: re.Pattern, page: str) -> int:
+    """Where the last match ends.  No tag that begins later is closed, so searching only up
+    to here never runs to the end of a long page in vain."""
+    last = 0
+    for found in ends.finditer(page):
+        last = found.end()
+    return last
+
+
 def page_text(page: str) -> str:
     """Visible text of a page, one line for each block of it."""
-    shown = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page).replace("\n", " ")))
+    page = _HIDDEN.sub(" ", page)
+    cut = _until_last(_HEAD_ENDS, page)
+    page = (_HEAD.sub(" ", page[:cut]) + page[cut:]).replace("\n", " ")
+    cut = page.rfind(">") + 1
+    shown = _TAG.sub("", _BREAK.sub("\n", page[:cut])) + page[cut:]
     lines = (" ".join(line.split()) for line in html.unescape(shown).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -83,7 +100,7 @@ def derive(record: bytes | None) -> list[dict]:
         page = body.decode("utf-8", "replace")
     target = named.get("warc-target-uri", "")
     payload = named.get("warc-payload-digest") or digest(body)
-    title = _TITLE.search(page)
+    title = _TITLE.search(page, 0, _until_last(_TITLE_ENDS, page))
     about = [
         ("http-status", " ".join(status.split()[1:2])),
         ("http-content-type", kind),
