@@ -117,6 +117,33 @@ def test_catalog_game_id():
     assert [r[0] for r in df.select(catalog_game_id(F.col("g"))).collect()] == ["G0007", "G0007", "G123456", "X1", None]
 
 
+def test_routes_keep_the_text_of_unknown_messages(spark, root):
+    rows = open_tables(spark, root).messages.where("topic LIKE 'gambling-a%' OR topic LIKE 'bet%' OR offset % 5 = 0")
+    want = Counter()
+    for r in rows.collect():
+        route = route_py(r.topic)
+        want[r.topic, r.partition, r.offset, route, bytes(r.value).decode("utf-8", "replace") if route == "UNKNOWN" else None] += 1
+    assert Counter(map(tuple, M.route_messages(rows).collect())) == want
+    assert {key[3] for key in want} == {"BET", "TRANSACTION", "ACTIVITY", "UNKNOWN"}
+
+
+@pytest.mark.parametrize(
+    "route, project, keys",
+    [
+        ("TRANSACTION", M.project_transaction_events, ["transaction_id", "player_id", "transaction_type", "amount", "status"]),
+        ("ACTIVITY", M.project_activity_events, ["event_id", "player_id", "event_type", "event_category"]),
+    ],
+)
+def test_projected_values(spark, root, route, project, keys):
+    rows = open_tables(spark, root).messages
+    want = Counter()
+    for r in rows.collect():
+        found, data, error = decode_py(bytes(r.value), r.topic)
+        if found == route and error is None:
+            want[(r.topic, r.partition, r.offset, route, *(as_text(data[k]) for k in keys))] += 1
+    assert want and Counter(map(tuple, project(rows).collect())) == want
+
+
 # ----------------------------------------------------------------- replayed streams
 
 
