@@ -6,6 +6,9 @@ text is first marked: among the ``MARKS_APART`` stretches of ``MARK_WORDS`` word
 passage, the one with the smallest fingerprint is a mark.  The choice depends on the
 passage alone, so equal passages have equal marks, and passages without a mark that occurs
 twice are left out.
+
+The neighbouring passages that share one mark are compared as a whole first.  Most repeat
+together, so single passages are compared only where the words around a mark differ.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ PASSAGE_WORDS = MARK_WORDS + MARKS_APART - 1
 ROWS_AT_ONCE = 50
 BASE = 0x9E3779B97F4A7C15
 KEY = ["text_hash", "text_bytes"]
+CONTEXTS = """doc long, text_hash long, text_bytes int, start int, end int, context long,
+    passages array<long>, starts array<int>, ends array<int>, mark long"""
 
 
 def _fingerprints(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -54,6 +59,16 @@ def _over_next(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
     return values
 
 
+def _least_at(values: np.ndarray) -> np.ndarray:
+    """Where the least of every ``MARKS_APART`` neighbours is, the first one of equals."""
+    at, step = np.arange(len(values)), 1
+    while step < MARKS_APART:
+        left, right = at[:-step], at[step:]
+        at = np.where(values[right] < values[left], right, left)
+        step *= 2
+    return at
+
+
 class Words:
     """The words of some texts one after the other: bounds in bytes, text and fingerprint."""
 
@@ -80,13 +95,17 @@ class Words:
         at = np.flatnonzero(_over_next(np.pad(least, MARKS_APART - 1), np.maximum) == stretches)
         return self.text[at], stretches[at]
 
-    def passages(self, marks: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Text, first and last byte, and fingerprint of the passages with one of these marks."""
+    def contexts(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First words of the passages with one of these marks, where in this list the
+        passages of each mark begin, and the marks."""
         if not self.whole.any():
-            return self.text[:0], self.starts[:0], self.ends[:0], self.prints[:0]
-        least = _over_next(_stretches(self.prints, MARK_WORDS), np.minimum)
-        at = np.flatnonzero(self.whole & np.isin(least, marks))
-        return self.text[at], self.starts[at], self.ends[at + PASSAGE_WORDS - 1], _stretches(self.prints, PASSAGE_WORDS)[at]
+            none = np.zeros(0, np.int64)
+            return none, none, self.prints[:0]
+        stretches = _stretches(self.prints, MARK_WORDS)
+        mark_at = _least_at(stretches)
+        at = np.flatnonzero(self.whole & np.isin(stretches[mark_at], marks))
+        begins = np.flatnonzero(np.diff(mark_at[at], prepend=-1))
+        return at, begins, stretches[mark_at[at[begins]]]
 
 
 def _by_rows(find: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
@@ -105,17 +124,30 @@ def _marks(rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([rows["text_hash"], rows["text_bytes"], lists], [*KEY, "marks"])
 
 
-def _passages(rows: pa.RecordBatch) -> pa.RecordBatch:
+def _contexts(rows: pa.RecordBatch) -> pa.RecordBatch:
     marks = rows["marks"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    text, start, end, passage = Words(rows["text"].to_pylist()).passages(marks)
+    words = Words(rows["text"].to_pylist())
+    at, begins, found = words.contexts(marks)
+    bounds = np.append(begins, len(at))
+    first, last = at[begins], at[bounds[1:] - 1] + PASSAGE_WORDS - 1
+    start, counts = words.starts[first], np.diff(bounds)
+    ends = words.ends[at + PASSAGE_WORDS - 1]
+
+    def lists(values: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
+
     return pa.RecordBatch.from_arrays(
         [
-            *(rows[c].take(pa.array(text)) for c in ("doc", *KEY)),
+            *(rows[c].take(pa.array(words.text[first])) for c in ("doc", *KEY)),
             pa.array(start.astype(np.int32)),
-            pa.array(end.astype(np.int32)),
-            pa.array(passage.view(np.int64)),
+            pa.array(words.ends[last].astype(np.int32)),
+            pa.array(_fingerprints(words.prints, first, last + 1).view(np.int64)),
+            lists(_fingerprints(words.prints, at, at + PASSAGE_WORDS).view(np.int64)),
+            lists((words.starts[at] - np.repeat(start, counts)).astype(np.int32)),
+            lists((ends - np.repeat(start, counts)).astype(np.int32)),
+            pa.array(found.view(np.int64)),
         ],
-        ["doc", *KEY, "start", "end", "passage"],
+        ["doc", *KEY, "start", "end", "context", "passages", "starts", "ends", "mark"],
     )
 
 
@@ -140,17 +172,37 @@ def later_passages(docs: DataFrame, texts: DataFrame) -> DataFrame:
     found = stored(
         long_enough.join(firsts, ["doc", *KEY])
         .select("doc", *KEY, "text", "marks")
-        .mapInArrow(_by_rows(_passages), "doc long, text_hash long, text_bytes int, start int, end int, passage long"),
-        "text_passages",
+        .mapInArrow(_by_rows(_contexts), CONTEXTS),
+        "mark_contexts",
     )
     place = F.struct("doc", "text_hash", "start")
-    repeated = (
-        found.groupBy("passage")
-        .agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .drop("n")
+    contexts = stored(
+        found.groupBy("mark", "context").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")),
+        "different_contexts",
+    )
+    copied = found.join(contexts.where("n > 1"), ["mark", "context"]).where(place != F.col("earliest"))
+    # Marks between different words: their passages one by one, from one copy of each context.
+    several = contexts.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    single = stored(
+        found.join(contexts.join(several, "mark", "left_semi"), ["mark", "context"])
+        .where(place == F.col("earliest"))
+        .select("doc", *KEY, "start", F.explode(F.arrays_zip("passages", "starts", "ends")).alias("p"))
+        .select(
+            "doc",
+            *KEY,
+            (F.col("start") + F.col("p.starts")).alias("start"),
+            (F.col("start") + F.col("p.ends")).alias("end"),
+            F.col("p.passages").alias("passage"),
+        ),
+        "single_passages",
+    )
+    repeated = single.groupBy("passage").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = (
+        single.join(repeated, "passage")
+        .where(place != F.col("earliest"))
+        .select(*KEY, "start", "end")
+        .unionByName(copied.select(*KEY, "start", "end"))
     )
-    later = found.join(repeated, "passage").where(place != F.col("earliest")).select(*KEY, "start", "end")
     # Passages that overlap are cut as one.
     order = Window.partitionBy(*KEY).orderBy("start")
     apart = F.col("start") > F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
