@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -173,7 +174,7 @@ def test_token_files_hold_every_document_in_order(spark):
     start = 0
     for r, (_, text) in zip(token_files.token_file_report(docs, path).orderBy("doc_id").collect(), [*rows, (1000, "")]):
         ids = np.array([*plain.encode(text, add_special_tokens=False).ids, 1], "<u4")
-        assert (r.start, r.n_tokens) == (start, len(ids))
+        assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
 
 

@@ -15,11 +15,13 @@ it needs.
 
 from __future__ import annotations
 
+import re
 import string
 import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,10 @@ ROWS_AT_ONCE = 1000
 DOCUMENTS_PER_FILE = 20_000
 
 
+# A comma or full stop that belongs to the marks before it.
+JOINED_MARKS = re.compile(r"[,.](?=[ \n])(?:(?<=[^\w \n].)|(?<=_.))")
+
+
 def _checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 
@@ -133,33 +139,48 @@ class WordEncoder(dict):
         self.update((stem, packed[i:j]) for stem, i, j in zip(stems, starts, starts[1:]))
 
     def _learn(self, words: set[str]) -> None:
-        parts, stems, others = {}, set(), set()
+        parts, stems, others = [], set(), set()
         for word in words:
+            if word.isalpha() and word.isascii():
+                stems.add(word.lower())
+                if not word.islower():
+                    parts.append((word, word.lower(), ""))
+                continue
             stem = word.rstrip(string.punctuation)
             if stem.lower().isalpha():  # not so for a letter that becomes a letter and an accent
-                marks = word[len(stem) :]
-                stem = stem.lower() if stem.isascii() else stem
-                parts[word] = stem, marks
                 stems.add(stem)
-                others.add(marks)
+                if stem != word:
+                    marks = word[len(stem) :]
+                    parts.append((word, stem, marks))
+                    others.add(marks)
             else:
                 others.add(word)
-        new = [stem for stem in stems if stem not in self]
+        new = list(stems.difference(self))
         for start in range(0, len(new), 500):
             self._learn_letters(new[start : start + 500])
-        new = [word for word in others if word not in self]
+        new = list(others.difference(self))
         for start in range(0, len(new), 5000):
             some = new[start : start + 5000]
             self.update(zip(some, (e.tobytes() for e in self._encoded(some))))
-        for word, (stem, marks) in parts.items():
+        for word, stem, marks in parts:
             self[word] = self[stem] + self[marks]
 
+    def _words(self, text: str) -> list[str]:
+        """The text cut at spaces, and before the comma or full stop that ends a word."""
+        if text.isascii() and "<|" not in text:  # which may begin a special token
+            text = text.lower()
+        text = text.replace("\n", " ")
+        # The small form of İ ends in a mark of its own.
+        if "İ" not in text and not JOINED_MARKS.search(text):
+            text = text.replace(", ", " , ").replace(". ", " . ")
+        return text.split(" ")
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [self._words(text) for text in texts]
         if len(self) > MAX_CACHED_WORDS:
             self.clear()
             self[""] = b""
-        self._learn({word for words in split for word in words if word not in self})
+        self._learn(set(chain.from_iterable(split)).difference(self))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
