@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wager_analytics.operators import insights, quality, risk
+from wager_analytics.operators import days, insights, quality, risk
 from wager_analytics.session import work_dir
 from wager_analytics.sources.tables import open_tables
 
@@ -135,6 +135,16 @@ def player_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     return insights.player_activity_summary(t.players, t.sessions, t.bets, t.transactions, t.events)
 
 
+def daily_player_funds(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return days.daily_player_funds(t.transactions, t.players)
+
+
+def player_daily_features(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return days.player_daily_features(t.bets, t.transactions)
+
+
 def latest_transaction_state(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Merge all transaction versions into a current-state table keyed by transaction
     id and return that table."""
