@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wager_analytics.llm.stored import stored
+from wager_analytics.llm.stored import passing_tables, stored
 
 MARK_WORDS = 19
 MARKS_APART = 32  # a power of two
@@ -158,35 +158,44 @@ def later_passages(docs: DataFrame, texts: DataFrame) -> DataFrame:
     bytes; ``texts`` the key and first ``doc`` of each different text.  Returns the key and
     ``cuts``, the first byte and length of each cut, last one first.
     """
+    with passing_tables(docs.sparkSession, "passages") as passing:
+        return stored(_cuts(_later(docs, texts, passing)), "passage_cuts")
+
+
+def _later(docs: DataFrame, texts: DataFrame, passing: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Key, first and last byte of passages that occur earlier; they can overlap."""
     long_enough = docs.where(F.col("text_bytes") >= 2 * PASSAGE_WORDS - 1)
-    marks = stored(
+    marks = passing(
         long_enough.select(*KEY, "text")
         .mapInArrow(_by_rows(_marks), "text_hash long, text_bytes int, marks array<long>")
         .groupBy(*KEY)
         .agg(F.first("marks").alias("marks")),
-        "text_marks",
+        "marks",
     ).select(*KEY, F.explode("marks").alias("mark"))
     again = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
     marked = marks.join(again, "mark", "left_semi").groupBy(*KEY).agg(F.collect_set("mark").alias("marks"))
     firsts = marked.join(texts.select("doc", *KEY), KEY)
-    found = stored(
+    found = passing(
         long_enough.join(firsts, ["doc", *KEY])
         .select("doc", *KEY, "text", "marks")
         .mapInArrow(_by_rows(_contexts), CONTEXTS),
-        "mark_contexts",
+        "contexts",
     )
     place = F.struct("doc", "text_hash", "start")
-    contexts = stored(
-        found.groupBy("mark", "context").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")),
-        "different_contexts",
-    )
-    copied = found.join(contexts.where("n > 1"), ["mark", "context"]).where(place != F.col("earliest"))
+    contexts = passing(found.groupBy("mark", "context").agg(F.min(place).alias("earliest")), "different_contexts")
     # Marks between different words: their passages one by one, from one copy of each context.
-    several = contexts.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    single = stored(
-        found.join(contexts.join(several, "mark", "left_semi"), ["mark", "context"])
-        .where(place == F.col("earliest"))
-        .select("doc", *KEY, "start", F.explode(F.arrays_zip("passages", "starts", "ends")).alias("p"))
+    several = contexts.groupBy("mark").agg((F.count(F.lit(1)) > 1).alias("several"))
+    lists = F.when(F.col("first"), F.arrays_zip("passages", "starts", "ends"))
+    compared = passing(
+        found.join(contexts.join(several, "mark"), ["mark", "context"])
+        .withColumn("first", place == F.col("earliest"))
+        .where(F.col("several") | ~F.col("first"))
+        .select("doc", *KEY, "start", "end", "first", lists.alias("passages")),
+        "compared",
+    )
+    single = passing(
+        compared.where("first")
+        .select("doc", *KEY, "start", F.explode("passages").alias("p"))
         .select(
             "doc",
             *KEY,
@@ -197,13 +206,16 @@ def later_passages(docs: DataFrame, texts: DataFrame) -> DataFrame:
         "single_passages",
     )
     repeated = single.groupBy("passage").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = (
+    return (
         single.join(repeated, "passage")
         .where(place != F.col("earliest"))
         .select(*KEY, "start", "end")
-        .unionByName(copied.select(*KEY, "start", "end"))
+        .unionByName(compared.where(~F.col("first")).select(*KEY, "start", "end"))
     )
-    # Passages that overlap are cut as one.
+
+
+def _cuts(later: DataFrame) -> DataFrame:
+    """The passages of each text, overlapping ones as one cut."""
     order = Window.partitionBy(*KEY).orderBy("start")
     apart = F.col("start") > F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     return (

@@ -2,17 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from wager_analytics.session import work_dir
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared working folder and read it back.
 
     Cuts the lineage: later steps read the files instead of repeating the work, and a
     lost executor costs only the tasks it was running.
     """
-    path = work_dir(df.sparkSession, f"llm/{purpose}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, work_dir(df.sparkSession, f"llm/{purpose}"))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``stored`` whose tables are deleted when the block ends.
+
+    For steps that need several large tables to find a small one.  What the block returns
+    must be stored before it ends.
+    """
+    folder = work_dir(spark, f"llm/{purpose}")
+    try:
+        yield lambda df, name: _written(df, f"{folder}/{name}")
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
