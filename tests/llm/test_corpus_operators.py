@@ -215,6 +215,26 @@ def test_mixture_takes_prefixes_within_budget(spark):
     assert max(Counter((r.doc_id, r.epoch) for r in small).values()) == 1
 
 
+def test_mixture_without_a_share_keeps_the_weights_and_uses_up_a_branch(spark):
+    held = {("a", "x"): 10, ("a", "y"): 90, ("b", "x"): 100, ("c", "x"): 0, ("d", "x"): 50}
+    weights = {("a",): 3.0, ("d",): 0.0}
+    total = mixing.balanced_budget(held, weights, 1)
+    budgets = mixing.leaf_budgets(held, weights, total, 1)
+    assert total == pytest.approx(400 / 3) and mixing.balanced_budget({}, {}, 1) == 0
+    assert budgets[("a", "x")] + budgets[("a", "y")] == pytest.approx(100)
+    assert budgets[("b", "x")] == pytest.approx(100 / 3)
+
+    rows = [(i, "w " * (i % 7 + 1), "en" if i % 3 else None) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    mixed = mixing.mixed_documents(docs, {"lang": docs["lang"]}, {("unknown",): 1.0, ("en",): 1.0})
+    tokens = Counter()
+    for r in mixed.collect():
+        tokens[r.lang] += len(r.text.split())
+    assert tokens[None] == sum(len(t.split()) for _, t, x in rows if x is None)
+    assert tokens[None] - 7 < tokens["en"] <= tokens[None]
+    assert mixing.mixed_documents(docs.limit(0), {"lang": docs["lang"]}, {}).count() == 0
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=4).tolist()) for i in range(200)] + [(200 + i, [1.0, 2.0, 3.0, 4.0]) for i in range(30)]

@@ -69,11 +69,22 @@ def leaf_budgets(
     return below((), budget) if tokens else {}
 
 
+def balanced_budget(
+    tokens: Mapping[tuple[str, ...], int], weights: Mapping[tuple[str, ...], float], max_epochs: int
+) -> float:
+    """The largest budget of which every branch below the root can supply its full share."""
+    supply: dict[tuple[str, ...], float] = {}
+    for leaf, held in tokens.items():
+        supply[leaf[:1]] = supply.get(leaf[:1], 0) + held * max_epochs
+    weighed = {b: weights.get(b, 1.0) for b, held in supply.items() if held > 0 and weights.get(b, 1.0) > 0}
+    return min((supply[b] / w for b, w in weighed.items()), default=0.0) * sum(weighed.values())
+
+
 def mix(
     docs: DataFrame,
     levels: Mapping[str, Column],
     weights: Mapping[tuple[str, ...], float],
-    share: float,
+    share: float | None,
     max_epochs: int = 1,
     seed: int = 0,
     tokens: Column | None = None,
@@ -82,7 +93,8 @@ def mix(
     ``leaf`` values, the ``epoch`` from 0, and the row's ``tokens``.
 
     ``levels`` names the tree's levels from the root and gives each one's column; null
-    values count as ``unknown``.  The budget is ``share`` of all tokens.  A row occurs once
+    values count as ``unknown``.  The budget is ``share`` of all tokens; without a share it is
+    the largest one at which the first level still has its target weights.  A row occurs once
     in each epoch that its leaf reaches.  Rows are ordered by a hash of ``doc_id``, the
     epoch and the seed, then by id; repeated rows stand next to each other.  Texts without
     tokens cost nothing and come along where the prefix passes them.
@@ -96,8 +108,9 @@ def mix(
 
     # One row for each leaf: the tree itself, which people write weights for.
     held = {tuple(r["leaf"]): r["tokens"] for r in sizes.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).collect()}
+    total = balanced_budget(held, weights, max_epochs) if share is None else share * sum(held.values())
     plan = []
-    for path, budget in leaf_budgets(held, weights, share * sum(held.values()), max_epochs).items():
+    for path, budget in leaf_budgets(held, weights, total, max_epochs).items():
         whole = min(max_epochs, int(budget // held[path])) if held[path] else 0
         plan.append((path, whole, int(budget - whole * held[path]) if whole < max_epochs else 0))
     names = ",".join(f"`{name}`:string" for name in levels)
@@ -136,6 +149,7 @@ def mix(
     return chosen.select("row", F.struct("leaf", "epoch", "tokens").alias("mixed"))
 
 
-def mixed_documents(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple[str, ...], float], share: float, seed: int = 0) -> DataFrame:
-    """The documents of a mixture of one epoch, with their columns as they are."""
-    return mix(docs, levels, weights, share, 1, seed).select(*(F.col("row")[c].alias(c) for c in docs.columns))
+def mixed_documents(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple[str, ...], float], seed: int = 0) -> DataFrame:
+    """The largest mixture of one epoch that has the first level's target weights; the
+    documents keep their columns as they are."""
+    return mix(docs, levels, weights, None, 1, seed).select(*(F.col("row")[c].alias(c) for c in docs.columns))
