@@ -61,6 +61,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (format(prints[i], "016x"), group[i]) for i in prints}
 
 
+def test_fingerprint_lookups_are_not_broadcast(spark, capsys):
+    # Spark expects these few rows to fit a broadcast, as it does for many look-ups.
+    prints = spark.createDataFrame([(i * 2654435761, i) for i in range(50)], "bits long, node long")
+    simhash.links(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_stages_keep_columns_of_odd_rows(spark):
     rows = odd(spark)
     for stage in (line_rules.keep_good_documents, line_dedup.without_repeated_lines, simhash.keep_one_of_each_group):

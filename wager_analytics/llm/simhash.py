@@ -101,8 +101,10 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         F.explode(around).alias("flip"),
     ).select("other_bits", "other_node", "segment", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
     near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    # Spark takes the look-ups to be as small as the fingerprints they come from.  Without
+    # the hint it would broadcast them, dozens for each fingerprint, through the driver.
     return (
-        table.join(probes, ["segment", "key"])
+        table.join(probes.hint("merge"), ["segment", "key"])
         .where((F.col("node") != F.col("other_node")) & (near <= max_bits))
         .select(F.least("node", "other_node").alias("u"), F.greatest("node", "other_node").alias("v"))
         .distinct()
