@@ -120,6 +120,29 @@ def test_repeated_runs_match_all_runs(spark, min_words):
         assert got[doc] == "\n".join(line for i, line in enumerate(split) if i not in gone)
 
 
+def test_runs_are_as_long_as_their_earlier_copies(spark):
+    rng = random.Random(5)
+    source = [f"line {rng.randint(0, 30)}" for _ in range(90)]
+    rows = []
+    for doc in range(50):
+        parts = [source[(i := rng.randint(0, 80)) : i + rng.choice([1, 2, 5, 11, 40])] + [f"own {doc}"] * rng.randint(0, 1) for _ in range(3)]
+        rows.append((doc, "\n".join(sum(parts, []))))
+    rows += [(50, rows[7][1]), (51, None), (52, None)]
+    done = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: (r.n_runs, r.longest_run) for r in done.select("row.doc_id", "deduplicated.*").collect()}
+    first: dict[tuple, tuple] = {}
+    for doc, text in rows:
+        lines, runs, reached = text.split("\n") if text else [], [], 0
+        for i in range(len(lines)):
+            # All runs from here on that started earlier; the longest one counts.
+            later = [j for j in range(i + 1, len(lines) + 1) if first.setdefault(tuple(lines[i:j]), (doc, i)) != (doc, i)]
+            if later and later[-1] > reached:
+                reached = later[-1]
+                runs.append(reached - i)
+        assert got[doc] == (len(runs), max(runs, default=0)), doc
+    assert max(longest for _, longest in got.values()) > 32
+
+
 def test_later_copies_of_short_lines_go(spark):
     rows = [(1, "one\nshared line\ntwo"), (2, "three\n shared line\nfour"), (3, "shared line"), (4, "five\nfive")]
     done = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))

@@ -101,13 +101,15 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_run_removal(spark: SparkSession, root: str) -> DataFrame:
-    """How many lines of every document are later copies of longer passages, and a digest
-    of the text without them."""
+    """How many lines of every document are later copies, the runs that they form, and a
+    digest of the text without them."""
     done = line_dedup.remove_repeated_lines(open_tables(spark, root)["documents"])
     return done.select(
         "row.doc_id",
         "deduplicated.n_lines",
         "deduplicated.n_removed",
+        "deduplicated.n_runs",
+        "deduplicated.longest_run",
         F.sha2(F.col("deduplicated.text").cast("binary"), 256).alias("text_sha256"),
     )
 

@@ -2,13 +2,14 @@
 
 Every text is a sequence of line ids.  Suffixes that start with the same lines are
 brought together by prefix doubling: the rank of a suffix by its first 2k lines is the
-order of a pair of ranks by k lines.  Any run of lines is then known by its length and
-two overlapping ranks, and runs with equal names form one interval of the suffix array
-whose suffixes share at least that many lines.  The earliest member of an interval stays;
-in all later ones the run is deleted.  Runs count from ``min_words`` words on, so doubling
-ends once ranks span that many lines, however long the texts are.  By default every run
-counts, down to a single line of one word: a longer run is then the union of its lines,
-and no doubling is needed.
+order of a pair of ranks by k lines.  Suffixes of equal rank form one interval of the
+suffix array.  A suffix that is alone in its interval has no copy that long and leaves, so
+doubling ends with the longest repeated run, however long the texts are.
+
+The way back, from long ranks to short ones, finds how many lines from each line on occur
+earlier as well: intervals are narrowed by the ranks that follow the lines already
+compared.  The earliest member of an interval stays; in all later ones the run is deleted,
+if it has ``min_words`` words.  By default every run counts, down to a single line.
 
 Passages of 50 words or more that start or end inside a line are found by their words
 (``passages``) and cut from later copies as well.
@@ -19,12 +20,14 @@ are examined once.  Both leave before the first sort.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wager_analytics.functions.rows import keep_rows
 from wager_analytics.llm.passages import later_passages
-from wager_analytics.llm.stored import stored
+from wager_analytics.llm.stored import passing_tables, stored
 
 MIN_WORDS = 1
 SPACES = " \t\n\x0b\f\r"
@@ -65,7 +68,12 @@ def _texts(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, min_words: int) -> DataFrame:
-    """Lines that occur twice or more, in unbroken stretches of ``min_words`` words."""
+    """Lines that occur twice or more, in unbroken stretches of ``min_words`` words.
+
+    ``pos`` numbers them in the order of texts and lines, without gaps in a stretch;
+    ``left`` counts the lines from here to the end of the stretch, ``through`` the words
+    from the start of the text to the end of the line.
+    """
     lines = texts.select("doc", "text_hash", F.posexplode("lines").alias("place", "l")).select(
         "doc", "text_hash", "place", "l.*"
     )
@@ -75,77 +83,113 @@ def _candidates(texts: DataFrame, min_words: int) -> DataFrame:
     return (
         lines.join(again, "line", "left_semi")
         .withColumn("stretch", F.col("place") - F.row_number().over(in_text))
+        .withColumn("through", F.sum("words").over(in_text))
+        .withColumn("left", F.row_number().over(stretch.orderBy(F.desc("place"))))
         .withColumn("total", F.sum("words").over(stretch))
         .where(F.col("total") >= min_words)
-        .drop("total")
+        # A text stays in one partition, so that its numbers have no gaps.
+        .repartitionByRange("doc", "text_hash")
+        .sortWithinPartitions("doc", "text_hash", "place")
+        .select("doc", "text_hash", "at", "line", "words", "through", "left", F.monotonically_increasing_id().alias("pos"))
     )
 
 
-def _ranked(lines: DataFrame, min_words: int) -> tuple[DataFrame, int]:
-    """Adds ``rank0``, ``rank1``, ...: the order of each suffix by its first 1, 2, 4, ...
-    lines.  Equal ranks mean equal lines."""
-    order = Window.partitionBy("doc", "text_hash", "stretch").orderBy("place")
-    lines = stored(lines.withColumn("rank0", F.col("line")), "line_suffixes")
-    level = 0
-    while 2 << level <= min_words:
-        old, new = f"rank{level}", f"rank{level + 1}"
-        # Suffixes that end before the second half sort first.
-        pairs = lines.withColumn("then", F.lead(old, 1 << level).over(order)).withColumn("ends", F.col("then").isNull())
-        pairs = pairs.withColumn("then", F.coalesce("then", F.lit(0)))
-        keys = [old, "ends", "then"]
-        # One row for each different pair, so a frequent pair is no burden to the sort.
-        names = stored(
-            pairs.select(*keys)
-            .distinct()
-            .orderBy(old, F.desc("ends"), "then")
-            .withColumn(new, F.monotonically_increasing_id()),
-            "line_ranks",
+def _ranked(lines: DataFrame, passing: Callable[[DataFrame, str], DataFrame]) -> list[DataFrame]:
+    """The order of suffixes by their first 1, 2, 4, ... lines, one table for each length,
+    with the suffixes that share so many lines with another one.  Equal ranks mean equal
+    lines."""
+    ranks = [lines.select("pos", "left", F.col("line").alias("rank"))]
+    while not ranks[-1].isEmpty():
+        half = 1 << (len(ranks) - 1)
+        pairs = (
+            ranks[-1]
+            .where(F.col("left") >= 2 * half)
+            .join(ranks[-1].select((F.col("pos") - half).alias("pos"), F.col("rank").alias("then")), "pos")
+            .withColumnRenamed("rank", "old")
         )
-        lines = stored(pairs.join(names, keys).drop("then", "ends"), "line_suffixes")
-        level += 1
-    return lines, level
-
-
-def _later_runs(lines: DataFrame, levels: int, min_words: int) -> DataFrame:
-    """First and last place of the shortest runs of ``min_words`` words that also start
-    earlier, taken forwards and backwards from every line."""
-    stretch = ["doc", "text_hash", "stretch"]
-    order = Window.partitionBy(*stretch).orderBy("place")
-    lines = lines.withColumn("through", F.sum("words").over(order)).withColumn("before", F.col("through") - F.col("words"))
-    for k in range(levels + 1):
-        # The run of 2**k lines that ends here.
-        lines = lines.withColumn(f"ending{k}", F.lag(f"rank{k}", (1 << k) - 1).over(order))
-    ahead = Window.partitionBy(*stretch).orderBy("before").rangeBetween(0, min_words - 1)
-    back = Window.partitionBy(*stretch).orderBy("through").rangeBetween(1 - min_words, 0)
-
-    def runs(frame, starts_here: bool) -> DataFrame:
-        size = F.count(F.lit(1)).over(frame)
-        first = {c: F.col(c) if starts_here else F.first(c).over(frame) for c in ("place", *(f"rank{k}" for k in range(levels + 1)))}
-        last = {c: F.last(c).over(frame) if starts_here else F.col(c) for c in ("place", *(f"ending{k}" for k in range(levels + 1)))}
-        measured = lines.select(
-            "doc",
-            "text_hash",
-            size.alias("size"),
-            F.sum("words").over(frame).alias("run_words"),
-            first["place"].alias("start"),
-            last["place"].alias("end"),
-            *(F.struct(first[f"rank{k}"].alias("a"), last[f"ending{k}"].alias("b")).alias(f"name{k}") for k in range(levels + 1)),
-        )
-        name = F.col("name0")
-        for k in range(1, levels + 1):
-            name = F.when(F.col("size") >= 1 << k, F.col(f"name{k}")).otherwise(name)
-        return measured.where(F.col("run_words") >= min_words).select(
-            "doc", "text_hash", "start", "end", "size", name.alias("name")
+        # One row for each different pair, so a frequent pair is no burden to the sort.
+        names = passing(
+            pairs.groupBy("old", "then")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .where("n > 1")
+            .orderBy("old", "then")
+            .select("old", "then", F.monotonically_increasing_id().alias("rank")),
+            f"names{len(ranks)}",
         )
+        ranks.append(passing(pairs.join(names, ["old", "then"]).select("pos", "left", "rank"), f"ranks{len(ranks)}"))
+    return ranks[:-1]
 
-    found = runs(ahead, True)
-    if min_words > 1:  # else both ways give the single lines
-        found = found.unionByName(runs(back, False))
-    found = stored(found, "line_runs")
-    place = F.struct("doc", "text_hash", "start")
-    intervals = found.groupBy("size", "name").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-    repeated = intervals.where(F.col("earliest") != F.col("latest")).drop("latest")
-    return found.join(repeated, ["size", "name"]).where(place != F.col("earliest")).select("doc", "text_hash", "start", "end")
+
+def _earlier_runs(lines: DataFrame) -> DataFrame:
+    """``pos`` and ``length``: how many lines from ``pos`` on also occur from an earlier
+    line on, for every line that has an earlier copy.
+
+    Members of an interval share their first ``length`` lines; ``first`` is the earliest
+    one.  With each shorter rank, members that go on alike form an interval of their own.
+    The earliest of them also stays behind, for those that part from it sooner.
+    """
+    with passing_tables(lines.sparkSession, "line_runs") as passing:
+        ranks = _ranked(lines, passing)
+        found = lines.select("pos", F.lit(0).alias("length")).limit(0)
+        members = lines.select(F.col("pos").alias("first"), F.lit(0).alias("length"), "pos", "left").limit(0)
+        for level in reversed(range(len(ranks))):
+            size = 1 << level
+            rank = ranks[level].select(F.col("pos").alias("next"), "rank")
+            goes_on = (F.col("pos") + F.col("length") == F.col("next")) & (F.col("left") >= F.col("length") + size)
+            fresh = ranks[level].join(found.select("pos"), "pos", "left_anti")
+            compared = members.join(rank, goes_on, "left").drop("next").unionByName(
+                fresh.select(F.lit(-1).cast("long").alias("first"), F.lit(0).alias("length"), "pos", "left", "rank")
+            )
+            alike = ["first", "length", "rank"]
+            intervals = (
+                compared.where(F.col("rank").isNotNull())
+                .groupBy(*alike)
+                .agg(F.min("pos").alias("earliest"), F.count(F.lit(1)).alias("n"))
+                .where("n > 1")
+                .drop("n")
+            )
+            compared = passing(compared.join(intervals, alike, "left"), f"compared{level}")
+            longer = (F.col("length") + size).alias("length")
+            is_later = F.col("pos") != F.col("earliest")
+            found = found.unionByName(compared.where(is_later).select("pos", longer))
+            members = (
+                compared.where(F.col("earliest").isNotNull())
+                .select(F.col("earliest").alias("first"), longer, "pos", "left")
+                .unionByName(
+                    compared.where((F.col("first") >= 0) & ~F.coalesce(is_later, F.lit(False))).select(
+                        "first", "length", "pos", "left"
+                    )
+                )
+                .where(F.col("left") > F.col("length"))
+            )
+        return stored(found.groupBy("pos").agg(F.max("length").alias("length")), "line_runs_found")
+
+
+def _removed(lines: DataFrame, min_words: int) -> DataFrame:
+    """For each text the lines to delete (``removed``), the number of runs that they form
+    (``n_runs``; one that lies within another doesn't count) and the lines of the longest."""
+    ends = lines.select(F.col("pos").alias("last"), F.col("through").alias("until"))
+    runs = (
+        _earlier_runs(lines)
+        .join(lines.select("pos", (F.col("through") - F.col("words")).alias("before")), "pos")
+        .join(ends, F.col("pos") + F.col("length") - 1 == F.col("last"))
+        .where(F.col("until") - F.col("before") >= min_words)
+        .select("pos", "length", (F.col("pos") + F.col("length")).alias("end"))
+    )
+    order = Window.partitionBy("doc", "text_hash").orderBy("pos")
+    reached = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    return (
+        lines.select("doc", "text_hash", "at", "pos")
+        .join(runs, "pos", "left")
+        .withColumn("reached", reached)
+        .where(F.greatest("reached", "end") > F.col("pos"))
+        .groupBy("doc", "text_hash")
+        .agg(
+            F.collect_list("at").alias("removed"),
+            F.count_if(F.col("end") > F.col("reached")).alias("n_runs"),
+            F.max("length").cast("long").alias("longest_run"),
+        )
+    )
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -154,23 +198,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Returns ``text_hash`` and ``text_bytes`` of the text, ``first_doc`` (the smallest id
     that has it), ``whole`` (whether it is long enough for its further copies to go as a
     whole) and what to delete also in the first document: ``removed``, line numbers, and
-    ``cuts``, passages by first byte and length.
+    ``cuts``, passages by first byte and length.  ``n_runs`` and ``longest_run`` describe
+    the runs that ``removed`` consists of.
     """
     docs = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
     texts = stored(_texts(docs, min_words), "line_texts")
-    lines, levels = _ranked(_candidates(texts, min_words), min_words)
-    runs = _later_runs(lines, levels, min_words)
-    # A line goes if a run that starts at or before it reaches it.
-    reach = runs.groupBy("doc", "text_hash", F.col("start").alias("place")).agg(F.max("end").alias("end"))
-    so_far = Window.partitionBy("doc", "text_hash").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    removed = (
-        lines.select("doc", "text_hash", "place", "at")
-        .join(reach, ["doc", "text_hash", "place"], "left")
-        .withColumn("reached", F.max("end").over(so_far))
-        .where(F.col("reached") >= F.col("place"))
-        .groupBy("doc", "text_hash")
-        .agg(F.collect_list("at").alias("removed"))
-    )
+    removed = _removed(stored(_candidates(texts, min_words), "repeated_lines"), min_words)
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     cuts = later_passages(docs.select(F.col("doc_id").alias("doc"), *_text_key(F.col("text")), content.alias("text")), texts)
     words = F.aggregate("lines", F.lit(0), lambda n, line: n + line["words"])
@@ -181,6 +214,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         (words >= min_words).alias("whole"),
         F.transform("lines", lambda line: line["at"]).alias("worded"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_runs", "longest_run")),
         "cuts",
     )
 
@@ -197,8 +231,9 @@ def _without(text: Column, cuts: Column) -> Column:
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with an added column ``deduplicated``: a struct of the text without later
-    copies of line runs and passages (``text``), ``n_lines`` with words, and ``n_removed``,
-    those of which no word is left.
+    copies of line runs and passages (``text``), ``n_lines`` with words, ``n_removed``,
+    those of which no word is left, and the number of repeated line runs (``n_runs``) with
+    the lines of the longest one (``longest_run``).  A copy of a whole text is one run.
 
     The order of documents is that of ``doc_id``, rows without an id first.  Lines are
     compared without the white space around them; lines without words are never removed
@@ -219,7 +254,15 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         .when(has_cuts, F.array_union("removed", emptied))
         .otherwise(F.col("removed"))
     )
-    marked = rest.select("row", "rest", gone.alias("gone"), F.size("worded").alias("n_lines"))
+    n_lines = F.size("worded").cast("long")
+    marked = rest.select(
+        "row",
+        "rest",
+        gone.alias("gone"),
+        n_lines.alias("n_lines"),
+        F.when(is_copy, F.least(n_lines, F.lit(1))).otherwise(F.col("n_runs")).alias("n_runs"),
+        F.when(is_copy, n_lines).otherwise(F.col("longest_run")).alias("longest_run"),
+    )
     left = F.when(F.size("gone") == 0, F.col("rest")).otherwise(
         F.filter("rest", lambda line, at: ~F.array_contains("gone", at))
     )
@@ -227,8 +270,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         "row",
         F.struct(
             F.array_join(left, "\n").alias("text"),
-            F.col("n_lines").cast("long").alias("n_lines"),
+            "n_lines",
             F.size("gone").cast("long").alias("n_removed"),
+            "n_runs",
+            "longest_run",
         ).alias("deduplicated"),
     )
 
