@@ -143,6 +143,22 @@ def test_runs_are_as_long_as_their_earlier_copies(spark):
     assert max(longest for _, longest in got.values()) > 32
 
 
+def test_document_stage_compares_runs_of_many_lines(spark, monkeypatch):
+    lengths, ranked = [], line_dedup._ranked
+
+    def counted(*args):
+        found = ranked(*args)
+        lengths.append(len(found))
+        return found
+
+    monkeypatch.setattr(line_dedup, "_ranked", counted)
+    shared = "\n".join(f"line {i}" for i in range(20))
+    rows = [(1, f"{shared}\nfirst"), (2, f"second\n{shared}"), (3, shared)]
+    left = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect())) == [rows[0], (2, "second")]
+    assert lengths == [5]  # runs of 1, 2, 4, 8 and 16 lines
+
+
 def test_later_copies_of_short_lines_go(spark):
     rows = [(1, "one\nshared line\ntwo"), (2, "three\n shared line\nfour"), (3, "shared line"), (4, "five\nfive")]
     done = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
