@@ -27,6 +27,7 @@ from wager_analytics.llm import (
     token_files,
     url_filter,
     warc,
+    word_ids,
 )
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -203,6 +204,40 @@ def test_bpe_equals_merges(spark):
         assert np.frombuffer(r.token_ids, "<u4").tolist() == plain.encode_ordinary(text) and r.decoded == text
 
 
+def small_ranks() -> dict[bytes, int]:
+    merged = [b"ab", b"ba", b" a", b"aba", b" ab", b"abab", b"bb", b" abb", b"cab", b"  ", b"  a"]
+    return {token: i for i, token in enumerate([bytes((i,)) for i in range(256)] + merged)}
+
+
+def test_bpe_machine_is_bounded_by_its_tokens():
+    encoder = byte_bpe.Encoder(small_ranks())
+    encoder.encode([text for _, text in texts(7, 3000, ["a", "b", "c", " "], 40)])
+    machine = encoder.piece_ids.transducer
+    assert len(machine.states) <= len(machine.prefixes)
+
+
+def test_bpe_cuts_texts_at_single_spaces_only():
+    import tiktoken
+
+    encoder = byte_bpe.Encoder(small_ranks())
+    plain = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=small_ranks(), special_tokens={})
+    rows = [text for _, text in texts(8, 2000, ["ab", "a", " ", "  ", "\n", "\0", "\0s", "\0f", "\0m", "\xa0", "é", "."], 9)]
+    for text, ids in zip(rows, encoder.encode(rows).to_pylist()):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(text)
+
+
+def test_ids_of_words_looks_up_each_different_word_once():
+    asked = []
+
+    def look_up(words: list[str]) -> list[bytes]:
+        asked.extend(words)
+        return [word.upper().encode() for word in words]
+
+    assert word_ids.ids_of_words(["a b a", "", "b  c"], look_up).to_pylist() == [b"ABA", b"", b"BC"]
+    assert sorted(asked) == ["", "a", "b", "c"]
+    assert word_ids.ids_of_words([], look_up).to_pylist() == []
+
+
 def test_text_stream_never_cuts_characters():
     data, stream = "aé日🙂z".encode(), byte_bpe.Utf8Stream()
     parts = [stream.feed(data[i : i + 1]) for i in range(len(data))]

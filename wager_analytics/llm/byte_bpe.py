@@ -2,10 +2,12 @@
 
 A byte-pair encoding is correct exactly when every two neighbouring tokens are what the
 merges make of their joined bytes.  So the last token of every prefix of a text can be
-found from the last tokens of shorter prefixes, and a finite-state machine can do it: a
-state holds, for each position where a later token may still begin, the tokens since the
-last settled boundary.  Reading a byte moves to the next state and emits the tokens that
-all these positions agree on.  States and moves are made when a text first needs them.
+found from the last tokens of shorter prefixes.  A finite-state machine reads the text:
+its state is the longest end of what it has read that a token may still go on from, and
+each move gives the tokens that end with the new byte.  The longest of them that can follow
+the last token before it is the last token here.  From the end of the text, these tokens
+lead back to its start.  States, moves and pairs of tokens are made when a text first needs
+them.
 """
 
 from __future__ import annotations
@@ -17,13 +19,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wager_analytics.llm.word_ids import ids_of_words
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
-MAX_CACHED_WORDS = 1_000_000
+MAX_PAIRS = 1_000_000
+MAX_CACHED_WORDS = 600_000
+MAX_CACHED_PIECES = 400_000
 MAX_CACHED_CHARS = 48
 ROWS_AT_ONCE = 500
 
@@ -34,29 +40,48 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class State(dict):
+    """Moves by byte: the next state, and the tokens that end with this byte by length, the
+    longest first."""
+
+    __slots__ = ("transducer", "tail")
+
+    def __init__(self, transducer: Transducer, tail: bytes):
+        self.transducer, self.tail = transducer, tail
+
+    def __missing__(self, byte: int) -> tuple[State, list[tuple[int, bytes, Before]]]:
+        move = self[byte] = self.transducer.move(self.tail + bytes((byte,)))
+        return move
+
+
+class Before(dict):
+    """Whether a token can follow another one, by the token before it."""
+
+    __slots__ = ("transducer", "token")
+
+    def __init__(self, transducer: Transducer, token: bytes):
+        self.transducer, self.token = transducer, token
+
+    def __missing__(self, left: bytes) -> bool:
+        self.transducer.pairs += 1
+        fits = self[left] = not left or self.transducer.follows(left, self.token)
+        return fits
+
+
 class Transducer:
     """Byte-pair encoder of single pieces that reads one byte at a time."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.prefixes = {token[:n] for token in ranks for n in range(len(token))}
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._reset()
 
     def _reset(self) -> None:
-        # A state: the bytes since the first open position, and for each open position
-        # the tokens from the last settled boundary up to it (None: no token ends there).
-        self.states: dict[tuple, int] = {}
-        self.keys: list[tuple] = []
-        self.moves: list[dict[int, tuple[int, tuple[bytes, ...]]]] = []
-        self.start = self._state((b"", ((),)))
-
-    def _state(self, key: tuple) -> int:
-        if key not in self.states:
-            self.states[key] = len(self.keys)
-            self.keys.append(key)
-            self.moves.append({})
-        return self.states[key]
+        self.pairs = 0
+        self.before: dict[bytes, Before] = {}
+        self.states = {b"": State(self, b"")}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes ``token``; None if the merges never make it."""
@@ -94,43 +119,55 @@ class Transducer:
             else:
                 right_until, right = made_right, self.halves(right)[0]
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[bytes, ...]]:
-        tail, open_at = self.keys[state]
-        tail += bytes((byte,))
-        chains = list(open_at)
-        for i, chain in enumerate(open_at):
-            token = tail[i:]
-            if token not in self.ranks or (len(token) > 1 and self.halves(token) is None):
-                continue
-            if not chain or self.follows(chain[-1], token):
-                chains.append((*chain, token))
-                break
-        # Positions from which no token can reach beyond the current byte are closed.
-        first = next((i for i in range(len(tail)) if tail[i:] in self.prefixes), len(tail))
-        tail, chains = tail[first:], chains[first:]
-        settled = 0
-        while all(len(c) > settled + 1 for c in chains) and len({c[settled] for c in chains}) == 1:
-            settled += 1
-        out = chains[0][:settled]
-        return self._state((tail, tuple(c[settled:] for c in chains))), out
-
-    def encode(self, piece: bytes) -> list[int]:
-        """Token ids of one piece of the split pattern."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        if len(self.keys) > MAX_STATES:
+    def move(self, read: bytes) -> tuple[State, list[tuple[int, bytes, Before]]]:
+        """The state after the bytes ``read``, and the tokens at their end."""
+        ends = [read[i:] for i in range(len(read) + 1)]
+        tokens = [t for t in ends if t in self.ranks and (len(t) == 1 or self.halves(t))]
+        tail = next(end for end in ends if end in self.prefixes)
+        if tail not in self.states:
+            self.states[tail] = State(self, tail)
+        return self.states[tail], [(len(t), t, self.before.setdefault(t, Before(self, t))) for t in tokens]
+
+    def encode(self, piece: bytes) -> bytes:
+        """Packed token ids of one piece of the split pattern."""
+        packed = self.packed
+        if piece in packed:
+            return packed[piece]
+        if self.pairs > MAX_PAIRS:
             self._reset()
-        state, tokens = self.start, []
-        moves = self.moves
-        for byte in piece:
-            found = moves[state].get(byte)
-            if found is None:
-                found = moves[state][byte] = self._move(state, byte)
-            state, out = found
-            if out:
-                tokens.extend(out)
-        tokens.extend(self.keys[state][1][-1])
-        return [self.ranks[t] for t in tokens]
+        state, last = self.states[b""], [b""]
+        for end, byte in enumerate(piece, 1):
+            state, tokens = state[byte]
+            for size, token, before in tokens:
+                if before[last[end - size]]:
+                    break
+            last.append(token)
+        end, ids = len(piece), []
+        while end:
+            token = last[end]
+            ids.append(packed[token])
+            end -= len(token)
+        ids.reverse()
+        return b"".join(ids)
+
+
+class PieceIds(dict):
+    """Packed ids of pieces, made when a piece is first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.transducer = Transducer(ranks)
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = self.transducer.encode(piece.encode("utf-8", "replace"))
+        if len(piece) <= MAX_CACHED_CHARS:
+            self[piece] = packed
+        return packed
+
+
+# Texts are cut at spaces.  A space beside other white space shares a piece with it and is
+# written as INNER until then; FIRST marks a text's first word, which has no space before it.
+MARK, INNER, FIRST, ITSELF = "\0", "\0s", "\0f", "\0m"
 
 
 class Encoder(dict):
@@ -138,37 +175,48 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__()
-        self.transducer = Transducer(ranks)
+        self.piece_ids = PieceIds(ranks)
         self.pieces = regex.compile(pattern).findall
         self.two_spaces = regex.compile(r"\s\s").search
+        self.inner_space = regex.compile(r"(?<=\s) | (?=\s)").sub
 
-    def _packed(self, text: str) -> bytes:
-        encode = self.transducer.encode
-        ids = [i for piece in self.pieces(text) for i in encode(piece.encode("utf-8", "replace"))]
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        packed = self._packed(word)
-        if len(word) <= MAX_CACHED_CHARS:
-            if len(self) >= MAX_CACHED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
+    def _marked(self, text: str) -> str:
+        text = text.replace(MARK, ITSELF)
+        return FIRST + (self.inner_space(INNER, text) if self.two_spaces(text) else text)
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if self.two_spaces(text):
-            # Runs of white space are shared out between pieces: cut only elsewhere.
-            words = _SINGLE_SPACE.split(text)
-        else:
-            words = text.split(" ")
-        return self[words[0]] + b"".join([self[" " + word] for word in words[1:]])
-
-
-# A space with no white space beside it always starts a new piece.
-_SINGLE_SPACE = regex.compile(r"(?<=\S) (?=\S)")
+    def _packed(self, text: str) -> bytes:
+        return b"".join(map(self.piece_ids.__getitem__, self.pieces(text)))
+
+    def _learn(self, words: list[str]) -> None:
+        """Words without marks are cut into pieces together: only a word's first piece
+        starts with a space."""
+        pieces = self.pieces(" " + " ".join(words))
+        ids = list(map(self.piece_ids.__getitem__, pieces))
+        starts = [i for i, piece in enumerate(pieces) if piece[0] == " "]
+        for word, start, end in zip(words, starts, [*starts[1:], len(ids)]):
+            self[word] = ids[start] if end == start + 1 else b"".join(ids[start:end])
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of words as they stand in marked texts."""
+        if len(self) > MAX_CACHED_WORDS:
+            self.clear()
+        if len(self.piece_ids) > MAX_CACHED_PIECES:
+            self.piece_ids.clear()
+        new = [word for word in words if word not in self]
+        self._learn([word for word in new if word and MARK not in word])
+        for word in new:
+            if not word or MARK in word:
+                text = word.removeprefix(FIRST) if word.startswith(FIRST) else f" {word}"
+                self[word] = self._packed(text.replace(INNER, " ").replace(ITSELF, MARK))
+        found = [self[word] for word in words]
+        for word in new:
+            if len(word) > MAX_CACHED_CHARS:
+                del self[word]
+        return found
+
+    def encode(self, texts: list[str]) -> pa.BinaryArray:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        return ids_of_words([self._marked(text) for text in texts], self.look_up)
 
 
 class Utf8Stream:
@@ -235,13 +283,13 @@ def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                packed = [encoder.encode(text.as_py() or "") for text in part.column(1)]
+                packed = encoder.encode([text or "" for text in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
-                        pa.array(packed, pa.binary()),
-                        pa.array([len(ids) // 4 for ids in packed], pa.int64()),
-                        pa.array([decoder.decode(ids) for ids in packed], pa.string()),
+                        packed,
+                        pc.divide(pc.binary_length(packed), 4).cast(pa.int64()),
+                        pa.array([decoder.decode(ids) for ids in packed.to_pylist()], pa.string()),
                     ],
                     ["doc_id", "token_ids", "n_tokens", "decoded"],
                 )
