@@ -21,7 +21,6 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wager_analytics.llm.stored import stored
+from wager_analytics.llm.word_ids import ids_of_words
 from wager_analytics.session import work_dir
 
 SKIPPABLE_IDS = 0x184D2A50
@@ -44,7 +44,7 @@ CHECKSUMS = 0x80
 MAX_CACHED_WORDS = 800_000
 ROWS_AT_ONCE = 1000
 DOCUMENTS_PER_FILE = 20_000
-
+END = "\n"  # Stands for the end id: no word has a line break.
 
 # A comma or full stop that belongs to the marks before it.
 JOINED_MARKS = re.compile(r"[,.](?=[ \n])(?:(?<=[^\w \n].)|(?<=_.))")
@@ -113,10 +113,10 @@ class WordEncoder(dict):
 
     Words seen before are looked up.  A new word is taken apart into letters and the marks
     after them, which the tokenizer also keeps apart; new runs of letters are encoded
-    many at a time and told apart by their last tokens.
+    many at a time and told apart by their last tokens.  Every text ends with ``end_id``.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, end_id: int):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -124,7 +124,12 @@ class WordEncoder(dict):
         known = self.tokenizer.get_vocab(with_added_tokens=False)
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.ends_word[[i for token, i in known.items() if token.endswith("</w>")]] = True
-        self[""] = b""
+        self.end = struct.pack("<I", end_id)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.clear()
+        self.update({"": b"", END: self.end})
 
     def _encoded(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -165,28 +170,31 @@ class WordEncoder(dict):
         for word, stem, marks in parts:
             self[word] = self[stem] + self[marks]
 
-    def _words(self, text: str) -> list[str]:
-        """The text cut at spaces, and before the comma or full stop that ends a word."""
+    def _spaced(self, text: str) -> str:
+        """The text with spaces for line breaks and before the comma or full stop that ends
+        a word, and the end mark."""
         if text.isascii() and "<|" not in text:  # which may begin a special token
             text = text.lower()
         text = text.replace("\n", " ")
         # The small form of İ ends in a mark of its own.
         if "İ" not in text and not JOINED_MARKS.search(text):
             text = text.replace(", ", " , ").replace(". ", " . ")
-        return text.split(" ")
+        return f"{text} {END}"
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._words(text) for text in texts]
+    def look_up(self, words: list[str]) -> list[bytes]:
         if len(self) > MAX_CACHED_WORDS:
-            self.clear()
-            self[""] = b""
-        self._learn(set(chain.from_iterable(split)).difference(self))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+            self._forget()
+        self._learn(set(words).difference(self))
+        return [self[word] for word in words]
+
+    def encode(self, texts: list[str]) -> pa.BinaryArray:
+        """Packed ids of each text and the end id."""
+        return ids_of_words([self._spaced(text) for text in texts], self.look_up)
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def word_encoder(path: str, end_id: int) -> WordEncoder:
+    return WordEncoder(path, end_id)
 
 
 def _open_folder(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -215,12 +223,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
         bounds = [int(b) for b in bounds]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(tokenizer_path), struct.pack("<I", end_id)
+        encoder = word_encoder(tokenizer_path, end_id)
         for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             file = np.searchsorted(np.array(bounds, "<i8"), batch.column(0).to_numpy(), side="right")
             ids = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(file.astype("<i4")), batch.column(0), pa.array([i + end for i in ids], pa.binary())],
+                [pa.array(file.astype("<i4")), batch.column(0), ids],
                 ["file", "doc_id", "ids"],
             )
 
