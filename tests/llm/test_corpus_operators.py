@@ -24,6 +24,7 @@ from wager_analytics.llm import (
     passages,
     quality_model,
     simhash,
+    stored,
     token_files,
     url_filter,
     warc,
@@ -160,6 +161,38 @@ def test_document_stage_compares_runs_of_many_lines(spark, monkeypatch):
     assert lengths == [5]  # runs of 1, 2, 4, 8 and 16 lines
 
 
+def test_longer_runs_need_no_larger_plans(spark, monkeypatch):
+    written, tables = stored._written, []
+
+    def noted(df, path):
+        if "/compared" in path:
+            tables[-1].append(df._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))
+        return written(df, path)
+
+    monkeypatch.setattr(stored, "_written", noted)
+    for n in (8, 64):
+        tables.append([])
+        shared = "\n".join(f"line {i}" for i in range(n))
+        rows = [(1, f"{shared}\nfirst"), (2, f"second\n{shared}")]
+        done = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert done.where("row.doc_id = 2").select("deduplicated.longest_run").first()[0] == n
+    short, long = tables
+    assert len(long) == len(short) + 3 and max(long) == max(short)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in files.split("\n") if name.endswith(".data")}
+
+    before = shuffled()
+    stored.stored(spark.range(1000).repartition(7, "id"), "no_shuffle_files")
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
 def test_later_copies_of_short_lines_go(spark):
     rows = [(1, "one\nshared line\ntwo"), (2, "three\n shared line\nfour"), (3, "shared line"), (4, "five\nfive")]
     done = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))

@@ -101,20 +101,20 @@ def _ranked(lines: DataFrame, passing: Callable[[DataFrame, str], DataFrame]) ->
     ranks = [lines.select("pos", "left", F.col("line").alias("rank"))]
     while not ranks[-1].isEmpty():
         half = 1 << (len(ranks) - 1)
-        pairs = (
+        pairs = passing(
             ranks[-1]
             .where(F.col("left") >= 2 * half)
             .join(ranks[-1].select((F.col("pos") - half).alias("pos"), F.col("rank").alias("then")), "pos")
-            .withColumnRenamed("rank", "old")
+            .withColumnRenamed("rank", "old"),
+            f"pairs{len(ranks)}",
         )
         # One row for each different pair, so a frequent pair is no burden to the sort.
-        names = passing(
+        names = (
             pairs.groupBy("old", "then")
             .agg(F.count(F.lit(1)).alias("n"))
             .where("n > 1")
             .orderBy("old", "then")
-            .select("old", "then", F.monotonically_increasing_id().alias("rank")),
-            f"names{len(ranks)}",
+            .select("old", "then", F.monotonically_increasing_id().alias("rank"))
         )
         ranks.append(passing(pairs.join(names, ["old", "then"]).select("pos", "left", "rank"), f"ranks{len(ranks)}"))
     return ranks[:-1]
@@ -126,19 +126,30 @@ def _earlier_runs(lines: DataFrame) -> DataFrame:
 
     Members of an interval share their first ``length`` lines; ``first`` is the earliest
     one.  With each shorter rank, members that go on alike form an interval of their own.
-    The earliest of them also stays behind, for those that part from it sooner.
+    The earliest of them also stays behind, for those that part from it sooner.  Lines
+    without an earlier copy so far are members of an interval of no lines, from the longest
+    rank on that they have.
     """
     with passing_tables(lines.sparkSession, "line_runs") as passing:
         ranks = _ranked(lines, passing)
-        found = lines.select("pos", F.lit(0).alias("length")).limit(0)
-        members = lines.select(F.col("pos").alias("first"), F.lit(0).alias("length"), "pos", "left").limit(0)
+        longest = lines.select("pos", "left", F.lit(0).alias("level"))
+        for level in range(1, len(ranks)):
+            longest = longest.unionByName(ranks[level].select("pos", "left", F.lit(level).alias("level")))
+        longest = passing(
+            longest.groupBy("pos").agg(F.max("left").alias("left"), F.max("level").alias("level")), "longest_ranks"
+        )
+        nowhere = F.lit(-1).cast("long")
+        members = longest.select(nowhere.alias("first"), F.lit(0).alias("length"), "pos", "left").limit(0)
         for level in reversed(range(len(ranks))):
             size = 1 << level
             rank = ranks[level].select(F.col("pos").alias("next"), "rank")
             goes_on = (F.col("pos") + F.col("length") == F.col("next")) & (F.col("left") >= F.col("length") + size)
-            fresh = ranks[level].join(found.select("pos"), "pos", "left_anti")
-            compared = members.join(rank, goes_on, "left").drop("next").unionByName(
-                fresh.select(F.lit(-1).cast("long").alias("first"), F.lit(0).alias("length"), "pos", "left", "rank")
+            fresh = longest.where(F.col("level") == level)
+            compared = passing(
+                members.unionByName(fresh.select(nowhere.alias("first"), F.lit(0).alias("length"), "pos", "left"))
+                .join(rank, goes_on, "left")
+                .drop("next"),
+                f"compared{level}",
             )
             alike = ["first", "length", "rank"]
             intervals = (
@@ -148,21 +159,18 @@ def _earlier_runs(lines: DataFrame) -> DataFrame:
                 .where("n > 1")
                 .drop("n")
             )
-            compared = passing(compared.join(intervals, alike, "left"), f"compared{level}")
-            longer = (F.col("length") + size).alias("length")
-            is_later = F.col("pos") != F.col("earliest")
-            found = found.unionByName(compared.where(is_later).select("pos", longer))
+            longer = F.struct(F.col("earliest").alias("first"), (F.col("length") + size).alias("length"))
+            runs = F.array(
+                F.when(F.col("earliest").isNotNull(), longer),
+                F.when(F.coalesce(F.col("pos") == F.col("earliest"), F.lit(True)), F.struct("first", "length")),
+            )
             members = (
-                compared.where(F.col("earliest").isNotNull())
-                .select(F.col("earliest").alias("first"), longer, "pos", "left")
-                .unionByName(
-                    compared.where((F.col("first") >= 0) & ~F.coalesce(is_later, F.lit(False))).select(
-                        "first", "length", "pos", "left"
-                    )
-                )
-                .where(F.col("left") > F.col("length"))
+                compared.join(intervals, alike, "left")
+                .select(F.explode(F.array_compact(runs)).alias("run"), "pos", "left")
+                .select("run.*", "pos", "left")
             )
-        return stored(found.groupBy("pos").agg(F.max("length").alias("length")), "line_runs_found")
+        later = members.where((F.col("first") >= 0) & (F.col("first") != F.col("pos")))
+        return stored(later.groupBy("pos").agg(F.max("length").alias("length")), "line_runs_found")
 
 
 def _removed(lines: DataFrame, min_words: int) -> DataFrame:
