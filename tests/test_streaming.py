@@ -301,6 +301,28 @@ def test_ingest_stores_each_bet_once(spark, small_root, chunks):
     assert "PartitionFilters" in plan
 
 
+def _dated_bet(offset, day, **data):
+    data = {"bet_id": f"b{offset}", "player_id": "p", "bet_amount": "1.00", "bet_status": "won", "game_id": "g", "bet_timestamp": f"{day}T10:00:00"} | data
+    return None, json.dumps({"data": data}).encode(), "gambling-bets", 0, offset, dt.datetime(2026, 1, 1), 0
+
+
+def test_ingest_writes_few_files_a_day_and_splits_a_busy_day(spark):
+    # Made-up messages: 20 quiet days and a busy one, then a repeated id, null fields and bets without id or time.
+    days = [f"2026-01-{d:02d}" for d in range(1, 21)]
+    rows = [_dated_bet(i, days[i % 20]) for i in range(200)] + [_dated_bet(i, "2026-02-01") for i in range(200, 1000)]
+    odd = [_dated_bet(1000, days[0], bet_id="b0"), _dated_bet(1001, days[0], player_id=None, bet_amount=None), _dated_bet(1002, days[0], bet_id=None), _dated_bet(1003, days[0], bet_timestamp=None)]
+    base = tempfile.mkdtemp(prefix="ingest-")
+    spark.createDataFrame(rows + odd, MESSAGE_SCHEMA).write.parquet(f"{base}/in")
+    Q.run_until_idle(Q.start_bet_ingest(read_topics(spark, f"{base}/in", max_files_per_trigger=100), f"{base}/bets", f"{base}/cp"))
+    stored = spark.read.parquet(f"{base}/bets")
+    assert sorted(r.bet_id for r in stored.collect()) == sorted([f"b{i}" for i in range(1000)] + ["b1001"])
+    assert [(r.player_id, r.bet_amount) for r in stored.where("bet_id = 'b1001'").collect()] == [(None, None)]
+    files = stored.inputFiles()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files) < 21 + tasks
+    assert sum("bet_date=2026-02-01" in f for f in files) > 1
+
+
 def test_distinct_bettors_within_error(spark, small_root):
     msgs = open_tables(spark, small_root).messages
     base = tempfile.mkdtemp(prefix="hll-")

ingest_stream_dedup: deal streamed bets by day before they are written

Symptom: landing bets by day used 2178 CPU seconds for each GB of messages, most of it on tiny files.
Evidence: streams run without adaptive execution, so Spark dropped the rebalance hint; each of 12 tasks wrote files for nearly every day, and reading them back took 543 tasks.
Fix: bets are dealt out by ranges of day and id, so a task writes few days and a busy day is shared by several tasks.
Effect: at 1 GB of input CPU 1271 -> 395 s, shuffle 0.04 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.17 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1506 -> 756 s, shuffle 0.22 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.00 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 1258 -> 383 s, shuffle 0.04 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.17 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -382,7 +382,10 @@ def start_bet_ingest(
             if days:
                 stored = spark.read.parquet(table_path).where(F.col("bet_date").isin(days)).select("bet_id", "bet_date")
                 new = bets.join(stored, ["bet_id", "bet_date"], "left_anti")
-        new.hint("rebalance", "bet_date").write.mode("append").partitionBy("bet_date").parquet(table_path)
+        # Streams run without adaptive execution, which a rebalance hint needs.  By ranges of day
+        # and id, a task writes few days, and a busy day is written by several tasks.
+        dealt = new.repartitionByRange("bet_date", "bet_id")
+        dealt.write.mode("append").partitionBy("bet_date").parquet(table_path)
         bets.unpersist()
 
     bets = (
