@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from compare import norm_rows
 from wager_analytics.functions.wire import export_bet_wire_lines
 from wager_analytics.plans import storage
-from wager_analytics.schemas import BETS
+from wager_analytics.schemas import BETS, entity
 from wager_analytics.sources import catalog as C
 from wager_analytics.sources import jsonl as J
 from wager_analytics.sources import layout as Y
@@ -146,6 +146,21 @@ def test_external_tables_list_counts(spark, root):
     assert C.table_row_counts(spark, "wager_test").where("table_name = 'bets'").first().row_count == t.bets.count()
 
 
+def test_published_tables_are_not_read_again_to_count_them(spark):
+    # Made-up players: two equal rows and one without fields; the other tables are empty.
+    base = scratch()
+    for name in J.PUBLISHED_FOLDERS:
+        rows = [("p1",), ("p1",), (None,)] if name == "players" else []
+        spark.createDataFrame(rows, f"{entity(name).key} string").write.parquet(f"{base}/{name}.parquet")
+    spark.sql("CREATE DATABASE IF NOT EXISTS `wager_listed`")
+    spark.range(7).write.saveAsTable("wager_listed.notes")
+    listed = storage.register_external_tables(spark, base, f"{base}/out", "wager_listed")
+    want = {folder: 0 for folder in J.PUBLISHED_FOLDERS.values()} | {"players": 3, "notes": 7}
+    assert {r.table_name: r.row_count for r in listed.collect()} == want
+    assert {n: spark.table(f"wager_listed.{n}").count() for n in want} == want
+    assert all("/notes/" in f for f in listed.inputFiles())
+
+
 def test_table_summary_and_samples(spark, root):
     t = open_tables(spark, root)
     rows = {r.table_name: r for r in C.table_summary(t.entity_tables()).collect()}

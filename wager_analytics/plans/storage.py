register_external_tables: list published tables with the counts taken while writing

Symptom: registering the catalog read every table twice, once to publish it and once to count it.
Evidence: over 0.10 GB, 3421256 rows read for 1710628 stored; the second half came from parsing the published JSON again only to count its lines, in one scan and one exchange for each of six tables.
Fix: publishing already counts the lines that it writes; the listing takes these counts and reads only other tables of the database.
Effect: at 1 GB of input CPU 591 -> 504 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.39 -> 0.96 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2083 -> 1760 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 62.34 -> 5.78 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 470 -> 478 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.39 -> 0.96 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -118,9 +118,9 @@ def register_external_tables(spark: SparkSession, root: str, target: str | None
     """Publish the six tables, declare catalog tables over the folders, list them
     with their row counts."""
     base = target or work_dir(spark, "catalog")
-    jsonl.publish_dataset(spark, open_tables(spark, root).entity_tables(), f"{base}/published")
+    written = jsonl.publish_dataset(spark, open_tables(spark, root).entity_tables(), f"{base}/published")
     catalog.create_external_tables(spark, database, f"{base}/published", database_location=f"{base}/database")
-    return catalog.table_row_counts(spark, database)
+    return catalog.table_row_counts(spark, database, written)
 
 
 def register_partitioned_tables(spark: SparkSession, root: str, target: str | None = None, database: str = "wagering_by_day") -> DataFrame:

@@ -61,18 +61,23 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
     return spark.sql(f"SHOW TABLES IN `{database}`").where("NOT isTemporary")
 
 
-def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
-    """``table_name, row_count`` for every table of a database, in one job."""
+def table_row_counts(spark: SparkSession, database: str, written: DataFrame | None = None) -> DataFrame:
+    """``table_name, row_count`` for every table of a database, in one job.
+
+    ``written`` (``entity, rows_written``, as ``publish_dataset`` returns it) has the tables
+    that were counted while they were stored just now; only other tables are read.
+    """
     names = [r.tableName for r in list_tables(spark, database).collect()]
-    parts = [
-        spark.table(f"`{database}`.`{n}`").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(n).alias("table_name"), "row_count"
-        )
-        for n in sorted(names)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    known = {r.entity: r.rows_written for r in written.collect()} if written is not None else {}
+    one = spark.range(0, 1, numPartitions=1)
+    out = None
+    for n in sorted(names):
+        if n in known:
+            rows = one.select(F.lit(known[n]).cast("bigint").alias("row_count"))
+        else:
+            rows = spark.table(f"`{database}`.`{n}`").agg(F.count(F.lit(1)).alias("row_count"))
+        rows = rows.select(F.lit(n).alias("table_name"), "row_count")
+        out = rows if out is None else out.unionByName(rows)
     return out
 
 
