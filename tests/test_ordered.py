@@ -51,3 +51,31 @@ def test_hot_key_spreads_over_buckets(spark):
     df = _rows(spark)
     plan = O.lookback_stats(df, "key", ["ts", "id"], "v", 20)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(key#" in plan and "_bk" in plan
+
+
+def _exchanged_types(df):
+    """Types of all columns that the plan of ``df`` shuffles."""
+    types, nodes = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            types += [node.output().apply(i).dataType().simpleString() for i in range(node.output().size())]
+    return types
+
+
+def test_only_values_are_carried_between_days(spark):
+    types = _exchanged_types(O.lookback_stats(_rows(spark), "key", ["ts", "id"], "v", 20))
+    assert "array<decimal(18,2)>" in types
+    assert not any("struct" in t for t in types)
+
+
+def test_lookback_with_null_values_and_keys(spark):
+    # Made-up rows on three days: a null value counts as a row, and rows without a key see only their own day.
+    days = [dt.datetime(2026, 1, d) for d in (1, 1, 3, 4)]
+    values = [D("1.00"), None, D("4.00"), D("8.00")]
+    rows = [(f"{key}{i}", key, ts, v) for key in ("a", None) for i, (ts, v) in enumerate(zip(days, values))]
+    df = spark.createDataFrame(rows, "id string, key string, ts timestamp, v decimal(18,2)")
+    got = {r.id: (r.history, r.history_sum) for r in O.lookback_stats(df, "key", ["ts", "id"], "v", 2).collect()}
+    assert [got[f"a{i}"] for i in range(4)] == [(0, None), (1, D("1.00")), (2, D("1.00")), (2, D("4.00"))]
+    assert [got[f"None{i}"] for i in range(4)] == [(0, None), (1, D("1.00")), (0, None), (0, None)]

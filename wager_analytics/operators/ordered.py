@@ -80,14 +80,15 @@ def lookback_stats(
     tails = (
         a.where(F.col("_rn") > F.col("_cnt") - lookback)
         .groupBy(key, "_bk")
-        .agg(F.array_sort(F.collect_list(entry)).alias("_tail"))
+        # Only the values leave the bucket; what ordered them stays behind.
+        .agg(F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["_v"]).alias("_tail"))
     )
     earlier = Window.partitionBy(key).orderBy("_bk").rowsBetween(-lookback, -1)
     prev = F.flatten(F.collect_list("_tail").over(earlier))
     carry = tails.select(
         key,
         "_bk",
-        F.transform(F.slice(prev, F.greatest(F.size(prev) - lookback + 1, F.lit(1)), lookback), lambda e: e["_v"]).alias("_carry"),
+        F.slice(prev, F.greatest(F.size(prev) - lookback + 1, F.lit(1)), lookback).alias("_carry"),
     )
     joined = a.join(carry, part, "left")
     need = F.lit(lookback) - (F.col("_rn") - 1)
