@@ -116,6 +116,29 @@ def test_unusual_bet_hand_case(spark):
     assert got == {"B05": (D("10.00"), 5)}
 
 
+def test_payment_alerts_come_from_one_pass(spark):
+    from wager_analytics.schemas import TRANSACTIONS
+
+    # Made-up payments of known and unknown players: a repeated row, an older version, and rows without amount or time.
+    t0 = dt.datetime(2026, 1, 1, 20)
+    rows = []
+    for p in ("P1", None):
+        for i, kind, amount, hours in [(0, "deposit", 3000, 0), (1, "deposit", 2500, 6), (1, "deposit", 2500, 6), (2, "deposit", None, 7), (3, "withdrawal", 10, 29), (4, "withdrawal", 10, 32), (5, "deposit", 100, None), (6, "withdrawal", 10, None)]:
+            at = None if hours is None else t0 + dt.timedelta(hours=hours)
+            row = {"transaction_id": f"{p}-{i}", "player_id": p, "transaction_type": kind, "amount": None if amount is None else D(amount), "transaction_timestamp": at, "updated_at": t0, "status": "completed"}
+            rows.append({f: None for f in TRANSACTIONS.columns} | row)
+        rows.append(rows[-8] | {"amount": D(9000), "updated_at": t0 - dt.timedelta(days=1)})
+    alerts = K.transaction_alerts(spark.createDataFrame(rows, TRANSACTIONS.schema))
+    plan = alerts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(player_id") == 1
+    assert plan.count("Sort [player_id") == 1
+    got = sorted((r.transaction_id, r.alert, r.amount, r.window_total) for r in alerts.collect() if r.transaction_id[-1] != "2")
+    total = D("5500.00")
+    want = [(f"{p}-{i}", *rest) for p in ("P1", None) for i, *rest in [(1, "deposit_velocity", D("2500.00"), total), (3, "quick_withdrawal", D("10.00"), D("2500.00"))]]
+    assert got == sorted(want, key=lambda r: r[0])
+    assert [(r.amount, r.window_total) for r in alerts.collect() if r.transaction_id[-1] == "2"] == [(None, total)] * 2
+
+
 def test_risk_profile_counts(spark, root):
     t = open_tables(spark, root)
     out = K.player_risk_flags(t.bets, t.transactions, t.sessions)

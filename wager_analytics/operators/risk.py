@@ -176,52 +176,44 @@ def transaction_alerts(transactions: DataFrame, limit="5000.00", hours: int = 24
     Windows run per (player, ``hours``-long time bucket).  Every deposit also appears,
     marked as look-back only, in the next bucket, which is all a row can reach within
     ``hours``; so a player's rows are spread over their active buckets, and each row
-    still sees every deposit it needs.
+    still sees every deposit it needs.  Both alerts come from one pass over these rows.
     """
     cols = ["transaction_id", "player_id", "transaction_type", "amount", "transaction_timestamp", "updated_at", "status"]
     done = latest_versions(transactions.where(F.col("status") == "completed").select(*cols))
     span = hours * 3600 * 1_000_000
     t = F.unix_micros("transaction_timestamp")
+    is_dep = F.col("_kind") == 0
     moves = done.where(F.col("transaction_type").isin("deposit", "withdrawal")).select(
         "transaction_id",
         "player_id",
-        "transaction_type",
         "amount",
         t.alias("_t"),
-        F.floor(t / F.lit(span)).cast("bigint").alias("_bk"),
         F.when(F.col("transaction_type") == "deposit", 0).otherwise(1).alias("_kind"),
-        F.lit(True).alias("_own"),
     )
-    halo = moves.where(F.col("_kind") == 0).withColumn("_bk", F.col("_bk") + 1).withColumn("_own", F.lit(False))
-    rows = moves.unionByName(halo)
-    is_dep = F.col("_kind") == 0
-    trailing = Window.partitionBy("player_id", "_bk", "_kind").orderBy("_t").rangeBetween(-(span - 1), 0)
-    upto = Window.partitionBy("player_id", "_bk").orderBy("_t", "_kind", "transaction_id").rowsBetween(
-        Window.unboundedPreceding, 0
+    buckets_on = F.when(is_dep, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    rows = moves.select("*", F.explode(buckets_on).alias("_on")).select(
+        "*", (F.floor(F.col("_t") / F.lit(span)).cast("bigint") + F.col("_on")).alias("_bk")
     )
-    marked = rows.select(
+    bucket = Window.partitionBy("player_id", "_bk")
+    upto = bucket.orderBy("_t", "_kind", "transaction_id").rowsBetween(Window.unboundedPreceding, 0)
+    trailing = bucket.orderBy("_t").rangeBetween(-(span - 1), 0)
+    # In this order, the rows that the first windows have sorted serve the second as they are.
+    latest = rows.select(
         "*",
-        F.sum("amount").over(trailing).alias("_trailing"),
         F.last(F.when(is_dep, F.col("_t")), ignorenulls=True).over(upto).alias("_dep_t"),
         F.last(F.when(is_dep, F.col("amount")), ignorenulls=True).over(upto).alias("_dep_amount"),
-    ).where(F.col("_own"))
-    velocity = marked.where(is_dep & (F.col("_trailing") > F.lit(Decimal(str(limit))))).select(
-        "transaction_id",
-        "player_id",
-        F.lit("deposit_velocity").alias("alert"),
-        "amount",
-        F.col("_trailing").cast(MONEY).alias("window_total"),
     )
-    quick = marked.where(
-        ~is_dep & F.col("_dep_t").isNotNull() & (F.col("_t") - F.col("_dep_t") <= span)
-    ).select(
+    marked = latest.select("*", F.sum(F.when(is_dep, F.col("amount"))).over(trailing).alias("_trailing"))
+    heavy = F.when(F.col("_trailing") > F.lit(Decimal(str(limit))), F.lit("deposit_velocity"))
+    quick = F.when(F.col("_t") - F.col("_dep_t") <= span, F.lit("quick_withdrawal"))
+    alerts = marked.where(F.col("_on") == 0).select(
         "transaction_id",
         "player_id",
-        F.lit("quick_withdrawal").alias("alert"),
+        F.when(is_dep, heavy).otherwise(quick).alias("alert"),
         "amount",
-        F.col("_dep_amount").cast(MONEY).alias("window_total"),
+        F.when(is_dep, F.col("_trailing")).otherwise(F.col("_dep_amount")).cast(MONEY).alias("window_total"),
     )
-    return velocity.unionByName(quick)
+    return alerts.where(F.col("alert").isNotNull())
 
 
 TRANSACTION_ALERTS_SQL = """
